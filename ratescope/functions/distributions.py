@@ -9,15 +9,21 @@ use the standard series and continued-fraction expansions.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ratescope.functions.special import norm_cdf
 
+# Ship these helpers by value with the UDFs, so Python workers need no install
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 10000

@@ -45,9 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used before iterative work (model fitting, repeated aggregates) so each pass
     reads the small materialized table instead of recomputing from raw data.
+    The frame is cached while the checkpoint is written, so the upstream plan
+    runs once rather than once for the count and again for the write.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:
