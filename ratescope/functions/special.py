@@ -139,3 +139,28 @@ def trigamma(x: Column) -> Column:
         7.0 / 6.0, -691.0 / 2730.0, 5.0 / 66.0, -1.0 / 30.0, 1.0 / 42.0, -1.0 / 30.0, 1.0 / 6.0,
     ])
     return inv + 0.5 * inv2 + series + recur
+
+
+def digamma_scalar(x: float) -> float:
+    """psi(x) for a Python float x > 0 (same recurrence and series as :func:`digamma`)."""
+    acc = 0.0
+    while x < _SHIFT:
+        acc -= 1.0 / x
+        x += 1.0
+    inv2 = 1.0 / (x * x)
+    series = inv2 * (-1.0 / 12.0 + inv2 * (1.0 / 120.0 + inv2 * (-1.0 / 252.0 + inv2 * (
+        1.0 / 240.0 + inv2 * (-1.0 / 132.0 + inv2 * (691.0 / 32760.0 - inv2 / 12.0))))))
+    return acc + math.log(x) - 0.5 / x + series
+
+
+def trigamma_scalar(x: float) -> float:
+    """psi'(x) for a Python float x > 0 (same recurrence and series as :func:`trigamma`)."""
+    acc = 0.0
+    while x < _SHIFT:
+        acc += 1.0 / (x * x)
+        x += 1.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    series = inv * inv2 * (1.0 / 6.0 + inv2 * (-1.0 / 30.0 + inv2 * (1.0 / 42.0 + inv2 * (
+        -1.0 / 30.0 + inv2 * (5.0 / 66.0 + inv2 * (-691.0 / 2730.0 + inv2 * 7.0 / 6.0))))))
+    return acc + inv + 0.5 * inv2 + series
