@@ -7,6 +7,8 @@ table in checkpoint storage before iterative fitting reads it many times.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratescope.operators import clean, exposure as exp_ops, units as unit_ops
@@ -15,6 +17,28 @@ from ratescope.sources.tables import (INCIDENTS, POPULATION_TABLES, read_inciden
                                       read_population, table_path)
 
 
+# Tables already materialized for a base folder, shared by every query run
+# inside :func:`shared_tables` (the end-to-end report uses this).
+_SHARED: dict[str, dict[str, object]] = {}
+
+
+@contextmanager
+def shared_tables(base_dir: str, **tables):
+    """Within the block, queries on ``base_dir`` reuse the given tables.
+
+    Keys: ``clean``, ``units``, ``model`` (DataFrames) and ``study`` (fitted models).
+    """
+    _SHARED[base_dir] = tables
+    try:
+        yield
+    finally:
+        _SHARED.pop(base_dir, None)
+
+
+def shared(base_dir: str, name: str):
+    return _SHARED.get(base_dir, {}).get(name)
+
+
 def raw_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_incidents(spark, table_path(base_dir, INCIDENTS))
 
@@ -24,6 +48,8 @@ def population_exports(spark: SparkSession, base_dir: str) -> list[tuple[str, Da
 
 
 def clean_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    if shared(base_dir, "clean") is not None:
+        return shared(base_dir, "clean")
     return clean.clean_events(raw_incidents(spark, base_dir))
 
 
@@ -33,9 +59,13 @@ def exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def units(spark: SparkSession, base_dir: str) -> DataFrame:
     """All unit-level columns: counts, sums, shares, exposure and rate."""
+    if shared(base_dir, "units") is not None:
+        return shared(base_dir, "units")
     return unit_ops.unit_table(clean_incidents(spark, base_dir), exposure(spark, base_dir))
 
 
 def model_inputs(spark: SparkSession, base_dir: str, persist: bool = False) -> DataFrame:
+    if shared(base_dir, "model") is not None:
+        return shared(base_dir, "model")
     df = unit_ops.model_input(units(spark, base_dir))
     return materialize(df) if persist else df

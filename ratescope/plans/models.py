@@ -35,7 +35,15 @@ UNIT_KEYS = ["province", "district"]
 class Study:
     """Model table of one base folder with the fits made on it, each made once."""
 
+    def __new__(cls, spark: SparkSession, base_dir: str, model: DataFrame | None = None):
+        existing = inputs.shared(base_dir, "study")
+        if existing is not None and model is None:
+            return existing
+        return super().__new__(cls)
+
     def __init__(self, spark: SparkSession, base_dir: str, model: DataFrame | None = None):
+        if getattr(self, "_fits", None) is not None:
+            return
         self.spark = spark
         self.model = model if model is not None else inputs.model_inputs(spark, base_dir,
                                                                          persist=True)
