@@ -107,29 +107,22 @@ class CountFit:
 
 
 def _design(df: DataFrame, y: str, xs: Sequence[str], offset: str | None) -> DataFrame:
-    """Rows usable for fitting: y and all predictors present, offset finite."""
+    """Columns ``_y``, ``_x<i>`` and ``_off`` over rows with y and the offset present.
+
+    Rows with a missing predictor are kept; each fit counts only rows where all
+    of its own predictors are present.
+    """
     cols = [F.col(y).cast("double").alias("_y")]
     cols += [F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)]
     cols.append((F.col(offset).cast("double") if offset else F.lit(0.0)).alias("_off"))
-    d = df.select(*cols)
-    cond = present(F.col("_y")) & present(F.col("_off"))
-    for i in range(len(xs)):
-        cond = cond & present(F.col(f"_x{i}"))
-    return d.where(cond)
-
-
-def _eta(beta: np.ndarray, p: int) -> Column:
-    eta = F.lit(float(beta[0])) + F.col("_off")
-    for i in range(1, p):
-        eta = eta + F.lit(float(beta[i])) * F.col(f"_x{i - 1}")
-    return eta
+    return df.select(*cols).where(present(F.col("_y")) & present(F.col("_off")))
 
 
 def _with_params(d: DataFrame, values: dict[str, float]) -> DataFrame:
     """Attach the current parameter values as columns of a broadcast one-row table.
 
     Keeping parameters out of the expressions as literals means every
-    iteration runs the same generated code, so Spark compiles it only once.
+    iteration runs the same expressions, which are built once per session.
     """
     spark = d.sparkSession
     names = list(values)
@@ -139,31 +132,10 @@ def _with_params(d: DataFrame, values: dict[str, float]) -> DataFrame:
         F.broadcast(params.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def _eta_params(p: int) -> Column:
-    eta = F.col("_b0") + F.col("_off")
-    for i in range(1, p):
-        eta = eta + F.col(f"_b{i}") * F.col(f"_x{i - 1}")
-    return eta
-
-
-def _xcol(i: int) -> Column:
-    return F.lit(1.0) if i == 0 else F.col(f"_x{i - 1}")
-
-
-def _collect(row, p: int, with_alpha: bool) -> tuple[float, np.ndarray, np.ndarray, int]:
-    k = p + (1 if with_alpha else 0)
-    g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
-    h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-    return float(row["ll"]), g, h, int(row["n"])
-
-
 _EXPR_CACHE: dict[tuple, tuple[list[tuple[str, Column]], list[Column]]] = {}
 
 
-def _cached(spark: SparkSession, key: tuple, build) -> tuple[list[tuple[str, Column]], list[Column]]:
+def _cached(spark: SparkSession, key: tuple, build):
     """Column expressions reused across iterations (they reference names, not values)."""
     full = (id(spark.sparkContext._jsc), *key)
     if full not in _EXPR_CACHE:
@@ -171,66 +143,94 @@ def _cached(spark: SparkSession, key: tuple, build) -> tuple[list[tuple[str, Col
     return _EXPR_CACHE[full]
 
 
-def _poisson_exprs(p: int):
-    stages = [("_eta", _eta_params(p)), ("_mu", F.exp("_eta")),
-              ("_lgy", lgamma(F.col("_y") + 1.0))]
-    y, mu, eta = F.col("_y"), F.col("_mu"), F.col("_eta")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * eta - mu - F.col("_lgy")).alias("ll")]
-    aggs += [F.sum(_xcol(i) * (y - mu)).alias(f"g{i}") for i in range(p)]
-    aggs += [F.sum(-_xcol(i) * _xcol(j) * mu).alias(f"h{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    return stages, aggs
+def _spec_exprs(family: str, k: int, idx: tuple[int, ...]):
+    """Per-row stages and aggregates of spec ``k`` using design columns ``idx``."""
+    pre = f"_s{k}_"
+    p = len(idx) + 1
 
+    def x(i: int) -> Column:
+        return F.lit(1.0) if i == 0 else F.col(f"_x{idx[i - 1]}")
 
-def _run(d: DataFrame, values: dict[str, float], stages, aggs):
-    staged = _with_params(d, values)
-    for name, expr in stages:
-        staged = staged.withColumn(name, expr)
-    return staged.agg(*aggs).first()
-
-
-def _poisson_stats(d: DataFrame, beta: np.ndarray):
-    p = len(beta)
-    stages, aggs = _cached(d.sparkSession, ("poisson", p), lambda: _poisson_exprs(p))
-    row = _run(d, {f"_b{i}": b for i, b in enumerate(beta)}, stages, aggs)
-    return _collect(row, p, False)
-
-
-def _negbin_exprs(p: int):
-    stages = [("_eta", _eta_params(p)), ("_mu", F.exp("_eta")),
-              ("_yr", F.col("_y") + F.col("_r")),
-              ("_s", 1.0 + F.col("_alpha") * F.col("_mu")),
-              ("_lg", lgamma(F.col("_yr")) - F.col("_lg_r") - lgamma(F.col("_y") + 1.0)),
-              ("_dpsi", digamma(F.col("_yr")) - F.col("_psi_r")),
-              ("_dtri", trigamma(F.col("_yr")) - F.col("_tri_r"))]
-    y, mu, s, a = F.col("_y"), F.col("_mu"), F.col("_s"), F.col("_alpha")
-    stages.append(("_G", F.log(s) - F.col("_dpsi")))
-    G = F.col("_G")
-    ll = F.col("_lg") + y * F.log(a * mu) - (y + F.col("_r")) * F.log(s)
-    w_bb = mu * (1.0 + a * y) / (s * s)
-    w_ba = mu * (y - mu) / (s * s)
-    g_a = G / (a * a) + (y - mu) / (a * s)
-    h_aa = (mu / (a * a * s) + F.col("_dtri") / (a ** 4) - 2.0 * G / (a ** 3)
-            - (y - mu) * (1.0 + 2.0 * a * mu) / ((a * s) * (a * s)))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(ll).alias("ll")]
-    aggs += [F.sum(_xcol(i) * (y - mu) / s).alias(f"g{i}") for i in range(p)]
-    aggs.append(F.sum(g_a).alias(f"g{p}"))
-    aggs += [F.sum(-_xcol(i) * _xcol(j) * w_bb).alias(f"h{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(-_xcol(i) * w_ba).alias(f"h{i}_{p}") for i in range(p)]
-    aggs.append(F.sum(h_aa).alias(f"h{p}_{p}"))
+    ok = F.lit(True)
+    for j in idx:
+        ok = ok & present(F.col(f"_x{j}"))
+    eta = F.col(pre + "b0") + F.col("_off")
+    for i in range(1, p):
+        eta = eta + F.col(f"{pre}b{i}") * x(i)
+    # Stages in dependency levels; columns of one level are added together.
+    stages = [{pre + "ok": ok, pre + "eta": eta}, {pre + "mu": F.exp(F.col(pre + "eta"))}]
+    y, mu, okc = F.col("_y"), F.col(pre + "mu"), F.col(pre + "ok")
+
+    def tot(expr: Column, name: str) -> Column:
+        return F.sum(F.when(okc, expr)).alias(pre + name)
+
+    aggs = [F.count_if(okc).alias(pre + "n")]
+    if family == "poisson":
+        aggs.append(tot(y * F.col(pre + "eta") - mu - F.col("_lgy"), "ll"))
+        aggs += [tot(x(i) * (y - mu), f"g{i}") for i in range(p)]
+        aggs += [tot(-x(i) * x(j) * mu, f"h{i}_{j}") for i in range(p) for j in range(i, p)]
+        return stages, aggs
+    a, r = F.col(pre + "alpha"), F.col(pre + "r")
+    stages += [
+        {pre + "yr": y + r, pre + "s": 1.0 + a * mu},
+        {pre + "lg": lgamma(F.col(pre + "yr")) - F.col(pre + "lg_r") - F.col("_lgy"),
+         pre + "G": F.log(F.col(pre + "s")) - (digamma(F.col(pre + "yr")) - F.col(pre + "psi_r")),
+         pre + "dtri": trigamma(F.col(pre + "yr")) - F.col(pre + "tri_r")},
+    ]
+    s_, G = F.col(pre + "s"), F.col(pre + "G")
+    ll = F.col(pre + "lg") + y * F.log(a * mu) - (y + r) * F.log(s_)
+    w_bb = mu * (1.0 + a * y) / (s_ * s_)
+    w_ba = mu * (y - mu) / (s_ * s_)
+    g_a = G / (a * a) + (y - mu) / (a * s_)
+    h_aa = (mu / (a * a * s_) + F.col(pre + "dtri") / (a ** 4) - 2.0 * G / (a ** 3)
+            - (y - mu) * (1.0 + 2.0 * a * mu) / ((a * s_) * (a * s_)))
+    aggs.append(tot(ll, "ll"))
+    aggs += [tot(x(i) * (y - mu) / s_, f"g{i}") for i in range(p)]
+    aggs.append(tot(g_a, f"g{p}"))
+    aggs += [tot(-x(i) * x(j) * w_bb, f"h{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [tot(-x(i) * w_ba, f"h{i}_{p}") for i in range(p)]
+    aggs.append(tot(h_aa, f"h{p}_{p}"))
     return stages, aggs
 
 
-def _negbin_stats(d: DataFrame, beta: np.ndarray, alpha: float):
-    """Log-likelihood, score and Hessian in (beta, alpha) at one point: one aggregate."""
-    p = len(beta)
-    r = 1.0 / alpha
-    values = {f"_b{i}": b for i, b in enumerate(beta)}
-    values.update({"_alpha": alpha, "_r": r, "_lg_r": math.lgamma(r),
-                   "_psi_r": digamma_scalar(r), "_tri_r": trigamma_scalar(r)})
-    stages, aggs = _cached(d.sparkSession, ("negbin", p), lambda: _negbin_exprs(p))
-    return _collect(_run(d, values, stages, aggs), p, True)
+def _evaluate(d: DataFrame, family: str, points: dict[int, tuple[tuple[int, ...], np.ndarray, float | None]]):
+    """Log-likelihood, score and Hessian of several specs at their points: ONE aggregate.
+
+    ``points`` maps spec number to (design indices, beta, alpha). Returns
+    ``{k: (ll, g, h, n)}`` in the (beta[, alpha]) parametrisation.
+    """
+    values: dict[str, float] = {}
+    levels: list[dict[str, Column]] = [{"_lgy": lgamma(F.col("_y") + 1.0)}]
+    aggs: list[Column] = []
+    for k, (idx, beta, alpha) in sorted(points.items()):
+        pre = f"_s{k}_"
+        values.update({f"{pre}b{i}": b for i, b in enumerate(beta)})
+        if family == "negbin":
+            r = 1.0 / alpha
+            values.update({pre + "alpha": alpha, pre + "r": r, pre + "lg_r": math.lgamma(r),
+                           pre + "psi_r": digamma_scalar(r), pre + "tri_r": trigamma_scalar(r)})
+        st, ag = _cached(d.sparkSession, (family, k, idx), lambda: _spec_exprs(family, k, idx))
+        for level, cols in enumerate(st):
+            if level + 1 >= len(levels):
+                levels.append({})
+            levels[level + 1].update(cols)
+        aggs += ag
+    staged = _with_params(d, values)
+    for cols in levels:
+        staged = staged.withColumns(cols)
+    row = staged.agg(*aggs).first()
+    out = {}
+    for k, (idx, beta, _) in points.items():
+        pre = f"_s{k}_"
+        p = len(beta)
+        size = p + (1 if family == "negbin" else 0)
+        g = np.array([row[f"{pre}g{i}"] or 0.0 for i in range(size)], dtype=float)
+        h = np.zeros((size, size))
+        for i in range(size):
+            for j in range(i, size):
+                h[i, j] = h[j, i] = row[f"{pre}h{i}_{j}"] or 0.0
+        out[k] = (float(row[pre + "ll"] or 0.0), g, h, int(row[pre + "n"]))
+    return out
 
 
 def _newton_direction(g: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -247,99 +247,161 @@ def _newton_direction(g: np.ndarray, h: np.ndarray) -> np.ndarray:
     raise np.linalg.LinAlgError("information matrix is singular; check the design for collinearity")
 
 
-def fit_poisson(df: DataFrame, y: str, xs: Sequence[str], offset: str | None = None,
-                max_iter: int = 100, tol: float = 1e-10) -> CountFit:
-    """Poisson log-link regression by Newton's method (one aggregate per iteration)."""
-    d = _design(df, y, xs, offset)
-    p = len(xs) + 1
-    tot = d.agg(F.sum("_y").alias("sy"), F.sum(F.exp("_off")).alias("se"),
-                F.count(F.lit(1)).alias("n")).first()
-    if not tot["n"]:
-        raise ValueError("no usable rows to fit")
-    beta = np.zeros(p)
-    beta[0] = math.log(max(tot["sy"], 1e-10) / tot["se"])
-    ll, g, h, n = _poisson_stats(d, beta)
-    converged, it = False, 0
-    for it in range(1, max_iter + 1):
+class _Newton:
+    """Newton ascent with step halving for one spec; the caller evaluates candidates."""
+
+    def __init__(self, theta: np.ndarray, max_iter: int, tol: float):
+        self.theta, self.max_iter, self.tol = theta, max_iter, tol
+        self.ll = None
+        self.g = self.h = None
+        self.step = None
+        self.t = 1.0
+        self.iterations = 0
+        self.done = False
+        self.converged = False
+
+    def candidate(self) -> np.ndarray:
+        return self.theta if self.step is None else self.theta + self.t * self.step
+
+    def update(self, ll: float, g: np.ndarray, h: np.ndarray) -> None:
+        if self.step is not None and not (np.isfinite(ll) and ll >= self.ll - 1e-12 * abs(self.ll)):
+            if self.t > 1e-6:
+                self.t /= 2.0
+                return
+            self.done = True
+            return
+        if self.step is not None:
+            self.theta = self.theta + self.t * self.step
+            self.iterations += 1
+        self.ll, self.g, self.h = ll, g, h
         step = _newton_direction(g, h)
-        t = 1.0
-        while True:
-            cand = beta + t * step
-            cll, cg, ch, _ = _poisson_stats(d, cand)
-            if cll >= ll - 1e-12 * abs(ll) or t < 1e-6:
-                break
-            t /= 2.0
-        delta = float(np.max(np.abs(cand - beta)))
-        gain = cll - ll
-        beta, ll, g, h = cand, cll, cg, ch
-        if delta < tol or abs(gain) < tol * (1.0 + abs(ll)) and delta < 1e-6:
-            converged = True
+        decrement = float(g @ step)
+        if decrement < self.tol * (1.0 + abs(ll)) or float(np.max(np.abs(step))) < self.tol:
+            self.converged, self.done = True, True
+            return
+        if self.iterations >= self.max_iter:
+            self.done = True
+            return
+        self.step, self.t = step, 1.0
+
+
+def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
+                     offset: str | None = None, max_iter: int = 100,
+                     tol: float = 1e-12) -> dict[str, CountFit]:
+    """Poisson fits of several predictor sets, all iterating in the same aggregates."""
+    all_xs = sorted({x for xs in specs.values() for x in xs})
+    d = _design(df, y, all_xs, offset)
+    names = list(specs)
+    idx = {k: tuple(all_xs.index(x) for x in specs[n]) for k, n in enumerate(names)}
+    tot = d.agg(F.sum("_y").alias("sy"), F.sum(F.exp("_off")).alias("se")).first()
+    if not tot["se"]:
+        raise ValueError("no usable rows to fit")
+    b0 = math.log(max(tot["sy"], 1e-10) / tot["se"])
+    solvers = {}
+    for k in idx:
+        theta = np.zeros(len(idx[k]) + 1)
+        theta[0] = b0
+        solvers[k] = _Newton(theta, max_iter, tol)
+    n_rows = {}
+    while True:
+        active = {k: s for k, s in solvers.items() if not s.done}
+        if not active:
+            break
+        res = _evaluate(d, "poisson", {k: (idx[k], s.candidate(), None) for k, s in active.items()})
+        for k, s in active.items():
+            ll, g, h, n = res[k]
+            n_rows[k] = n
+            s.update(ll, g, h)
+    out = {}
+    for k, name in enumerate(names):
+        s = solvers[k]
+        out[name] = CountFit("poisson", y, list(specs[name]), offset, s.theta, None,
+                             np.linalg.inv(-s.h), s.ll, n_rows[k], s.iterations, s.converged)
+    return out
+
+
+def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
+                    offset: str | None = None, max_iter: int = 200,
+                    tol: float = 1e-12) -> dict[str, CountFit]:
+    """NB2 fits of several predictor sets; each iteration is one aggregate for all of them.
+
+    Each spec starts from its Poisson fit and the moment estimate of alpha and
+    runs Newton in (beta, ln alpha). A spec whose data show no overdispersion at
+    the Poisson fit is returned on the boundary: Poisson estimates, ``alpha = 0``.
+    """
+    pois = fit_poisson_many(df, y, specs, offset)
+    all_xs = sorted({x for xs in specs.values() for x in xs})
+    d = _design(df, y, all_xs, offset)
+    names = list(specs)
+    idx = {k: tuple(all_xs.index(x) for x in specs[n]) for k, n in enumerate(names)}
+    moments = []
+    for k, name in enumerate(names):
+        fit = pois[name]
+        mu = F.exp(F.lit(float(fit.beta[0])) + F.col("_off") + sum(
+            (F.lit(float(b)) * F.col(f"_x{j}") for b, j in zip(fit.beta[1:], idx[k])), F.lit(0.0)))
+        ok = F.lit(True)
+        for j in idx[k]:
+            ok = ok & present(F.col(f"_x{j}"))
+        moments += [F.sum(F.when(ok, (F.col("_y") - mu) ** 2 - F.col("_y"))).alias(f"num{k}"),
+                    F.sum(F.when(ok, mu * mu)).alias(f"den{k}")]
+    mom = d.agg(*moments).first()
+    out: dict[str, CountFit] = {}
+    solvers = {}
+    for k, name in enumerate(names):
+        num, den = mom[f"num{k}"], mom[f"den{k}"]
+        if num is None or num <= 0:
+            fit = pois[name]
+            p = len(fit.beta)
+            cov = np.zeros((p + 1, p + 1))
+            cov[:p, :p] = fit.cov
+            out[name] = CountFit("negbin", y, list(specs[name]), offset, fit.beta, 0.0, cov,
+                                 fit.loglik, fit.n, 0, True, boundary=True,
+                                 notes=["no overdispersion at the Poisson fit; alpha on the boundary 0"])
+            continue
+        theta = np.append(pois[name].beta, math.log(max(num / den, 1e-8)))
+        solvers[k] = _Newton(theta, max_iter, tol)
+    raw: dict[int, tuple] = {}
+    while True:
+        active = {k: s for k, s in solvers.items() if not s.done}
+        if not active:
             break
-    cov = np.linalg.inv(-h)
-    return CountFit("poisson", y, list(xs), offset, beta, None, cov, ll, n, it, converged)
+        points = {}
+        for k, s in active.items():
+            cand = s.candidate().copy()
+            cand[-1] = float(np.clip(cand[-1], math.log(1e-10), math.log(1e6)))
+            points[k] = (idx[k], cand[:-1], math.exp(cand[-1]))
+        res = _evaluate(d, "negbin", points)
+        for k, s in active.items():
+            ll, g, h, n = res[k]
+            a = points[k][2]
+            p = len(points[k][1])
+            # Chain rule from alpha to ln(alpha) for the Newton step.
+            gl, hl = g.copy(), h.copy()
+            gl[p] = a * g[p]
+            hl[p, :p] = hl[:p, p] = a * h[p, :p]
+            hl[p, p] = a * a * h[p, p] + a * g[p]
+            s.update(ll, gl, hl)
+            if s.ll == ll:
+                raw[k] = (ll, g, h, n, a)
+    for k, s in solvers.items():
+        ll, g, h, n, a = raw[k]
+        notes = [] if s.converged else [f"not converged after {s.iterations} iterations"]
+        out[names[k]] = CountFit("negbin", y, list(specs[names[k]]), offset, s.theta[:-1], a,
+                                 np.linalg.inv(-h), ll, n, s.iterations, s.converged,
+                                 boundary=a < 1e-8, notes=notes)
+    return {name: out[name] for name in names}
 
 
-def fit_negbin(df: DataFrame, y: str, xs: Sequence[str], offset: str | None = None,
-               max_iter: int = 200, tol: float = 1e-10) -> CountFit:
-    """NB2 regression: coefficients and alpha by joint maximum likelihood.
+def fit_poisson(df: DataFrame, y: str, xs: Sequence[str], offset: str | None = None,
+                max_iter: int = 100, tol: float = 1e-12) -> CountFit:
+    """Poisson log-link regression by Newton's method (one aggregate per iteration)."""
+    return fit_poisson_many(df, y, {"fit": xs}, offset, max_iter, tol)["fit"]
 
-    Starts from the Poisson fit and the moment estimate of alpha. When the data
-    show no overdispersion at the Poisson fit, the maximum is on the boundary
-    alpha = 0: the Poisson fit is returned with ``alpha = 0`` and ``boundary``.
-    """
-    d = _design(df, y, xs, offset)
-    pois = fit_poisson(df, y, xs, offset)
-    mu = F.exp(_eta(pois.beta, len(pois.beta)))
-    mom = d.agg(F.sum((F.col("_y") - mu) ** 2 - F.col("_y")).alias("num"),
-                F.sum(mu * mu).alias("den")).first()
-    if mom["num"] is None or mom["num"] <= 0:
-        p = len(pois.beta)
-        cov = np.zeros((p + 1, p + 1))
-        cov[:p, :p] = pois.cov
-        return CountFit("negbin", y, list(xs), offset, pois.beta, 0.0, cov, pois.loglik,
-                        pois.n, 0, True, boundary=True,
-                        notes=["no overdispersion at the Poisson fit; alpha on the boundary 0"])
-    beta = pois.beta.copy()
-    lam = math.log(max(mom["num"] / mom["den"], 1e-8))
-    p = len(beta)
-
-    def stats(b, lm):
-        a = math.exp(lm)
-        ll_, g_, h_, n_ = _negbin_stats(d, b, a)
-        # Chain rule from alpha to ln(alpha).
-        gl = g_.copy()
-        gl[p] = a * g_[p]
-        hl = h_.copy()
-        hl[p, :p] = hl[:p, p] = a * h_[p, :p]
-        hl[p, p] = a * a * h_[p, p] + a * g_[p]
-        return ll_, gl, hl, n_
-
-    ll, g, h, n = stats(beta, lam)
-    converged, it = False, 0
-    for it in range(1, max_iter + 1):
-        step = _newton_direction(g, h)
-        step[p] = float(np.clip(step[p], -5.0, 5.0))
-        t = 1.0
-        while True:
-            cb, cl = beta + t * step[:p], lam + t * step[p]
-            cll, cg, ch, _ = stats(cb, cl)
-            if (np.isfinite(cll) and cll >= ll - 1e-12 * abs(ll)) or t < 1e-6:
-                break
-            t /= 2.0
-        delta = float(max(np.max(np.abs(cb - beta)), abs(cl - lam)))
-        gain = cll - ll
-        beta, lam, ll, g, h = cb, cl, cll, cg, ch
-        if delta < tol or (abs(gain) < tol * (1.0 + abs(ll)) and delta < 1e-6):
-            converged = True
-            break
-        if lam < math.log(1e-10):
-            break
-    alpha = math.exp(lam)
-    ll, g_a, h_a, n = _negbin_stats(d, beta, alpha)
-    cov = np.linalg.inv(-h_a)
-    notes = [] if converged else [f"not converged after {it} iterations"]
-    return CountFit("negbin", y, list(xs), offset, beta, alpha, cov, ll, n, it, converged,
-                    boundary=alpha < 1e-8, notes=notes)
+
+def fit_negbin(df: DataFrame, y: str, xs: Sequence[str], offset: str | None = None,
+               max_iter: int = 200, tol: float = 1e-12) -> CountFit:
+    """NB2 regression: coefficients and alpha by joint maximum likelihood."""
+    return fit_negbin_many(df, y, {"fit": xs}, offset, max_iter, tol)["fit"]
 
 
 def coefficient_table(spark: SparkSession, fit: CountFit, include_alpha: bool = True) -> DataFrame:

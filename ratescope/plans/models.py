@@ -49,13 +49,18 @@ class Study:
                                                                          persist=True)
         self._fits: dict[tuple[str, str], glm.CountFit] = {}
 
+    def fits(self, specs: list[str], family: str = "negbin") -> dict[str, glm.CountFit]:
+        """Fits of several specs; missing ones are fitted together, one aggregate per step."""
+        missing = [s for s in specs if (s, family) not in self._fits]
+        if missing:
+            xs = {s: ([] if s == "null" else SPECS[s]) for s in missing}
+            fitter = glm.fit_negbin_many if family == "negbin" else glm.fit_poisson_many
+            for name, fit in fitter(self.model, Y, xs, OFFSET).items():
+                self._fits[(name, family)] = fit
+        return {s: self._fits[(s, family)] for s in specs}
+
     def fit(self, spec: str, family: str = "negbin") -> glm.CountFit:
-        key = (spec, family)
-        if key not in self._fits:
-            xs = [] if spec == "null" else SPECS[spec]
-            fitter = glm.fit_negbin if family == "negbin" else glm.fit_poisson
-            self._fits[key] = fitter(self.model, Y, xs, OFFSET)
-        return self._fits[key]
+        return self.fits([spec], family)[spec]
 
     def scored(self, spec: str = "B") -> DataFrame:
         return glm.score(self.model, self.fit(spec))
@@ -107,6 +112,7 @@ def select_by_aic(spark: SparkSession, base_dir: str) -> DataFrame:
 def pseudo_r2(spark: SparkSession, base_dir: str) -> DataFrame:
     """McFadden pseudo R-squared and LR test of each NB2 spec against intercept-only NB2."""
     st = Study(spark, base_dir)
+    st.fits([*SPECS, "null"])
     null = st.fit("null")
     rows = []
     for spec, xs in SPECS.items():
@@ -164,6 +170,7 @@ def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def residual_bias(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region class: count, mean and median Pearson residual under base, B and C."""
     st = Study(spark, base_dir)
+    st.fits(["base", "B", "C"])
     parts = []
     for spec in ("base", "B", "C"):
         s = st.scored(spec).select(F.lit(spec).alias("spec"), "region_cat",
@@ -200,6 +207,7 @@ def residual_vs_fitted(spark: SparkSession, base_dir: str, bins: int = 10) -> Da
 def coefficient_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each coefficient across the base, A, B and C specs, with its change from the last."""
     st = Study(spark, base_dir)
+    st.fits(list(SPECS))
     rows, last = [], {}
     for spec in SPECS:
         f = st.fit(spec)
@@ -276,6 +284,7 @@ def county_rate_ratio_model_b(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """AIC, alpha and class bias of Pearson residuals for the base, A and B specs."""
     st = Study(spark, base_dir)
+    st.fits(["base", "A", "B"])
     parts = []
     for spec in ("base", "A", "B"):
         f = st.fit(spec)
