@@ -48,19 +48,22 @@ def is_number(col: Column) -> Column:
 def parse_local_timestamp(col: Column) -> Column:
     """Text ``YYYY-MM-DD HH:MM:SS`` to ``timestamp_ntz``; null or invalid text gives null.
 
-    The fields are taken apart with a regular expression and rebuilt with
-    ``try_make_timestamp_ntz``, so the result never depends on the session time
-    zone and a malformed value never fails the job.
+    One regular-expression test checks the layout; the fields then sit at fixed
+    positions and are cut out with ``substring`` (much cheaper than one regex
+    extraction per field) and rebuilt with ``try_make_timestamp_ntz``, so the
+    result never depends on the session time zone and a malformed value (such
+    as 2021-02-30) gives null instead of failing the job.
     """
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, pattern, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(col, pos, length).cast("int")
 
     return F.when(
         col.rlike(pattern),
         F.try_make_timestamp_ntz(
-            part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)")
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+            F.substring(col, 18, 2).cast("decimal(8,6)"),
         ),
     )
 

@@ -38,10 +38,13 @@ def clean_events(raw: DataFrame, time_col: str = "fire_dt", fill_cols: Sequence[
                  key_col: str = "district") -> DataFrame:
     """Clean raw incident rows: parse time, fill damage parts, dedup, normalise spaces.
 
-    The dedup is Spark's hash aggregate over all columns: duplicates inside a
-    partition are dropped before the shuffle, and rows are spread by the hash
-    of the whole row, so a unit holding many events causes no skew here.
+    Rows are hash-partitioned on the whole row and the dedup aggregate then
+    runs on the already-partitioned data, so the plan has one shuffle and no
+    map-side partial aggregate: with duplicates around 1% a partial aggregate
+    would hash every row without shrinking the shuffle. Spreading by the whole
+    row means a unit holding many events causes no skew here.
     """
     parsed = parse_event_time(raw, time_col)
     filled = fill_missing(parsed, fill_cols)
-    return normalise_key_spaces(filled.dropDuplicates(), key_col)
+    spread = filled.repartition(*filled.columns)
+    return normalise_key_spaces(spread.dropDuplicates(), key_col)

@@ -9,6 +9,7 @@ from ratescope.functions.columns import parse_local_timestamp
 from ratescope.operators import profile, ranks, tables
 from ratescope.operators.units import CARELESS, WINTER_MONTHS, region_type_of
 from ratescope.plans import inputs
+from ratescope.session import materialize
 
 UNIT_KEYS = ["province", "district"]
 # Unit-level variables profiled by the descriptive queries.
@@ -220,22 +221,28 @@ def region_class_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_unit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean events per model unit and calendar month, absent months as zero.
 
-    The month span comes from two scalars (first and last event month); the
-    unit x month grid is generated per unit with ``sequence`` and left-joined
-    to the grouped counts, so no cross join is planned.
+    The clean events are read ONCE: they are grouped by unit and month (a
+    null month keeps units whose events all lack a time) and that grouped
+    table, bounded by units x months whatever the event volume, is
+    materialized. The month span, the set of model units (units with events
+    and positive exposure) and the counts all come from it. The unit x month
+    grid is generated per unit with ``sequence`` and left-joined to the
+    counts, so no cross join is planned.
     """
-    clean = inputs.clean_incidents(spark, base_dir).where(F.col("event_ts").isNotNull())
-    monthly = clean.groupBy(*UNIT_KEYS, F.trunc(F.col("event_ts").cast("date"), "month")
-                            .alias("month")).agg(F.count(F.lit(1)).alias("n_events"))
-    span = clean.agg(F.min("event_ts").alias("a"), F.max("event_ts").alias("b")).first()
-    units = inputs.model_inputs(spark, base_dir, persist=True).select(*UNIT_KEYS)
+    clean = inputs.clean_incidents(spark, base_dir)
+    month = F.trunc(F.col("event_ts").cast("date"), "month")
+    grouped = materialize(clean.groupBy(*UNIT_KEYS, month.alias("month"))
+                          .agg(F.count(F.lit(1)).alias("n_events")))
+    monthly = grouped.where(F.col("month").isNotNull())
+    span = monthly.agg(F.min("month").alias("a"), F.max("month").alias("b")).first()
+    exposed = inputs.exposure(spark, base_dir).where(F.col("exposure") > 0).select(*UNIT_KEYS)
+    units = grouped.select(*UNIT_KEYS).distinct().join(exposed, UNIT_KEYS, "left_semi")
     if span is None or span["a"] is None:
         return units.select(*UNIT_KEYS, F.lit(None).cast("date").alias("month"),
                             F.lit(0).cast("long").alias("n_events"),
                             F.lit(None).cast("boolean").alias("winter")).limit(0)
-    first = F.trunc(F.lit(span["a"]).cast("date"), "month")
-    last = F.trunc(F.lit(span["b"]).cast("date"), "month")
-    grid = units.select(*UNIT_KEYS, F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+    grid = units.select(*UNIT_KEYS, F.explode(F.sequence(F.lit(span["a"]), F.lit(span["b"]),
+                                                         F.expr("interval 1 month")))
                         .alias("month"))
     return grid.join(monthly, [*UNIT_KEYS, "month"], "left").select(
         *UNIT_KEYS, "month", F.coalesce(F.col("n_events"), F.lit(0)).cast("long").alias("n_events"),
