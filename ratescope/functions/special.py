@@ -2,14 +2,16 @@
 
 Spark SQL has no normal CDF, inverse normal, log-gamma, digamma or trigamma.
 These are built here from arithmetic, ``exp`` and ``log`` so that per-row
-statistics (model likelihoods, normality tests) stay in the JVM under
-whole-stage code generation instead of calling Python per row.
+statistics (normality tests) stay in the JVM under whole-stage code
+generation instead of calling Python per row. NumPy versions of the
+Gamma-family functions serve the per-partition model likelihood sums.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -164,3 +166,44 @@ def trigamma_scalar(x: float) -> float:
     series = inv * inv2 * (1.0 / 6.0 + inv2 * (-1.0 / 30.0 + inv2 * (1.0 / 42.0 + inv2 * (
         -1.0 / 30.0 + inv2 * (5.0 / 66.0 + inv2 * (-691.0 / 2730.0 + inv2 * 7.0 / 6.0))))))
     return acc + inv + 0.5 * inv2 + series
+
+
+def _shift_up(x: np.ndarray, step) -> tuple[np.ndarray, np.ndarray]:
+    """Recur every element of ``x`` up to at least ``_SHIFT``; ``step`` accumulates."""
+    x = np.array(x, dtype=float, copy=True)
+    acc = np.zeros_like(x)
+    low = x < _SHIFT
+    while low.any():
+        acc[low] += step(x[low])
+        x[low] += 1.0
+        low = x < _SHIFT
+    return x, acc
+
+
+def lgamma_np(x: np.ndarray) -> np.ndarray:
+    """ln Gamma(x) for an array of x > 0 (same recurrence and series as :func:`lgamma`)."""
+    z, log_prod = _shift_up(x, np.log)
+    inv = 1.0 / z
+    inv2 = inv * inv
+    series = inv * (1.0 / 12.0 + inv2 * (-1.0 / 360.0 + inv2 * (1.0 / 1260.0 + inv2 * (
+        -1.0 / 1680.0 + inv2 * (1.0 / 1188.0 + inv2 * (-691.0 / 360360.0 + inv2 / 156.0))))))
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2.0 * math.pi) + series - log_prod
+
+
+def digamma_np(x: np.ndarray) -> np.ndarray:
+    """psi(x) for an array of x > 0 (same recurrence and series as :func:`digamma_scalar`)."""
+    z, recur = _shift_up(x, lambda v: 1.0 / v)
+    inv2 = 1.0 / (z * z)
+    series = inv2 * (-1.0 / 12.0 + inv2 * (1.0 / 120.0 + inv2 * (-1.0 / 252.0 + inv2 * (
+        1.0 / 240.0 + inv2 * (-1.0 / 132.0 + inv2 * (691.0 / 32760.0 - inv2 / 12.0))))))
+    return np.log(z) - 0.5 / z + series - recur
+
+
+def trigamma_np(x: np.ndarray) -> np.ndarray:
+    """psi'(x) for an array of x > 0 (same recurrence and series as :func:`trigamma_scalar`)."""
+    z, recur = _shift_up(x, lambda v: 1.0 / (v * v))
+    inv = 1.0 / z
+    inv2 = inv * inv
+    series = inv * inv2 * (1.0 / 6.0 + inv2 * (-1.0 / 30.0 + inv2 * (1.0 / 42.0 + inv2 * (
+        -1.0 / 30.0 + inv2 * (5.0 / 66.0 + inv2 * (-691.0 / 2730.0 + inv2 * 7.0 / 6.0))))))
+    return inv + 0.5 * inv2 + series + recur

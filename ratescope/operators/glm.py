@@ -3,11 +3,11 @@
 MLlib has Poisson GLMs but no negative binomial, and its GLM summary does not
 give the observed-information standard errors of a joint (beta, alpha) fit. Both
 families are fitted here by Newton's method with step halving, where each
-iteration is ONE Spark aggregate over the model table returning the
+iteration is ONE Spark job over the model table returning the
 log-likelihood, the score vector and the Hessian (a (p+1) x (p+1) matrix).
-Only those sums reach the driver, so the fit scales with the number of rows
-exactly like any other aggregate. The log-gamma, digamma and trigamma terms
-of the NB2 likelihood are JVM column expressions.
+Every partition sums its own rows with NumPy (Spark has no log-gamma,
+digamma or trigamma) and only those fixed-size sums are combined and reach
+the driver, so the fit scales with the number of rows like any aggregate.
 
 NB2: Var(y) = mu + alpha * mu^2, r = 1/alpha, s = 1 + alpha * mu,
 ll = sum[lnG(y+r) - lnG(r) - lnG(y+1) + y ln(alpha mu) - (y+r) ln s].
@@ -22,11 +22,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratescope.functions.distributions import norm_two_sided
-from ratescope.functions.special import (digamma, digamma_scalar, lgamma, trigamma,
+from ratescope.functions.special import (digamma_np, digamma_scalar, lgamma_np, trigamma_np,
                                          trigamma_scalar)
 from ratescope.operators.ranks import present
 
@@ -118,118 +119,87 @@ def _design(df: DataFrame, y: str, xs: Sequence[str], offset: str | None) -> Dat
     return df.select(*cols).where(present(F.col("_y")) & present(F.col("_off")))
 
 
-def _with_params(d: DataFrame, values: dict[str, float]) -> DataFrame:
-    """Attach the current parameter values as columns of a broadcast one-row table.
+def _partition_stats(family: str, points: dict[int, tuple[tuple[int, ...], np.ndarray, float | None]],
+                     pdf: pd.DataFrame) -> dict[int, np.ndarray]:
+    """Log-likelihood, score and Hessian sums of each spec over one batch of design rows.
 
-    Keeping parameters out of the expressions as literals means every
-    iteration runs the same expressions, which are built once per session.
+    Returns per spec the vector ``[n, ll, g..., H (row-major)...]`` in the
+    (beta[, alpha]) parametrisation.
     """
-    spark = d.sparkSession
-    names = list(values)
-    params = spark.createDataFrame([tuple(float(values[k]) for k in names)],
-                                   ", ".join(f"{k} double" for k in names))
-    return d.withColumn("_one", F.lit(1)).join(
-        F.broadcast(params.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
-_EXPR_CACHE: dict[tuple, tuple[list[tuple[str, Column]], list[Column]]] = {}
-
-
-def _cached(spark: SparkSession, key: tuple, build):
-    """Column expressions reused across iterations (they reference names, not values)."""
-    full = (id(spark.sparkContext._jsc), *key)
-    if full not in _EXPR_CACHE:
-        _EXPR_CACHE[full] = build()
-    return _EXPR_CACHE[full]
-
-
-def _spec_exprs(family: str, k: int, idx: tuple[int, ...]):
-    """Per-row stages and aggregates of spec ``k`` using design columns ``idx``."""
-    pre = f"_s{k}_"
-    p = len(idx) + 1
-
-    def x(i: int) -> Column:
-        return F.lit(1.0) if i == 0 else F.col(f"_x{idx[i - 1]}")
-
-    ok = F.lit(True)
-    for j in idx:
-        ok = ok & present(F.col(f"_x{j}"))
-    eta = F.col(pre + "b0") + F.col("_off")
-    for i in range(1, p):
-        eta = eta + F.col(f"{pre}b{i}") * x(i)
-    # Stages in dependency levels; columns of one level are added together.
-    stages = [{pre + "ok": ok, pre + "eta": eta}, {pre + "mu": F.exp(F.col(pre + "eta"))}]
-    y, mu, okc = F.col("_y"), F.col(pre + "mu"), F.col(pre + "ok")
-
-    def tot(expr: Column, name: str) -> Column:
-        return F.sum(F.when(okc, expr)).alias(pre + name)
-
-    aggs = [F.count_if(okc).alias(pre + "n")]
-    if family == "poisson":
-        aggs.append(tot(y * F.col(pre + "eta") - mu - F.col("_lgy"), "ll"))
-        aggs += [tot(x(i) * (y - mu), f"g{i}") for i in range(p)]
-        aggs += [tot(-x(i) * x(j) * mu, f"h{i}_{j}") for i in range(p) for j in range(i, p)]
-        return stages, aggs
-    a, r = F.col(pre + "alpha"), F.col(pre + "r")
-    stages += [
-        {pre + "yr": y + r, pre + "s": 1.0 + a * mu},
-        {pre + "lg": lgamma(F.col(pre + "yr")) - F.col(pre + "lg_r") - F.col("_lgy"),
-         pre + "G": F.log(F.col(pre + "s")) - (digamma(F.col(pre + "yr")) - F.col(pre + "psi_r")),
-         pre + "dtri": trigamma(F.col(pre + "yr")) - F.col(pre + "tri_r")},
-    ]
-    s_, G = F.col(pre + "s"), F.col(pre + "G")
-    ll = F.col(pre + "lg") + y * F.log(a * mu) - (y + r) * F.log(s_)
-    w_bb = mu * (1.0 + a * y) / (s_ * s_)
-    w_ba = mu * (y - mu) / (s_ * s_)
-    g_a = G / (a * a) + (y - mu) / (a * s_)
-    h_aa = (mu / (a * a * s_) + F.col(pre + "dtri") / (a ** 4) - 2.0 * G / (a ** 3)
-            - (y - mu) * (1.0 + 2.0 * a * mu) / ((a * s_) * (a * s_)))
-    aggs.append(tot(ll, "ll"))
-    aggs += [tot(x(i) * (y - mu) / s_, f"g{i}") for i in range(p)]
-    aggs.append(tot(g_a, f"g{p}"))
-    aggs += [tot(-x(i) * x(j) * w_bb, f"h{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [tot(-x(i) * w_ba, f"h{i}_{p}") for i in range(p)]
-    aggs.append(tot(h_aa, f"h{p}_{p}"))
-    return stages, aggs
+    y = pdf["_y"].to_numpy(dtype=float)
+    off = pdf["_off"].to_numpy(dtype=float)
+    lgy = lgamma_np(y + 1.0)
+    out = {}
+    for k, (idx, beta, alpha) in points.items():
+        ok = np.ones(len(y), dtype=bool)
+        cols = [np.ones(len(y))]
+        for j in idx:
+            xj = pdf[f"_x{j}"].to_numpy(dtype=float)
+            ok &= ~np.isnan(xj)
+            cols.append(xj)
+        X = np.column_stack(cols)[ok]
+        yk, lk = y[ok], lgy[ok]
+        eta = X @ np.asarray(beta, dtype=float) + off[ok]
+        mu = np.exp(eta)
+        if family == "poisson":
+            ll = float(np.sum(yk * eta - mu - lk))
+            g = X.T @ (yk - mu)
+            h = -(X.T * mu) @ X
+        else:
+            a = float(alpha)
+            r = 1.0 / a
+            s_ = 1.0 + a * mu
+            yr = yk + r
+            G = np.log(s_) - (digamma_np(yr) - digamma_scalar(r))
+            dtri = trigamma_np(yr) - trigamma_scalar(r)
+            ll = float(np.sum(lgamma_np(yr) - math.lgamma(r) - lk + yk * np.log(a * mu)
+                              - yr * np.log(s_)))
+            p = X.shape[1]
+            g = np.empty(p + 1)
+            g[:p] = X.T @ ((yk - mu) / s_)
+            g[p] = np.sum(G / (a * a) + (yk - mu) / (a * s_))
+            h = np.empty((p + 1, p + 1))
+            h[:p, :p] = -(X.T * (mu * (1.0 + a * yk) / (s_ * s_))) @ X
+            h[:p, p] = h[p, :p] = -(X.T @ (mu * (yk - mu) / (s_ * s_)))
+            h[p, p] = np.sum(mu / (a * a * s_) + dtri / a ** 4 - 2.0 * G / a ** 3
+                             - (yk - mu) * (1.0 + 2.0 * a * mu) / ((a * s_) ** 2))
+        out[k] = np.concatenate([[float(ok.sum()), ll], g, h.ravel()])
+    return out
 
 
 def _evaluate(d: DataFrame, family: str, points: dict[int, tuple[tuple[int, ...], np.ndarray, float | None]]):
-    """Log-likelihood, score and Hessian of several specs at their points: ONE aggregate.
-
-    ``points`` maps spec number to (design indices, beta, alpha). Returns
-    ``{k: (ll, g, h, n)}`` in the (beta[, alpha]) parametrisation.
+    """Log-likelihood, score and Hessian of several specs at their points: ONE job.
+
+    Every partition of the design table sums its rows' contributions with
+    NumPy (``mapInPandas``, Arrow batches) and emits one small vector per spec;
+    a grouped sum adds the partition vectors, so only
+    ``specs x (1 + (p+1) + (p+1)^2)`` numbers reach the driver whatever the
+    number of rows. The plan is the same at every iteration, so no large
+    expression is re-planned or re-compiled. ``points`` maps spec number to
+    (design indices, beta, alpha). Returns ``{k: (ll, g, h, n)}``.
     """
-    values: dict[str, float] = {}
-    levels: list[dict[str, Column]] = [{"_lgy": lgamma(F.col("_y") + 1.0)}]
-    aggs: list[Column] = []
-    for k, (idx, beta, alpha) in sorted(points.items()):
-        pre = f"_s{k}_"
-        values.update({f"{pre}b{i}": b for i, b in enumerate(beta)})
-        if family == "negbin":
-            r = 1.0 / alpha
-            values.update({pre + "alpha": alpha, pre + "r": r, pre + "lg_r": math.lgamma(r),
-                           pre + "psi_r": digamma_scalar(r), pre + "tri_r": trigamma_scalar(r)})
-        st, ag = _cached(d.sparkSession, (family, k, idx), lambda: _spec_exprs(family, k, idx))
-        for level, cols in enumerate(st):
-            if level + 1 >= len(levels):
-                levels.append({})
-            levels[level + 1].update(cols)
-        aggs += ag
-    staged = _with_params(d, values)
-    for cols in levels:
-        staged = staged.withColumns(cols)
-    row = staged.agg(*aggs).first()
+    pts = {k: (tuple(idx), np.asarray(b, dtype=float), a) for k, (idx, b, a) in points.items()}
+
+    def partials(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for k, vec in _partition_stats(family, pts, pdf).items():
+                acc[k] = vec if k not in acc else acc[k] + vec
+        for k, vec in acc.items():
+            yield pd.DataFrame({"k": np.full(len(vec), k, dtype=np.int32),
+                                "i": np.arange(len(vec), dtype=np.int32), "v": vec})
+
+    rows = (d.mapInPandas(partials, "k int, i int, v double")
+            .groupBy("k", "i").agg(F.sum("v").alias("v")).collect())
+    sums: dict[int, dict[int, float]] = {}
+    for row in rows:
+        sums.setdefault(row["k"], {})[row["i"]] = row["v"]
     out = {}
-    for k, (idx, beta, _) in points.items():
-        pre = f"_s{k}_"
-        p = len(beta)
-        size = p + (1 if family == "negbin" else 0)
-        g = np.array([row[f"{pre}g{i}"] or 0.0 for i in range(size)], dtype=float)
-        h = np.zeros((size, size))
-        for i in range(size):
-            for j in range(i, size):
-                h[i, j] = h[j, i] = row[f"{pre}h{i}_{j}"] or 0.0
-        out[k] = (float(row[pre + "ll"] or 0.0), g, h, int(row[pre + "n"]))
+    for k, (idx, beta, _) in pts.items():
+        size = len(beta) + (1 if family == "negbin" else 0)
+        got = sums.get(k, {})
+        vec = np.array([got.get(i, 0.0) for i in range(2 + size + size * size)])
+        out[k] = (float(vec[1]), vec[2:2 + size], vec[2 + size:].reshape(size, size), int(vec[0]))
     return out
 
 

@@ -40,20 +40,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/ratescope-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable checkpoint storage and return the cut-lineage copy.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the reliable checkpoint storage and read it back.
 
     Used before iterative work (model fitting, repeated aggregates) so each pass
-    reads the small materialized table instead of recomputing from raw data.
-    The frame is cached while the checkpoint is written, so the upstream plan
-    runs once rather than once for the count and again for the write.
+    reads the small materialized table instead of recomputing from raw data,
+    and a lost executor never forces a re-read of the raw tables. A write is
+    one job (a checkpoint would run the plan twice or hold it in memory), the
+    adaptive planner sizes the output files, and the read-back carries real
+    size statistics for later join planning.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:

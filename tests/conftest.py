@@ -4,6 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers started by Spark import the package from the repository root.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
+
 
 @pytest.fixture(scope="session")
 def spark():
