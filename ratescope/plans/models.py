@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ratescope.functions.distributions import chi2_sf, norm_two_sided
 from ratescope.operators import glm, ranks
 from ratescope.plans import inputs
+from ratescope.session import materialize
 
 Y = "event_count"
 OFFSET = "log_exposure"
@@ -149,10 +150,24 @@ def rate_ratio_sd(spark: SparkSession, base_dir: str, step: float = 0.1) -> Data
     return _rows(spark, rows, "term string, sd double, rate_ratio_sd double, step_in_sd double")
 
 
-def unit_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every unit under model B: expected count, Pearson and deviance residuals, excess."""
-    return Study(spark, base_dir).scored("B").select(
-        *UNIT_KEYS, Y, "predicted", "pearson_resid", "deviance_resid", "excess")
+SCORE_COLUMNS = [*UNIT_KEYS, Y, "predicted", "pearson_resid", "deviance_resid", "excess"]
+
+
+def scored_unit_table(st: Study, spec: str = "B", out_dir: str | None = None) -> DataFrame:
+    """Write the units scored under ``spec`` as a Parquet table and return it as read back.
+
+    The table goes to ``out_dir`` (a fresh folder under checkpoint storage when
+    not given); later steps read the written scores, never the fit again.
+    """
+    return materialize(st.scored(spec).select(*SCORE_COLUMNS), f"scored-units-{spec}", out_dir)
+
+
+def unit_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every unit under model B: expected count, Pearson and deviance residuals, excess.
+
+    The scored unit table is written to ``out_dir`` and returned as read back.
+    """
+    return scored_unit_table(Study(spark, base_dir), "B", out_dir)
 
 
 def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,8 +234,9 @@ def coefficient_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                  "change double")
 
 
-def _priority_lists(st: Study, k: int) -> DataFrame:
-    scored = st.scored("B").select(*UNIT_KEYS, Y, "predicted", "pearson_resid", "excess")
+def _priority_lists(st: Study, k: int, scored: DataFrame | None = None) -> DataFrame:
+    scored = scored if scored is not None else st.scored("B")
+    scored = scored.select(*UNIT_KEYS, Y, "predicted", "pearson_resid", "excess")
     parts = []
     for name, col in (("residual", "pearson_resid"), ("excess", "excess")):
         order = [F.desc(col), *[F.asc(c) for c in UNIT_KEYS]]
@@ -231,9 +247,15 @@ def _priority_lists(st: Study, k: int) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def priority_units(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """Model B: the ``k`` units with the largest Pearson residual and with the largest excess."""
-    return _priority_lists(Study(spark, base_dir), k).orderBy("list", "rank")
+def priority_units(spark: SparkSession, base_dir: str, k: int = 10,
+                   out_dir: str | None = None) -> DataFrame:
+    """Model B: the ``k`` units with the largest Pearson residual and with the largest excess.
+
+    The model is fitted on units with positive exposure only; the scored unit
+    table is written to ``out_dir`` first and both lists are read from it.
+    """
+    st = Study(spark, base_dir)
+    return _priority_lists(st, k, scored_unit_table(st, "B", out_dir)).orderBy("list", "rank")
 
 
 def bottom_units_by_residual(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

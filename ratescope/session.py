@@ -40,8 +40,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/ratescope-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the reliable checkpoint storage and read it back.
+def materialize(df: DataFrame, name: str = "table", path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and read it back.
+
+    The table goes to ``path`` when given (which must not exist yet) and
+    otherwise to a fresh folder under the reliable checkpoint storage.
 
     Used before iterative work (model fitting, repeated aggregates) so each pass
     reads the small materialized table instead of recomputing from raw data,
@@ -51,7 +54,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     size statistics for later join planning.
     """
     spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = path or work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
