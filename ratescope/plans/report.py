@@ -2,12 +2,15 @@
 
 The clean events and the unit table are materialized once, every model spec
 is fitted once and shared by the queries that need it, and each result table
-is written as Parquet under the report folder. The returned index lists every
+is written as Parquet under the report folder, several tables at a time. The returned index lists every
 published table with its row count and location.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratescope.operators import units as unit_ops
@@ -59,41 +62,52 @@ _EVENT_QUERIES = {
 }
 
 
-def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 parallel: int = 8) -> DataFrame:
     """Run prepare, explore, test, model and report stages; publish every table.
 
+    Shared inputs are materialized and every model spec is fitted first; the
+    tables, each a small independent job over those inputs, are then written
+    by up to ``parallel`` driver threads at once so that their jobs run side
+    by side on the executors instead of one after another.
+
     Returns ``(stage, table_name, n_rows, path)``, one row per published table.
     """
     out_dir = (out_dir or work_dir(spark, "study-report")).rstrip("/")
-    clean = materialize(inputs.clean_incidents(spark, base_dir))
-    units = materialize(unit_ops.unit_table(clean, inputs.exposure(spark, base_dir)))
-    model = materialize(unit_ops.model_input(units))
+    clean = materialize(inputs.clean_incidents(spark, base_dir), "report-clean")
+    units = materialize(unit_ops.unit_table(clean, inputs.exposure(spark, base_dir)), "report-units")
+    model = materialize(unit_ops.model_input(units), "report-model")
     unit_ops.log_join_audit(units)
     unit_ops.count_excluded(units)
     study = models.Study(spark, base_dir, model)
-    index = []
+    study.fits([*models.SPECS, "null"])
+    study.fits(["base"], "poisson")
 
-    def publish(stage: str, name: str, df: DataFrame) -> None:
+    def publish(stage: str, name: str, build) -> tuple:
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        index.append((stage, name, spark.read.parquet(path).count(), path))
+        build().write.mode("overwrite").parquet(path)
+        return stage, name, spark.read.parquet(path).count(), path
 
     with inputs.shared_tables(base_dir, clean=clean, units=units, model=model, study=study):
-        publish("prepare", "clean_incidents", clean)
-        publish("prepare", "build_exposure", inputs.exposure(spark, base_dir))
-        publish("prepare", "unit_rate_table", unit_ops.unit_rate_table(units))
-        publish("prepare", "unit_share_features", unit_ops.unit_share_features(units))
-        publish("prepare", "model_input_table", model)
-        publish("prepare", "join_audit", unit_ops.join_audit(units))
-        publish("prepare", "population_cell_audit", prepare.population_cell_audit(spark, base_dir))
+        tasks = [
+            ("prepare", "clean_incidents", lambda: clean),
+            ("prepare", "build_exposure", lambda: inputs.exposure(spark, base_dir)),
+            ("prepare", "unit_rate_table", lambda: unit_ops.unit_rate_table(units)),
+            ("prepare", "unit_share_features", lambda: unit_ops.unit_share_features(units)),
+            ("prepare", "model_input_table", lambda: model),
+            ("prepare", "join_audit", lambda: unit_ops.join_audit(units)),
+            ("prepare", "population_cell_audit",
+             lambda: prepare.population_cell_audit(spark, base_dir)),
+        ]
         for name in ("schema_profile", "missing_profile", "distinct_provinces",
-                     "incident_time_range"):
-            publish("explore", name, getattr(explore, name)(spark, base_dir))
+                     "incident_time_range", "monthly_unit_counts"):
+            tasks.append(("explore", name, partial(getattr(explore, name), spark, base_dir)))
         for name, fn in _EVENT_QUERIES.items():
-            publish("explore", name, fn(spark, base_dir))
-        publish("explore", "monthly_unit_counts", explore.monthly_unit_counts(spark, base_dir))
+            tasks.append(("explore", name, partial(fn, spark, base_dir)))
         for name, fn in _UNIT_QUERIES.items():
-            publish("test", name, fn(spark, base_dir))
+            tasks.append(("test", name, partial(fn, spark, base_dir)))
         for name in _MODEL_QUERIES:
-            publish("model", name, getattr(models, name)(spark, base_dir))
+            tasks.append(("model", name, partial(getattr(models, name), spark, base_dir)))
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            index = list(pool.map(lambda t: publish(*t), tasks))
     return spark.createDataFrame(index, "stage string, table_name string, n_rows bigint, path string")
