@@ -85,7 +85,7 @@ def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
     def publish(stage: str, name: str, build) -> tuple:
         path = f"{out_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         return stage, name, spark.read.parquet(path).count(), path
 
     with inputs.shared_tables(base_dir, clean=clean, units=units, model=model, study=study):

@@ -1,6 +1,6 @@
 """Session helpers: reliable checkpoint storage and per-run work folders.
 
-Jobs cut lineage with ``DataFrame.checkpoint`` into the folder named by the
+Jobs cut lineage by writing tables as Parquet under the folder named by the
 session's ``spark.checkpoint.dir`` so that a lost executor never forces a
 re-read of the raw tables. A private folder is created only when the session
 runs in local mode and names none.
