@@ -292,14 +292,16 @@ def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
 
 def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
                     offset: str | None = None, max_iter: int = 200,
-                    tol: float = 1e-12) -> dict[str, CountFit]:
+                    tol: float = 1e-12, start_tol: float = 1e-8) -> dict[str, CountFit]:
     """NB2 fits of several predictor sets; each iteration is one aggregate for all of them.
 
     Each spec starts from its Poisson fit and the moment estimate of alpha and
-    runs Newton in (beta, ln alpha). A spec whose data show no overdispersion at
-    the Poisson fit is returned on the boundary: Poisson estimates, ``alpha = 0``.
+    runs Newton in (beta, ln alpha). The Poisson fit is only a starting point, so
+    it stops at ``start_tol``; the NB2 iterations then run to ``tol``. A spec
+    whose data show no overdispersion at the Poisson fit is returned on the
+    boundary: Poisson estimates (fitted to ``tol``), ``alpha = 0``.
     """
-    pois = fit_poisson_many(df, y, specs, offset)
+    pois = fit_poisson_many(df, y, specs, offset, tol=start_tol)
     all_xs = sorted({x for xs in specs.values() for x in xs})
     d = _design(df, y, all_xs, offset)
     names = list(specs)
@@ -317,9 +319,13 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     mom = d.agg(*moments).first()
     out: dict[str, CountFit] = {}
     solvers = {}
+    boundary = [name for k, name in enumerate(names)
+                if mom[f"num{k}"] is None or mom[f"num{k}"] <= 0]
+    if boundary and start_tol != tol:
+        pois.update(fit_poisson_many(df, y, {n: specs[n] for n in boundary}, offset, tol=tol))
     for k, name in enumerate(names):
         num, den = mom[f"num{k}"], mom[f"den{k}"]
-        if num is None or num <= 0:
+        if name in boundary:
             fit = pois[name]
             p = len(fit.beta)
             cov = np.zeros((p + 1, p + 1))

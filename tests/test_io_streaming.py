@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratescope.operators.reconcile import reconcile
 from ratescope.plans.io import read_legacy_incidents, write_legacy_incidents
-from ratescope.sources.csv import read_csv, write_csv
+from ratescope.sources.csv import read_csv, read_csv_inferred, write_csv
 from ratescope.sources.tables import INCIDENT_SCHEMA
 from ratescope.streaming.unit_totals import read_unit_totals, start_unit_totals
 from ratescope.streaming.upsert import read_clean_table, start_clean_upsert
@@ -70,3 +71,19 @@ def test_streaming_totals_and_upsert_survive_restart_and_redelivery(spark, scrat
             got = read_clean_table(spark, f"{root}/table")
             assert got.count() == 3
             assert got.where(F.col("district") == "똠시가구").count() == 2
+
+
+def test_inferred_read_of_a_bom_export(spark, scratch):
+    rows = [(dt.datetime(2021, 3, 5, 12, 0, 1), "가,나", 3, 1.5, None),
+            (dt.datetime(2024, 12, 31, 23, 59, 59), "다", -2, 0.25, "x")]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, s string, n long, d double, o string")
+    path = os.path.join(scratch, "inferred")
+    write_csv(df, path, bom=True)
+    back = read_csv_inferred(spark, path)
+    assert back.columns == df.columns
+    types = dict(back.dtypes)
+    assert types["s"] == "string" and types["n"] in ("int", "bigint") and types["d"] == "double"
+    assert types["t"].startswith("timestamp")
+    shown = back.withColumn("t", F.date_format("t", "yyyy-MM-dd HH:mm:ss"))
+    got = sorted((r.s, r.n, r.d, r.o, r.t) for r in shown.collect())
+    assert got == [("가,나", 3, 1.5, None, "2021-03-05 12:00:01"), ("다", -2, 0.25, "x", "2024-12-31 23:59:59")]
