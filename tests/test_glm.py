@@ -64,3 +64,22 @@ def test_equidispersed_data_hits_the_boundary(spark):
     df = spark.createDataFrame([(float(v), 0.0) for v in [3, 4, 4, 5, 4, 3, 5, 4]], "y double, off double")
     fit = glm.fit_negbin(df, "y", [], "off")
     assert fit.boundary and fit.alpha == 0.0
+
+
+def test_fit_does_not_depend_on_partitioning(spark):
+    df = _nb_data(spark, n=200, seed=3)
+    # A row with a missing predictor is left out of the fit, wherever it lands.
+    odd = spark.createDataFrame([(None, 5e4, 7)], "x double, e double, y long") \
+        .withColumn("off", F.log("e"))
+    whole = df.unionByName(odd)
+    one = glm.fit_negbin(whole.coalesce(1), "y", ["x"], "off")
+    # More partitions than rows in some of them: several are empty.
+    many = glm.fit_negbin(whole.repartition(37), "y", ["x"], "off")
+    assert one.n == many.n == 200
+    assert np.allclose(one.beta, many.beta, rtol=1e-9, atol=1e-12)
+    assert one.alpha == pytest.approx(many.alpha, rel=1e-9)
+    assert one.loglik == pytest.approx(many.loglik, rel=1e-12)
+    assert np.allclose(one.cov, many.cov, rtol=1e-7)
+    pois_one = glm.fit_poisson(whole.coalesce(1), "y", ["x"], "off")
+    pois_many = glm.fit_poisson(whole.repartition(37), "y", ["x"], "off")
+    assert np.allclose(pois_one.beta, pois_many.beta, rtol=1e-9)
