@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.columns import parse_local_timestamp
-from ratescope.operators import profile, ranks, tables
+from ratescope.operators import funnel, profile, ranks, tables
 from ratescope.operators.units import CARELESS, WINTER_MONTHS, region_type_of
 from ratescope.plans import inputs
 from ratescope.session import materialize
@@ -265,3 +265,15 @@ def approx_event_damage_quantiles(spark: SparkSession, base_dir: str,
     return agg.select("region_type", F.posexplode("_q").alias("_i", "value"), "n").select(
         "region_type", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
         .alias("prob"), "n", F.col("value").cast("long").alias("value"))
+
+
+def rate_funnel_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel-plot limits of unit rates per 100,000 against exposure, with outside flags.
+
+    A model-free screen next to the model B priority lists: units whose rate
+    lies outside the overdispersion-widened 95% or 99.8% limits around the
+    pooled rate.
+    """
+    model = inputs.model_inputs(spark, base_dir, persist=True)
+    return funnel.funnel_limits(model).withColumnRenamed("rate", "rate_100k") \
+        .orderBy("province", "district")

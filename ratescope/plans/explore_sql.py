@@ -211,3 +211,21 @@ SELECT u.province, u.district, m.month, CAST(coalesce(c.n, 0) AS BIGINT) AS n_ev
        month(m.month) IN (12, 1, 2) AS winter
 FROM model_input u CROSS JOIN months m
 LEFT JOIN counts c ON c.province = u.province AND c.district = u.district AND c.month = m.month"""
+
+RATE_FUNNEL_LIMITS_SQL = f"""WITH {UNITS_CTE},
+u AS (SELECT province, district, event_count, exposure FROM model_input
+      WHERE event_count IS NOT NULL AND exposure > 0),
+p AS (SELECT sum(CAST(event_count AS DOUBLE)) / sum(exposure) AS p0 FROM u),
+z AS (SELECT u.*, p0, p0 * exposure AS expected,
+             (event_count - p0 * exposure) / sqrt(p0 * exposure) AS z_score FROM u, p),
+d AS (SELECT greatest(avg(z_score * z_score), 1.0) AS phi FROM z),
+l AS (SELECT z.*, phi, 100000.0 * event_count / exposure AS rate_100k, p0 * 100000.0 AS centre,
+             sqrt(phi * p0 / exposure) * 100000.0 AS half FROM z, d)
+SELECT province, district, event_count, exposure, rate_100k, expected, z_score, phi,
+       greatest(centre - 1.959964 * half, 0.0) AS lo95, centre + 1.959964 * half AS hi95,
+       greatest(centre - 3.090232 * half, 0.0) AS lo998, centre + 3.090232 * half AS hi998,
+       rate_100k < greatest(centre - 1.959964 * half, 0.0) OR rate_100k > centre + 1.959964 * half
+         AS outside95,
+       rate_100k < greatest(centre - 3.090232 * half, 0.0) OR rate_100k > centre + 3.090232 * half
+         AS outside998
+FROM l ORDER BY province, district"""

@@ -31,6 +31,7 @@ _UNIT_QUERIES = {
     "box_summary": explore.box_summary,
     "rate_histogram": explore.rate_histogram,
     "region_class_frequency": explore.region_class_frequency,
+    "rate_funnel_limits": explore.rate_funnel_limits,
     "top_units_by_rate": prepare.top_units_by_rate,
     "mann_whitney_rate": inference.mann_whitney_rate,
     "rank_sum_scores": inference.rank_sum_scores,
