@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ratescope.operators import clean, exposure, units
 from ratescope.sources.tables import INCIDENT_SCHEMA
