@@ -318,3 +318,16 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(spec).alias("spec"), "region_type", F.lit(f.aic).alias("aic"),
             F.lit(float(f.alpha)).alias("alpha"), "n_units", "mean_resid", "median_resid"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).orderBy("spec", "region_type")
+
+
+def province_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NB2 rate ratio of each province against the province with the most residents.
+
+    The base specification's three shares stay in the model, so each ratio is
+    the province's rate relative to the base province for units of the same
+    composition; the offset is log exposure, as in every model here.
+    """
+    st = Study(spark, base_dir)
+    out = glm.level_rate_ratios(spark, st.model, Y, BASE, OFFSET, "province")
+    return out.withColumnRenamed("level", "province").withColumnRenamed("n", "n_units") \
+        .orderBy(F.desc("is_base"), "province")

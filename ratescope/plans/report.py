@@ -47,7 +47,7 @@ _MODEL_QUERIES = ["poisson_fit", "negbin_fit", "goodness_of_fit", "select_by_aic
                   "rate_ratio_step", "rate_ratio_sd", "unit_scores", "residual_summary",
                   "residual_bias", "residual_vs_fitted", "coefficient_drift", "priority_units",
                   "bottom_units_by_residual", "priority_overlap", "region_type_rate_ratios",
-                  "county_rate_ratio_model_b", "compare_models"]
+                  "county_rate_ratio_model_b", "compare_models", "province_rate_ratios"]
 _EVENT_QUERIES = {
     "cause_frequency_table": explore.cause_frequency_table,
     "cause_place_crosstab": explore.cause_place_crosstab,

@@ -83,3 +83,24 @@ def test_fit_does_not_depend_on_partitioning(spark):
     pois_one = glm.fit_poisson(whole.coalesce(1), "y", ["x"], "off")
     pois_many = glm.fit_poisson(whole.repartition(37), "y", ["x"], "off")
     assert np.allclose(pois_one.beta, pois_many.beta, rtol=1e-9)
+
+
+def test_level_rate_ratios_poisson_closed_form(spark):
+    # Made-up units in three provinces; one unit has no province and is left out.
+    rows = [("a", 10, 1000.0), ("a", 30, 2000.0), ("b", 5, 400.0), ("b", 1, 300.0),
+            ("c", 2, 50.0), (None, 99, 10.0)]
+    df = spark.createDataFrame(rows, "province string, y long, e double") \
+        .withColumn("off", F.log("e"))
+    out = {r.level: r for r in glm.level_rate_ratios(spark, df, "y", [], "off", "province",
+                                                     family="poisson").collect()}
+    # Without other predictors the Poisson ratio is the ratio of pooled rates.
+    rate = {"a": 40 / 3000.0, "b": 6 / 700.0, "c": 2 / 50.0}
+    assert out["a"].is_base and out["a"].rate_ratio == 1.0 and out["a"].ci_low is None
+    for lv in ("b", "c"):
+        assert out[lv].rate_ratio == pytest.approx(rate[lv] / rate["a"], rel=1e-9)
+        assert out[lv].ci_low < out[lv].rate_ratio < out[lv].ci_high
+    assert (out["a"].n, out["b"].n, out["c"].n) == (2, 2, 1)
+    chosen = {r.level: r for r in glm.level_rate_ratios(spark, df, "y", [], "off", "province",
+                                                        base="c", family="poisson").collect()}
+    assert chosen["c"].is_base
+    assert chosen["a"].rate_ratio == pytest.approx(rate["a"] / rate["c"], rel=1e-9)

@@ -26,7 +26,7 @@ def test_every_table_is_published_once(published):
                 "join_audit", "monthly_unit_counts", "chi_square_cause_place", "spearman_matrix",
                 "negbin_fit", "priority_units", "compare_models", "unit_scores"}
     assert expected <= set(index)
-    assert len(index) == 65
+    assert len(index) == 66
     assert {r.stage for r in index.values()} == {"prepare", "explore", "test", "model"}
 
 
