@@ -100,3 +100,13 @@ def indicator(cond: Column) -> Column:
 def in_months(ts: Column, months: tuple[int, ...] = (12, 1, 2)) -> Column:
     """Membership of the calendar month of ``ts`` in ``months`` (null time: null)."""
     return F.month(ts).isin(*months)
+
+
+def row_key(cols: list[str]) -> Column:
+    """SHA-256 of the row's values written as JSON, nulls included.
+
+    Equal rows give equal keys and, at 256 bits, distinct rows collide with
+    negligible probability; a key is 32 bytes whatever the width of the row,
+    which keeps deduplication state small.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))

@@ -9,8 +9,10 @@ changed units into a versioned keyed table. Progress and state live in the
 checkpoint folder, so a restarted job resumes without double counting.
 
 The deduplication state holds one entry per distinct row and has no
-watermark, because late rows of any age must count; on large tables run the
-job with the RocksDB state store provider.
+watermark, because late rows of any age must count. Its key is a 32-byte
+SHA-256 of the cleaned row rather than the row itself, so the state grows by
+32 bytes per distinct row however wide the rows are; on large tables run the
+job with the RocksDB state store provider so the state lives on local disk.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratescope.functions.columns import row_key
 from ratescope.operators.clean import fill_missing, normalise_key_spaces, parse_event_time
 from ratescope.operators.units import SUM_COLUMNS, UNIT_KEYS
 from ratescope.sources.tables import INCIDENT_SCHEMA
@@ -34,7 +37,9 @@ def incident_stream(spark: SparkSession, source_dir: str, max_files: int | None
 
 def unit_totals_stream(raw: DataFrame) -> DataFrame:
     """The streaming plan: clean, drop repeated rows, remove spaces, total per unit."""
-    deduped = fill_missing(parse_event_time(raw)).dropDuplicates()
+    filled = fill_missing(parse_event_time(raw))
+    keyed = filled.withColumn("_row", row_key(filled.columns))
+    deduped = keyed.dropDuplicates(["_row"]).drop("_row")
     clean = normalise_key_spaces(deduped)
     return clean.groupBy(*UNIT_KEYS).agg(
         F.count(F.lit(1)).alias("event_count"),

@@ -63,3 +63,13 @@ def test_parse_local_timestamp(spark):
     assert str(got[0]) == "2024-02-29 23:59:59" and got[1:] == [None, None, None]
     assert dict(df.select(C.parse_local_timestamp(F.col("s")).alias("t")).dtypes)["t"] == \
         "timestamp_ntz"
+
+
+def test_row_key_separates_null_from_text_and_keeps_equal_rows_equal(spark):
+    # Made-up rows: a null against the text "null", a swapped pair, an exact repeat.
+    df = spark.createDataFrame([(None, "x", 1), ("null", "x", 1), ("x", None, 1), ("x", None, 1),
+                                (None, None, None)], "a string, b string, c long")
+    keys = [r.k for r in df.select(C.row_key(df.columns).alias("k")).collect()]
+    assert keys[2] == keys[3]
+    assert len({keys[0], keys[1], keys[2], keys[4]}) == 4
+    assert all(len(k) == 32 for k in keys)
