@@ -2,8 +2,8 @@
 
 Each batch is cleaned (time parsed, damage parts zero-filled), reduced to
 distinct rows, and merged into the target: rows already stored by an earlier
-batch are skipped by a null-safe anti-join on the whole cleaned row (the key
-before district spaces are removed), and the remainder is written as the
+batch are skipped by an anti-join on a 32-byte hash of the whole cleaned row
+(the key before district spaces are removed), and the remainder is written as the
 batch's own partition ``batch_id=<n>``. Writing a batch again replaces only its
 own partition, so a repeated or restarted batch stores nothing twice. Driven by
 a file stream, progress is checkpointed and a restarted job resumes.
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratescope.functions.columns import row_key
 from ratescope.operators.clean import fill_missing, normalise_key_spaces, parse_event_time
 from ratescope.streaming.unit_totals import incident_stream
 
 BATCH_COL = "batch_id"
+# Hash of the cleaned row (before district spaces are removed), stored with each row.
+ROW_KEY = "row_key"
 
 
 def _stored(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -31,14 +34,20 @@ def _stored(spark: SparkSession, target_dir: str) -> DataFrame | None:
 
 
 def merge_clean_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
-    """Merge one raw batch into the target keyed by the whole cleaned row."""
+    """Merge one raw batch into the target keyed by the whole cleaned row.
+
+    Each stored row carries a 32-byte hash of its cleaned values; a new batch
+    is anti-joined with the hashes of earlier batches only, so the merge reads
+    one narrow column of the target (earlier partitions) instead of every
+    column of every stored row.
+    """
     spark = batch.sparkSession
     rows = fill_missing(parse_event_time(batch)).dropDuplicates()
+    rows = rows.withColumn(ROW_KEY, row_key(rows.columns))
     stored = _stored(spark, target_dir)
     if stored is not None:
-        earlier = stored.where(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
-        cond = [rows[c].eqNullSafe(earlier[c]) for c in rows.columns]
-        rows = rows.join(earlier, cond, "left_anti")
+        earlier = stored.where(F.col(BATCH_COL) < batch_id).select(ROW_KEY)
+        rows = rows.join(earlier, ROW_KEY, "left_anti")
     (rows.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(target_dir))
 
@@ -58,4 +67,4 @@ def read_clean_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
     stored = _stored(spark, target_dir)
     if stored is None:
         return None
-    return normalise_key_spaces(stored.drop(BATCH_COL))
+    return normalise_key_spaces(stored.drop(BATCH_COL, ROW_KEY))
