@@ -73,3 +73,11 @@ def test_row_key_separates_null_from_text_and_keeps_equal_rows_equal(spark):
     assert keys[2] == keys[3]
     assert len({keys[0], keys[1], keys[2], keys[4]}) == 4
     assert all(len(k) == 32 for k in keys)
+
+
+def test_parse_local_timestamp_rejects_other_layouts(spark):
+    bad = ["2024-2-29 23:59:59", "2024-02-29T23:59:59", "2024-02-29 23:59:59 ", " 2024-02-29 23:59:59",
+           "2024-13-01 00:00:00", "2024-01-01 24:00:00", "2024/01/01 00:00:00", "2024-01-01"]
+    df = spark.createDataFrame([(s,) for s in bad] + [("2020-01-01 00:00:00",)], "s string")
+    got = [r.t for r in df.select(C.parse_local_timestamp(F.col("s")).alias("t")).collect()]
+    assert got[:-1] == [None] * len(bad) and str(got[-1]) == "2020-01-01 00:00:00"
