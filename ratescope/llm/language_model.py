@@ -149,6 +149,11 @@ class LanguageModel:
         return pd.DataFrame(dict(zip(("n_tokens", "n_known", "base_score", "score"), sums, strict=True)))
 
 
+def left_shards(shards: int) -> int:
+    """Shards of the table by last word: every shard of pairs sends a row to each, and it is far smaller."""
+    return max(1, shards // 32)
+
+
 def mounted(path: str) -> str:
     """Local path of a folder that every worker has mounted."""
     parts = urlparse(path)
@@ -169,6 +174,7 @@ def count_model(df: DataFrame, text: str = "text", folder: str | None = None) ->
     folder = mounted(folder or work_dir(spark, "language-model"))
     os.makedirs(folder)
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few_shards = left_shards(shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {"word": [], "pair": []}
@@ -202,7 +208,7 @@ def count_model(df: DataFrame, text: str = "text", folder: str | None = None) ->
             return totals
         context, *stats = merged(keys >> _32 << _32, counts, *(counts == i for i in (1, 2)), counts > 2)
         Shards.write(folder, "before", shard, context, *stats)
-        left = dealt("left", shards, *merged(keys << _32, np.ones(len(keys), np.int64)))
+        left = dealt("left", few_shards, *merged(keys << _32, np.ones(len(keys), np.int64)))
         return pa.concat_tables([totals, pa.Table.from_batches([left])])
 
     chunks = df.select(text).mapInArrow(count, CHUNKS).groupBy("table", "shard").applyInArrow(store, CHUNKS)
@@ -228,7 +234,8 @@ def score_texts(df: DataFrame, model: LanguageModel, text: str = "text", keep: l
     keep = [c for c in df.columns if c not in made] if keep is None else keep
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {t: Shards(model.folder, t, model.shards, n) for t, n in (("word", 1), ("pair", 1), ("before", 4), ("left", 1))}
+        tables = {t: Shards(model.folder, t, model.shards, n) for t, n in (("word", 1), ("pair", 1), ("before", 4))}
+        tables["left"] = Shards(model.folder, "left", left_shards(model.shards), 1)
         for batch in blocks(batches, text, 1 << 21):
             found = model.score(batch.column(text), tables)
             yield pa.RecordBatch.from_arrays(
