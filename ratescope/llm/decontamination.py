@@ -152,7 +152,7 @@ def _search(index: DataFrame, query: Phrases, rare: int, span: int) -> DataFrame
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 postings = Postings(*(block[c] for c in ("rows", "terms", "lists", "positions")))
                 count = len(block["keys"])
                 exact, near = [[] for _ in range(count)], [set() for _ in range(count)]

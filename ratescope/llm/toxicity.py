@@ -118,7 +118,9 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int
     suspects are the words that occur most unevenly between toxic and clean sentences.
     """
     rng = np.random.default_rng(seed)
-    bags = [set().union(*(strings(s) for s in _SENTENCE.split(t)), strings(t)) for t in texts]
+    names: dict[bytes, bytes] = {}
+    bags = [tuple(names.setdefault(w, w) for w in sorted(set().union(*map(strings, _SENTENCE.split(t)), strings(t)))) for t in texts]
+    del names
     bad, clean = Counter(), Counter()
     for bag, label in zip(bags, toxic, strict=True):
         (bad if label else clean).update(bag)
@@ -168,9 +170,7 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int
         model = ToxicityModel((whiten @ w[:-1]) @ features, w[-1])
     if model is None:
         return ToxicityModel(np.zeros(BINS), -1.0)
-    every = sorted(set().union(*bags))
-    margins = dict(zip(every, model.margins(every), strict=True))
-    best = np.array([max((margins[w] for w in b), default=-2.0) for b in bags])
+    best = np.array([model.margins(list(b)).max() if b else -2.0 for b in bags])
     slope, shift = fit_logistic(np.minimum(best, 1)[:, None], toxic)
     model.slope, model.shift = float(slope), float(shift)
     return model
