@@ -118,59 +118,60 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int
     suspects are the words that occur most unevenly between toxic and clean sentences.
     """
     rng = np.random.default_rng(seed)
-    names: dict[bytes, bytes] = {}
-    bags = [tuple(names.setdefault(w, w) for w in sorted(set().union(*map(strings, _SENTENCE.split(t)), strings(t)))) for t in texts]
-    del names
-    bad, clean = Counter(), Counter()
-    for bag, label in zip(bags, toxic, strict=True):
-        (bad if label else clean).update(bag)
-    if not bad or not clean:
-        return ToxicityModel(np.zeros(BINS), -1.0 if clean or not bad else 1.0)
-    bad_bags = [b for b, label in zip(bags, toxic, strict=True) if label and b]
+    number: dict[bytes, int] = {}
+    bags = []
+    for text in texts:
+        found = strings(text).union(*map(strings, _SENTENCE.split(text)))
+        bags.append(np.array([number.setdefault(w, len(number)) for w in sorted(found)], np.int32))
+    words = list(number)
+    del number
+    bad_bags = [b for b, label in zip(bags, toxic, strict=True) if label and len(b)]
+    clean_bags = [b for b, label in zip(bags, toxic, strict=True) if not label and len(b)]
+    if not bad_bags or not clean_bags:
+        return ToxicityModel(np.zeros(BINS), 1.0 if bad_bags else -1.0)
+
+    def rows_with(parts: list[np.ndarray], size: int) -> np.ndarray:
+        return np.bincount(np.concatenate(parts), minlength=size)
+
+    bad, clean = rows_with(bad_bags, len(words)), rows_with(clean_bags, len(words))
     # Beginnings join the inflected forms of one word.
-    stems = Counter(s for b in bad_bags for s in {w[:5] for w in b})
-    clean_stems = Counter(s for b, label in zip(bags, toxic, strict=True) if not label for s in {w[:5] for w in b})
-    odds = {s: np.log((n + 0.1) / (clean_stems[s] * len(bad_bags) / max(1, len(bags) - len(bad_bags)) + 1))
-            for s, n in stems.items()}
-    best = [max(odds[w[:5]] for w in b) for b in bad_bags]
-    sure = np.median(best) - 0.7
-    suspects = [w for b, most in zip(bad_bags, best, strict=True) for w in b if odds[w[:5]] >= min(sure, most)]
-    common = sorted(clean)
-    counts = np.array([clean[w] for w in common], float)
+    stem = np.unique(np.array([w[:5] for w in words], "S5"), return_inverse=True)[1]
+    bad_stems, clean_stems = (rows_with([np.unique(stem[b]) for b in part], stem.max() + 1) for part in (bad_bags, clean_bags))
+    odds = np.log((bad_stems + 0.1) / (clean_stems * len(bad_bags) / len(clean_bags) + 1))[stem]
+    sure = np.median([odds[b].max() for b in bad_bags]) - 0.7
+    suspects = np.concatenate([b[odds[b] >= min(sure, odds[b].max())] for b in bad_bags])
+    common = np.flatnonzero(clean)
+    weight = np.sqrt(clean[common])
+    ordinary = rng.choice(common, min(len(common), 6_000), False, weight / weight.sum())
     model = None
-    ordinary = [common[i] for i in rng.choice(len(common), min(len(common), 6_000), False, counts**0.5 / (counts**0.5).sum())]
     for _ in range(rounds):
         if model:
-            margins = dict(zip(every := sorted(set().union(*bad_bags)), model.margins(every), strict=True))
-            most_of = [max(map(margins.__getitem__, b)) for b in bad_bags]
-            suspects = [w for b, most in zip(bad_bags, most_of, strict=True) for w in b
-                        if margins[w] >= most or margins[w] >= 0.5 and odds[w[:5]] >= sure]
-            scores = model.margins(common)
-            hard = [common[i] for i in np.argsort(-scores)[:3_000]]
-            ordinary = sorted(set(ordinary) | set(hard))
-        found = Counter(w for w in suspects if clean[w] <= bad[w])
+            margins = model.margins(words)
+            suspects = np.concatenate([b[(margins[b] >= margins[b].max()) | (margins[b] >= 0.5) & (odds[b] >= sure)] for b in bad_bags])
+            ordinary = np.union1d(ordinary, common[np.argsort(-margins[common], kind="stable")[:3_000]])
+        found = Counter({words[i]: n for i, n in zip(*np.unique(suspects, return_counts=True), strict=True) if clean[i] <= bad[i]})
         if not found:
             break
         for w, n in list(found.items()):
             found.update({disguised(w, rng): n / 2 for _ in range(3) if len(w) > 3})
-        insults = sorted(found)
+        insults, others = sorted(found), [words[i] for i in ordinary]
         chosen = [*sorted(found, key=lambda w: (-found[w], w))[:landmarks // 2],
-                  *(ordinary[i] for i in rng.choice(len(ordinary), min(len(ordinary), landmarks // 2), False))]
-        index, weight = subsequences(chosen)
+                  *(others[i] for i in rng.choice(len(others), min(len(others), landmarks // 2), False))]
+        index, share = subsequences(chosen)
         features = np.zeros((len(chosen), BINS), np.float32)
-        np.add.at(features, (np.arange(len(chosen))[:, None], index), weight)
+        np.add.at(features, (np.arange(len(chosen))[:, None], index), share)
         values, vectors = np.linalg.eigh((features @ features.T).astype(float))
         keep = values > 1e-6
         whiten = vectors[:, keep] / np.sqrt(values[keep])
-        words = insults + ordinary
-        y = np.r_[np.ones(len(insults)), -np.ones(len(ordinary))]
-        cost = np.r_[np.sqrt([found[w] for w in insults]), np.ones(len(ordinary))]
-        cost[:len(insults)] *= len(ordinary) / cost[:len(insults)].sum()
-        w = _machine(kernel(words, features) @ whiten, y, cost)
-        model = ToxicityModel((whiten @ w[:-1]) @ features, w[-1])
+        y = np.r_[np.ones(len(insults)), -np.ones(len(others))]
+        cost = np.r_[np.sqrt([found[w] for w in insults]), np.ones(len(others))]
+        cost[:len(insults)] *= len(others) / cost[:len(insults)].sum()
+        w = _machine(kernel(insults + others, features) @ whiten, y, cost)
+        model = ToxicityModel((whiten @ w[:-1]).astype(np.float32) @ features, w[-1])
     if model is None:
         return ToxicityModel(np.zeros(BINS), -1.0)
-    best = np.array([model.margins(list(b)).max() if b else -2.0 for b in bags])
+    margins = model.margins(words)
+    best = np.array([margins[b].max() if len(b) else -2.0 for b in bags])
     slope, shift = fit_logistic(np.minimum(best, 1)[:, None], toxic)
     model.slope, model.shift = float(slope), float(shift)
     return model
