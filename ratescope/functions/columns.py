@@ -41,8 +41,10 @@ def parse_number(col: Column, default: float = 0.0) -> Column:
 
 def is_number(col: Column) -> Column:
     """True when the text is a finite number once thousands commas are removed."""
-    value = F.regexp_replace(col, ",", "").try_cast("double")
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    text = F.regexp_replace(col, ",", "")
+    plain = text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    value = text.try_cast("double")
+    return F.coalesce(plain & value.isNotNull() & (F.abs(value) != F.lit(float("inf"))), F.lit(False))
 
 
 def parse_local_timestamp(col: Column) -> Column:

@@ -259,10 +259,20 @@ class _Newton:
         self.step, self.t = step, 1.0
 
 
+def _require_converged(fits: dict[str, CountFit]) -> None:
+    """Raise an error that names the specifications whose fit stopped early."""
+    early = [f"{name} ({fit.iterations} iterations)" for name, fit in fits.items() if not fit.converged]
+    if early:
+        raise RuntimeError(f"fits that did not converge: {', '.join(early)}")
+
+
 def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
                      offset: str | None = None, max_iter: int = 100,
-                     tol: float = 1e-12) -> dict[str, CountFit]:
-    """Poisson fits of several predictor sets, all iterating in the same aggregates."""
+                     tol: float = 1e-12, strict: bool = True) -> dict[str, CountFit]:
+    """Poisson fits of several predictor sets, all iterating in the same aggregates.
+
+    A fit that doesn't converge raises an error, unless ``strict`` is off.
+    """
     all_xs = sorted({x for xs in specs.values() for x in xs})
     d = _design(df, y, all_xs, offset)
     names = list(specs)
@@ -291,6 +301,8 @@ def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
         s = solvers[k]
         out[name] = CountFit("poisson", y, list(specs[name]), offset, s.theta, None,
                              np.linalg.inv(-s.h), s.ll, n_rows[k], s.iterations, s.converged)
+    if strict:
+        _require_converged(out)
     return out
 
 
@@ -305,7 +317,7 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     whose data show no overdispersion at the Poisson fit is returned on the
     boundary: Poisson estimates (fitted to ``tol``), ``alpha = 0``.
     """
-    pois = fit_poisson_many(df, y, specs, offset, tol=start_tol)
+    pois = fit_poisson_many(df, y, specs, offset, tol=start_tol, strict=False)
     all_xs = sorted({x for xs in specs.values() for x in xs})
     d = _design(df, y, all_xs, offset)
     names = list(specs)
@@ -369,6 +381,7 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
         out[names[k]] = CountFit("negbin", y, list(specs[names[k]]), offset, s.theta[:-1], a,
                                  np.linalg.inv(-h), ll, n, s.iterations, s.converged,
                                  boundary=a < 1e-8, notes=notes)
+    _require_converged(out)
     return {name: out[name] for name in names}
 
 

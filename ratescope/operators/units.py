@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratescope.functions.columns import in_months, indicator, rate_per, suffix_class
+from ratescope.session import materialize, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +82,14 @@ def join_audit(df: DataFrame, value_col: str = "exposure", keys: Sequence[str] =
 
 
 def log_join_audit(df: DataFrame, value_col: str = "exposure", keys: Sequence[str] = UNIT_KEYS) -> int:
-    """Count units without a value after the join and log them; returns the count."""
-    missing = join_audit(df, value_col, keys)
-    n = missing.count()
+    """Count units without a value after the join; returns the count.
+
+    All of them are written as Parquet under the checkpoint storage, and the log names the folder.
+    """
+    path = work_dir(df.sparkSession, "join-audit")
+    n = materialize(join_audit(df, value_col, keys), path=path).count()
     if n:
-        sample = [tuple(r) for r in missing.orderBy(*keys).limit(20).collect()]
-        log.warning("%d units found no %s, e.g. %s", n, value_col, sample)
+        log.warning("%d units found no %s; they are listed in %s", n, value_col, path)
     return n
 
 
