@@ -2,14 +2,19 @@
 
 They turn a handful of test statistics into p-values, so they run on the few
 result rows of a test: as plain functions on scalars and as Arrow-batched
-pandas UDFs over a result DataFrame. The incomplete gamma and beta functions
-use the standard series and continued-fraction expansions.
+pandas UDFs over a result DataFrame.
+
+Chi-square and t tails are integrals of their densities. In the logarithm of a
+gamma variable, and in ``asinh`` of a scaled t variable, both densities are smooth
+and log-concave, so Gauss-Legendre quadrature over the stretch where they fall by
+e^45 gives the tail to about 1e-12 for any degrees of freedom, without a series.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,102 +29,47 @@ from ratescope.functions.special import norm_cdf
 # of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
-
-
-def _gamma_series(a: float, x: float) -> float:
-    """Regularized lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_frac(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x) by Lentz's continued fraction."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma function Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cont_frac(a, x)
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
+_PANELS = 32
+_NEGLIGIBLE = 45.0
+
+
+def _decay_integral(fall: Callable[[np.ndarray], np.ndarray]) -> float:
+    """Integral of exp(-fall(d)) over d >= 0, for a convex rising ``fall`` with fall(0) = 0."""
+    with np.errstate(over="ignore"):
+        end = 1.0
+        while fall(end) > _NEGLIGIBLE:
+            end /= 2.0
+        while fall(end) < _NEGLIGIBLE:
+            end *= 2.0
+        half = end / (2 * _PANELS)
+        centres = half * (2 * np.arange(_PANELS) + 1)
+        return half * float(np.sum(np.exp(-fall(centres[:, None] + half * _NODES)) @ _WEIGHTS))
+
+
+def _stirling_rest(a: float) -> float:
+    """ln Gamma(a) minus Stirling's (a - 1/2) ln a - a + ln(2 pi) / 2."""
+    if a < 20.0:
+        return math.lgamma(a) - ((a - 0.5) * math.log(a) - a + 0.5 * math.log(2.0 * math.pi))
+    return 1.0 / (12.0 * a) - 1.0 / (360.0 * a ** 3) + 1.0 / (1260.0 * a ** 5) - 1.0 / (1680.0 * a ** 7)
 
 
 def chi2_sf(x: float | None, df: float | None) -> float | None:
     """Upper tail P(X > x) of a chi-square variable with ``df`` degrees of freedom."""
     if x is None or df is None or df <= 0 or math.isnan(x):
         return None
-    return gamma_q(df / 2.0, x / 2.0)
-
-
-def _beta_cont_frac(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
+    if x <= 0:
         return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cont_frac(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cont_frac(b, a, 1.0 - x) / b
+    if math.isinf(x):
+        return 0.0
+    a, g = df / 2.0, x / 2.0
+    gap = (g - a) / a
+    log_ratio = math.log1p(gap) if abs(gap) < 0.5 else math.log(g) - math.log(a)
+    # Density of the logarithm of a gamma(a) variable at ln g.
+    density = math.sqrt(a / (2.0 * math.pi)) * math.exp(a * (log_ratio - gap) - _stirling_rest(a))
+    if g >= a:
+        return density * _decay_integral(lambda d: g * np.expm1(d) - a * d)
+    return 1.0 - density * _decay_integral(lambda d: g * np.expm1(-d) + a * d)
 
 
 def t_two_sided(t: float | None, df: float | None) -> float | None:
@@ -128,7 +78,16 @@ def t_two_sided(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+    # With t = sqrt(df) sinh(u), the density of u is proportional to cosh(u)^-df.
+    scaled = abs(t) / math.sqrt(df)
+    slope = scaled / math.hypot(1.0, scaled)
+    log_cosh = 0.5 * math.log1p(scaled * scaled) if scaled < 1.0 else math.log(math.hypot(1.0, scaled))
+    a = df / 2.0
+    log_gammas = (a * math.log1p(0.5 / a) + 0.5 * math.log(a) - 0.5
+                  + _stirling_rest(a + 0.5) - _stirling_rest(a))
+    height = math.exp(log_gammas - df * log_cosh) / math.sqrt(math.pi)
+    return 2.0 * height * _decay_integral(
+        lambda d: df * (d + np.log1p(0.5 * (1.0 - slope) * np.expm1(-2.0 * d))))
 
 
 def norm_two_sided(z: float | None) -> float | None:

@@ -54,6 +54,15 @@ def norm_cdf(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(x > 0, 1.0 - tail).otherwise(tail)
 
 
+def log_norm_cdf(x: Column) -> Column:
+    """Logarithm of the standard normal CDF, finite also where the CDF itself is 0 in a double."""
+    far = x < -30.0
+    inv = 1.0 / F.when(far, x * x)
+    tail = (-x * x / 2.0 - F.log(-x) - _lit(0.5 * math.log(2.0 * math.pi))
+            + F.log1p(inv * (-1.0 + inv * (3.0 - 15.0 * inv))))
+    return F.when(far, tail).otherwise(F.log(norm_cdf(x)))
+
+
 # Wichura (1988), algorithm AS241 (PPND16): coefficients of the three rational
 # approximations of the normal quantile, lowest power first (a/b central region,
 # c/d intermediate tail, e/f far tail).

@@ -32,6 +32,8 @@ from ratescope.functions.special import (digamma_np, digamma_scalar, lgamma_np,
 from ratescope.operators.ranks import present
 
 Z95 = 1.959964
+# Overdispersion that doubles can tell from none, and from counts without a mean.
+LEAST_ALPHA, LARGEST_ALPHA = 1e-10, 1e6
 
 
 @dataclass
@@ -315,7 +317,8 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     runs Newton in (beta, ln alpha). The Poisson fit is only a starting point, so
     it stops at ``start_tol``; the NB2 iterations then run to ``tol``. A spec
     whose data show no overdispersion at the Poisson fit is returned on the
-    boundary: Poisson estimates (fitted to ``tol``), ``alpha = 0``.
+    boundary: Poisson estimates (fitted to ``tol``), ``alpha = 0``. Steps that leave
+    the range of alpha are halved; a fit that can't stay inside it raises an error.
     """
     pois = fit_poisson_many(df, y, specs, offset, tol=start_tol, strict=False)
     all_xs = sorted({x for xs in specs.values() for x in xs})
@@ -336,7 +339,7 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     out: dict[str, CountFit] = {}
     solvers = {}
     boundary = [name for k, name in enumerate(names)
-                if mom[f"num{k}"] is None or mom[f"num{k}"] <= 0]
+                if mom[f"num{k}"] is None or mom[f"num{k}"] <= LEAST_ALPHA * mom[f"den{k}"]]
     if boundary and start_tol != tol:
         pois.update(fit_poisson_many(df, y, {n: specs[n] for n in boundary}, offset, tol=tol))
     for k, name in enumerate(names):
@@ -350,7 +353,7 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
                                  fit.loglik, fit.n, 0, True, boundary=True,
                                  notes=["no overdispersion at the Poisson fit; alpha on the boundary 0"])
             continue
-        theta = np.append(pois[name].beta, math.log(max(num / den, 1e-8)))
+        theta = np.append(pois[name].beta, math.log(min(num / den, LARGEST_ALPHA)))
         solvers[k] = _Newton(theta, max_iter, tol)
     raw: dict[int, tuple] = {}
     while True:
@@ -359,11 +362,16 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
             break
         points = {}
         for k, s in active.items():
-            cand = s.candidate().copy()
-            cand[-1] = float(np.clip(cand[-1], math.log(1e-10), math.log(1e6)))
+            cand = s.candidate()
+            while not s.done and s.step is not None and not math.log(LEAST_ALPHA) <= cand[-1] <= math.log(LARGEST_ALPHA):
+                s.update(-math.inf, s.g, s.h)
+                cand = s.candidate()
+            if s.done:
+                continue
             points[k] = (idx[k], cand[:-1], math.exp(cand[-1]))
-        res = _evaluate(d, "negbin", points)
-        for k, s in active.items():
+        res = _evaluate(d, "negbin", points) if points else {}
+        for k in points:
+            s = solvers[k]
             ll, g, h, n = res[k]
             a = points[k][2]
             p = len(points[k][1])
@@ -380,7 +388,7 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
         notes = [] if s.converged else [f"not converged after {s.iterations} iterations"]
         out[names[k]] = CountFit("negbin", y, list(specs[names[k]]), offset, s.theta[:-1], a,
                                  np.linalg.inv(-h), ll, n, s.iterations, s.converged,
-                                 boundary=a < 1e-8, notes=notes)
+                                 notes=notes)
     _require_converged(out)
     return {name: out[name] for name in names}
 

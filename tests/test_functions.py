@@ -46,6 +46,31 @@ def test_tail_probabilities():
     assert D.norm_two_sided(1.959964) == pytest.approx(0.05, abs=1e-6)
 
 
+@pytest.mark.parametrize("x", [1e-9, 0.3, 2.0, 17.0, 90.0, 700.0])
+def test_chi_square_tail_matches_closed_forms(x):
+    assert D.chi2_sf(x, 1) == pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-11)
+    for df in (2, 4, 40, 200):  # a Poisson sum for even degrees of freedom
+        terms = [math.exp(k * math.log(x / 2) - x / 2 - math.lgamma(k + 1)) for k in range(df // 2)]
+        assert D.chi2_sf(x, df) == pytest.approx(math.fsum(terms), rel=1e-10)
+
+
+@pytest.mark.parametrize("t", [0.0, 1e-6, 0.4, 3.0, 50.0, 1e8])
+def test_t_tail_matches_closed_forms(t):
+    assert D.t_two_sided(t, 1) == pytest.approx(2 / math.pi * math.atan2(1, t), rel=1e-11)
+    root = math.sqrt(2 + t * t)
+    assert D.t_two_sided(-t, 2) == pytest.approx(2 / (root * (root + t)), rel=1e-11)
+
+
+def test_tails_of_very_large_degrees_of_freedom():
+    for df in (1e6, 1e10):
+        for z in (-3.0, 0.0, 2.0):
+            # Wilson and Hilferty: the cube root of a chi-square share is nearly normal.
+            x = df * (1 - 2 / (9 * df) + z * math.sqrt(2 / (9 * df))) ** 3
+            assert D.chi2_sf(x, df) == pytest.approx(0.5 * math.erfc(z / math.sqrt(2)), rel=1e-4)
+        assert D.t_two_sided(2.5, df) == pytest.approx(D.norm_two_sided(2.5), rel=1e-4)
+    assert D.chi2_sf(0.0, 3) == 1.0 and D.chi2_sf(math.inf, 3) == 0.0 and D.t_two_sided(math.inf, 3) == 0.0
+
+
 def test_parse_number_and_labels(spark):
     df = spark.createDataFrame([("1,234",), ("",), ("nan",), ("x",), (None,), ("-",)], "s string")
     got = [r.v for r in df.select(C.parse_number(F.col("s")).alias("v")).collect()]

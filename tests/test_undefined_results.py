@@ -1,10 +1,13 @@
 """Statistics that data leave undefined, fits that stop early, and text that must survive as CSV."""
 
+import math
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratescope.functions.columns import is_number, parse_number
-from ratescope.operators import glm, inference
+from ratescope.operators import glm, inference, normality
 from ratescope.sources.csv import read_csv, write_csv
 
 
@@ -41,3 +44,38 @@ def test_awkward_text_survives_as_csv(spark, scratch):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     write_csv(df, f"{scratch}/csv", bom=False)
     assert {r.i: r.t for r in read_csv(spark, f"{scratch}/csv", df.schema).collect()} == dict(enumerate(texts))
+
+
+def test_normality_of_constant_and_far_values(spark):
+    values = [float(i % 40) for i in range(5999)] + [1e9]
+    df = spark.createDataFrame([(v, 7.0) for v in values], "far double, same double")
+    got = {r.variable: r for r in normality.edf_normality(df, ["far", "same"]).collect()}
+    assert (got["same"].n, got["same"].ks, got["same"].ad) == (6000, None, None)
+    mean, sd, n = statistics.fmean(values), statistics.stdev(values), len(values)
+
+    def log_cdf(z):  # continued fraction of the normal tail where erfc is 0
+        if z > -30:
+            return math.log(0.5 * math.erfc(-z / math.sqrt(2)))
+        rest = -z
+        for k in range(60, 0, -1):
+            rest = -z + k / rest
+        return -z * z / 2 - math.log(rest * math.sqrt(2 * math.pi))
+
+    z = [(v - mean) / sd for v in sorted(values)]
+    ad = -n - math.fsum((2 * i - 1) * log_cdf(v) + (2 * n + 1 - 2 * i) * log_cdf(-v) for i, v in enumerate(z, 1)) / n
+    assert got["far"].ad == pytest.approx(ad, rel=1e-9)
+    w = {r.variable: r for r in normality.shapiro_wilk(df, ["far", "same"]).collect()}
+    assert 0 < w["far"].w < 0.1 and w["far"].p_value is None and w["far"].reject is None
+    assert w["same"].w is None
+
+
+def test_shapiro_wilk_of_one_and_two_values(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, None)], "a double, b double")
+    assert [(r.variable, r.n, r.w) for r in normality.shapiro_wilk(df, ["a", "b"]).collect()] == [("a", 2, None), ("b", 1, None)]
+
+
+def test_weak_overdispersion_is_fitted_inside_its_range(spark):
+    counts = [2, 9, 4, 5, 4, 3, 6, 4, 1, 8, 2, 7]
+    df = spark.createDataFrame([(float(v), 0.0) for v in counts], "y double, off double")
+    fit = glm.fit_negbin(df, "y", [], "off")
+    assert fit.converged and glm.LEAST_ALPHA < fit.alpha < 1
