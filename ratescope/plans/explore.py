@@ -120,14 +120,16 @@ def cause_share_by_region_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.row_percent(counts, ["region_type"]).select("region_type", "cause_s", "n", "pct")
 
 
-def cause_share_gap(spark: SparkSession, base_dir: str, top: int = 8) -> DataFrame:
-    """County and urban percentages of the most frequent minor causes and their gap."""
+def cause_share_gap(spark: SparkSession, base_dir: str, top: int | None = 8) -> DataFrame:
+    """County and urban percentages of the ``top`` most frequent minor causes (None: of all) and their gap."""
     counts = _careless_events(spark, base_dir).groupBy("region_type", "cause_s").agg(
         F.count(F.lit(1)).alias("n"))
     pct = tables.row_percent(counts, ["region_type"]).withColumn("pct", F.round("pct", 1))
-    overall = counts.groupBy("cause_s").agg(F.sum("n").alias("total"))
-    kept = overall.orderBy(F.desc("total"), F.asc("cause_s")).limit(top).select("cause_s")
-    wide = pct.join(kept, "cause_s", "left_semi").groupBy("cause_s").agg(
+    if top is not None:
+        overall = counts.groupBy("cause_s").agg(F.sum("n").alias("total"))
+        kept = overall.orderBy(F.desc("total"), F.asc("cause_s")).limit(top).select("cause_s")
+        pct = pct.join(kept, "cause_s", "left_semi")
+    wide = pct.groupBy("cause_s").agg(
         F.coalesce(F.max(F.when(F.col("region_type") == "county", F.col("pct"))), F.lit(0.0))
         .alias("county_pct"),
         F.coalesce(F.max(F.when(F.col("region_type") == "urban", F.col("pct"))), F.lit(0.0))

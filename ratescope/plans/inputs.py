@@ -8,6 +8,7 @@ table in checkpoint storage before iterative fitting reads it many times.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,9 @@ from ratescope.sources.tables import (INCIDENTS, POPULATION_TABLES, read_inciden
 
 
 # Tables already materialized for a base folder, shared by every query run
-# inside :func:`shared_tables` (the end-to-end report uses this).
-_SHARED: dict[str, dict[str, object]] = {}
+# inside :func:`shared_tables` (the end-to-end report uses this). Each caller has its
+# own, so two reports on one folder don't see each other's tables.
+_SHARED: ContextVar[dict[str, dict[str, object]]] = ContextVar("shared_tables", default={})
 
 
 @contextmanager
@@ -27,16 +29,17 @@ def shared_tables(base_dir: str, **tables):
     """Within the block, queries on ``base_dir`` reuse the given tables.
 
     Keys: ``clean``, ``units``, ``model`` (DataFrames) and ``study`` (fitted models).
+    Threads see them only when they run in a copy of the caller's context.
     """
-    _SHARED[base_dir] = tables
+    token = _SHARED.set({**_SHARED.get(), base_dir: tables})
     try:
         yield
     finally:
-        _SHARED.pop(base_dir, None)
+        _SHARED.reset(token)
 
 
 def shared(base_dir: str, name: str):
-    return _SHARED.get(base_dir, {}).get(name)
+    return _SHARED.get().get(base_dir, {}).get(name)
 
 
 def raw_incidents(spark: SparkSession, base_dir: str) -> DataFrame:

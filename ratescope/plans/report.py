@@ -2,13 +2,15 @@
 
 The clean events and the unit table are materialized once, every model spec
 is fitted once and shared by the queries that need it, and each result table
-is written as Parquet under the report folder, several tables at a time. The returned index lists every
-published table with its row count and location.
+is written as Parquet under the report folder, several tables at a time. The returned
+index lists every published table with its row count and location.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,9 @@ _EVENT_QUERIES = {
 }
 
 
+_STAGES = {prepare.__name__: "prepare", explore.__name__: "explore", inference.__name__: "test"}
+
+
 def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  parallel: int = 8) -> DataFrame:
     """Run prepare, explore, test, model and report stages; publish every table.
@@ -75,27 +80,28 @@ def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     Returns ``(stage, table_name, n_rows, path)``, one row per published table.
     """
     out_dir = (out_dir or work_dir(spark, "study-report")).rstrip("/")
-    clean = materialize(inputs.clean_incidents(spark, base_dir), "report-clean")
+    clean = materialize(inputs.clean_incidents(spark, base_dir), path=f"{out_dir}/clean_incidents")
     units = materialize(unit_ops.unit_table(clean, inputs.exposure(spark, base_dir)), "report-units")
-    model = materialize(unit_ops.model_input(units), "report-model")
+    model = materialize(unit_ops.model_input(units), path=f"{out_dir}/model_input_table")
     unit_ops.log_join_audit(units)
     unit_ops.count_excluded(units)
     study = models.Study(spark, base_dir, model)
     study.fits([*models.SPECS, "null"])
     study.fits(["base"], "poisson")
 
-    def publish(stage: str, name: str, build) -> tuple:
+    def publish(stage: str, name: str, build: Callable[[], DataFrame] | None) -> tuple:
         path = f"{out_dir}/{name}"
-        build().write.parquet(path)
+        if build:
+            build().write.parquet(path)
         return stage, name, spark.read.parquet(path).count(), path
 
     with inputs.shared_tables(base_dir, clean=clean, units=units, model=model, study=study):
         tasks = [
-            ("prepare", "clean_incidents", lambda: clean),
+            ("prepare", "clean_incidents", None),  # written above, like the model table
             ("prepare", "build_exposure", lambda: inputs.exposure(spark, base_dir)),
             ("prepare", "unit_rate_table", lambda: unit_ops.unit_rate_table(units)),
             ("prepare", "unit_share_features", lambda: unit_ops.unit_share_features(units)),
-            ("prepare", "model_input_table", lambda: model),
+            ("prepare", "model_input_table", None),
             ("prepare", "join_audit", lambda: unit_ops.join_audit(units)),
             ("prepare", "population_cell_audit",
              lambda: prepare.population_cell_audit(spark, base_dir)),
@@ -103,12 +109,11 @@ def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         for name in ("schema_profile", "missing_profile", "distinct_provinces",
                      "incident_time_range", "monthly_unit_counts"):
             tasks.append(("explore", name, partial(getattr(explore, name), spark, base_dir)))
-        for name, fn in _EVENT_QUERIES.items():
-            tasks.append(("explore", name, partial(fn, spark, base_dir)))
-        for name, fn in _UNIT_QUERIES.items():
-            tasks.append(("test", name, partial(fn, spark, base_dir)))
+        for name, fn in (_EVENT_QUERIES | _UNIT_QUERIES).items():
+            tasks.append((_STAGES[fn.__module__], name, partial(fn, spark, base_dir)))
         for name in _MODEL_QUERIES:
             tasks.append(("model", name, partial(getattr(models, name), spark, base_dir)))
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            index = list(pool.map(lambda t: publish(*t), tasks))
+            index = list(pool.map(lambda context, task: context.run(publish, *task),
+                                  [copy_context() for _ in tasks], tasks))
     return spark.createDataFrame(index, "stage string, table_name string, n_rows bigint, path string")

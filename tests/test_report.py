@@ -1,7 +1,12 @@
-"""The end-to-end report publishes every table, equal to the stand-alone queries."""
+"""The end-to-end report publishes every table: equal to the stand-alone queries, and with the
+values that NumPy and pandas compute from the published inputs."""
 
+import math
 import os
+import statistics
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ratescope.plans import explore, models, prepare, report
@@ -27,7 +32,9 @@ def test_every_table_is_published_once(published):
                 "negbin_fit", "priority_units", "compare_models", "unit_scores"}
     assert expected <= set(index)
     assert len(index) == 66
-    assert {r.stage for r in index.values()} == {"prepare", "explore", "test", "model"}
+    stages = {name: r.stage for name, r in index.items()}
+    assert [stages[n] for n in ("top_units_by_rate", "box_summary", "chi_square_cause_place", "negbin_fit")] \
+        == ["prepare", "explore", "test", "model"]
 
 
 @pytest.mark.parametrize("name,query", [
@@ -43,3 +50,228 @@ def test_published_table_equals_query(spark, published, name, query):
     alone = query(spark, folder)
     assert table.count() == index[name].n_rows
     assert _rows(table) == _rows(alone)
+
+
+SHARES = ["careless_share", "residential_share", "winter_share"]
+SPECS = {"base": SHARES, "A": [*SHARES, "forest_share"], "B": [*SHARES, "is_county"],
+         "C": [*SHARES, "is_city", "is_county"]}
+UNIT = ["province", "district"]
+lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+@pytest.fixture(scope="module")
+def tables(spark, published):
+    """Published tables as pandas frames, and the raw event table."""
+    folder, index = published
+    frames = {name: spark.read.parquet(r.path).toPandas() for name, r in index.items()}
+    return frames | {"raw": pd.read_parquet(os.path.join(folder, "fire_incidents.parquet"))}
+
+
+def _mean(units, xs, beta):
+    return np.exp(beta[0] + units[xs].to_numpy(float) @ np.asarray(beta[1:]) + units["log_exposure"].to_numpy())
+
+
+def _negbin_loglik(units, xs, theta):
+    y, alpha = units["event_count"].to_numpy(float), theta[-1]
+    mu, r = _mean(units, xs, theta[:-1]), 1 / alpha
+    return float(np.sum(lgamma(y + r) - math.lgamma(r) - lgamma(y + 1) + y * np.log(alpha * mu)
+                        - (y + r) * np.log1p(alpha * mu)))
+
+
+def _coefficients(tables, spec):
+    rows = tables["coefficient_drift"].query("spec == @spec").set_index("term")
+    return rows.loc[["intercept", *SPECS[spec], "alpha"]]
+
+
+def _residuals(tables, spec):
+    units, theta = tables["model_input_table"], _coefficients(tables, spec)["estimate"].to_numpy()
+    mu = _mean(units, SPECS[spec], theta[:-1])
+    return units.assign(predicted=mu, excess=units["event_count"] - mu,
+                        resid=(units["event_count"] - mu) / np.sqrt(mu + theta[-1] * mu ** 2))
+
+
+def _chi_square_tail(x, df):
+    """Closed forms for one and two degrees of freedom, then two more at a time."""
+    at, tail = (1, math.erfc(math.sqrt(x / 2))) if df % 2 else (2, math.exp(-x / 2))
+    while at < df:
+        tail += (x / 2) ** (at / 2) * math.exp(-x / 2) / math.gamma(at / 2 + 1)
+        at += 2
+    return tail
+
+
+@pytest.mark.parametrize("spec", SPECS)
+def test_coefficients_maximise_the_likelihood(tables, spec):
+    units, rows = tables["model_input_table"], _coefficients(tables, spec)
+    theta, size = rows["estimate"].to_numpy(), len(rows)
+    steps = np.diag(np.r_[np.full(size - 1, 1e-3), 1e-3 * theta[-1]])
+
+    def f(shift):
+        return _negbin_loglik(units, SPECS[spec], theta + shift)
+
+    slope = np.array([(f(a) - f(-a)) / (2 * a.sum()) for a in steps])
+    curve = np.array([[(f(a + b) - f(a - b) - f(b - a) + f(-a - b)) / (4 * a.sum() * b.sum())
+                       for b in steps] for a in steps])
+    error = np.sqrt(np.diag(np.linalg.inv(-curve)))
+    assert np.abs(slope * error).max() < 1e-3
+    assert rows["std_error"].to_numpy() == pytest.approx(error, rel=1e-3)
+
+
+def test_changes_between_specifications(tables):
+    last = {}
+    for spec in SPECS:
+        for term, row in _coefficients(tables, spec).iterrows():
+            if term in last:
+                assert row["change"] == pytest.approx(row["estimate"] - last[term], abs=1e-12)
+            else:
+                assert math.isnan(row["change"])
+            last[term] = row["estimate"]
+
+
+def test_pseudo_r_squared(tables):
+    units = tables["model_input_table"]
+    at = np.array([math.log(units["event_count"].sum() / np.exp(units["log_exposure"]).sum()), 0.0])
+
+    def null(at):
+        return _negbin_loglik(units, [], [at[0], math.exp(at[1])])
+
+    step = 0.5
+    while step > 1e-7:  # pattern search for the intercept and ln(alpha)
+        best = max((at + step * np.array(d) for d in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))), key=null)
+        step, at = (step / 2 if (best == at).all() else step), best
+    for r in tables["pseudo_r2"].itertuples():
+        loglik = _negbin_loglik(units, SPECS[r.spec], _coefficients(tables, r.spec)["estimate"].to_numpy())
+        assert (r.loglik, r.loglik_null) == pytest.approx((loglik, null(at)), rel=1e-8)
+        assert (r.pseudo_r2, r.lr) == pytest.approx((1 - loglik / null(at), 2 * (loglik - null(at))), rel=1e-5)
+        assert r.lr_df == len(SPECS[r.spec]) and r.p_value == pytest.approx(_chi_square_tail(r.lr, r.lr_df), rel=1e-8)
+
+
+def test_fit_quality_and_choice(tables):
+    units = tables["model_input_table"]
+    y = units["event_count"].to_numpy(float)
+    ylogy = np.where(y > 0, y * np.log(np.maximum(y, 1)), 0)
+    beta = tables["poisson_fit"].set_index("term").loc[["intercept", *SHARES], "estimate"].to_numpy()
+    theta = _coefficients(tables, "base")["estimate"].to_numpy()
+    mu, nb, r = _mean(units, SHARES, beta), _mean(units, SHARES, theta[:-1]), 1 / theta[-1]
+    expected = {
+        "poisson": (2 * np.sum(ylogy - y * np.log(mu) - (y - mu)), np.sum((y - mu) ** 2 / mu),
+                    np.sum(y * np.log(mu) - mu - lgamma(y + 1)), 4),
+        "negbin": (2 * np.sum(ylogy - y * np.log(nb) - (y + r) * np.log((y + r) / (nb + r))),
+                   np.sum((y - nb) ** 2 / (nb + nb ** 2 / r)), _negbin_loglik(units, SHARES, theta), 5)}
+    for g in tables["goodness_of_fit"].itertuples():
+        deviance, pearson, *_ = expected[g.model]
+        assert (g.n, g.p) == (len(y), 4)
+        assert (g.deviance, g.pearson) == pytest.approx((deviance, pearson), rel=1e-8)
+        assert (g.deviance_df, g.pearson_df) == pytest.approx((deviance / (g.n - 4), pearson / (g.n - 4)), rel=1e-8)
+    aic = {m: -2 * e[2] + 2 * e[3] for m, e in expected.items()}
+    for c in tables["select_by_aic"].itertuples():
+        assert (c.loglik, c.k, c.aic) == pytest.approx((*expected[c.model][2:], aic[c.model]), rel=1e-8)
+        assert c.chosen == (c.model == min(("poisson", "negbin"), key=aic.get))
+
+
+def test_rate_ratios(tables):
+    def ratios(spec, term, step=1.0):
+        b, se = _coefficients(tables, spec).loc[term, ["estimate", "std_error"]]
+        return [math.exp((b + z * se) * step) for z in (0, -1.959964, 1.959964)], math.erfc(abs(b / se) / math.sqrt(2))
+
+    for r in tables["rate_ratio_step"].itertuples():
+        assert [r.rate_ratio, r.ci_low, r.ci_high] == pytest.approx(ratios("base", r.term, 0.1)[0])
+    for r in tables["rate_ratio_sd"].itertuples():
+        sd = tables["model_input_table"][r.term].std()
+        assert [r.sd, r.rate_ratio_sd, r.step_in_sd] == pytest.approx([sd, ratios("base", r.term, sd)[0][0], 0.1 / sd])
+    rows = [*tables["region_type_rate_ratios"].itertuples(), *tables["county_rate_ratio_model_b"].itertuples()]
+    for r, (spec, term) in zip(rows, [("C", "is_city"), ("C", "is_county"), ("B", "is_county")], strict=True):
+        expected, p = ratios(spec, term)
+        assert [r.rate_ratio, r.ci_low, r.ci_high, r.p_value] == pytest.approx([*expected, p], rel=1e-6)
+    assert rows[2].alpha == pytest.approx(_coefficients(tables, "B").loc["alpha", "estimate"])
+
+
+def test_residual_tables(tables):
+    b = _residuals(tables, "B")
+    alpha = _coefficients(tables, "B").loc["alpha", "estimate"]
+    got = tables["residual_summary"].iloc[0].tolist()
+    r = b["resid"]
+    assert got == pytest.approx([len(r), r.mean(), r.std(), r.min(), r.max(), (r.abs() > 3).sum(), -1 / math.sqrt(alpha)], abs=1e-8)
+    for name, key, specs in (("residual_bias", "region_cat", "base B C"), ("compare_models", "region_type", "base A B")):
+        found = tables[name].set_index(["spec", key])
+        assert set(found.index.get_level_values(0)) == set(specs.split())
+        for spec in specs.split():
+            for group, v in _residuals(tables, spec).groupby(key)["resid"]:
+                assert found.loc[(spec, group), ["n_units", "mean_resid", "median_resid"]].tolist() \
+                    == pytest.approx([len(v), v.mean(), v.median()], abs=1e-8)
+    level = np.log(b["predicted"])
+    edges = np.linspace(level.min(), level.max(), 11)
+    for k, row in enumerate(tables["residual_vs_fitted"].sort_values("bin").itertuples()):
+        v = r[(level >= edges[k]) & ((level < edges[k + 1]) | (k == 9))]
+        assert (row.lo, row.hi, row.n_units) == pytest.approx((edges[k], edges[k + 1], len(v)))
+        assert [row.mean_resid, row.sd_resid] == pytest.approx([v.mean(), v.std()], abs=1e-8, nan_ok=True)
+
+
+def test_priority_lists(tables):
+    b = _residuals(tables, "B")
+    tops = {name: b.sort_values([by, *UNIT], ascending=[False, True, True])[UNIT].head(10).apply(tuple, axis=1).tolist()
+            for name, by in (("residual", "resid"), ("excess", "excess"))}
+    for name, top in tops.items():
+        rows = tables["priority_units"].query("list == @name").sort_values("rank")
+        assert rows[UNIT].apply(tuple, axis=1).tolist() == top and rows["rank"].tolist() == list(range(1, 11))
+    low = b.sort_values(["resid", *UNIT])[UNIT].head(10).apply(tuple, axis=1).tolist()
+    assert tables["bottom_units_by_residual"].sort_values("rank")[UNIT].apply(tuple, axis=1).tolist() == low
+    both = {(*u, tops["residual"].index(u) + 1, tops["excess"].index(u) + 1) for u in set(tops["residual"]) & set(tops["excess"])}
+    assert set(tables["priority_overlap"].itertuples(index=False, name=None)) == both
+
+
+def test_normality_tables(tables):
+    normal = statistics.NormalDist()
+    for row in tables["edf_normality"].itertuples():
+        x = np.sort(tables["model_input_table"][row.variable].dropna().to_numpy(float))
+        n, i = len(x), np.arange(1, len(x) + 1)
+        s = (x - x.mean()) / x.std(ddof=1)
+        z, rest = (np.array([0.5 * math.erfc(v / math.sqrt(2)) for v in side]) for side in (-s, s))
+        ad = -n - np.sum((2 * i - 1) * np.log(z) + (2 * n + 1 - 2 * i) * np.log(rest)) / n
+        assert [row.n, row.ks, row.cvm, row.ad] == pytest.approx(
+            [n, max((i / n - z).max(), (z - (i - 1) / n).max()), np.sum((z - (2 * i - 1) / (2 * n)) ** 2) + 1 / (12 * n), ad], rel=1e-8)
+    qq = tables["normal_qq"].sort_values("i")
+    x = np.sort(tables["model_input_table"]["rate_100k"].dropna())
+    n = len(x)
+    place = (np.arange(1, n + 1) - 0.3175) / (n + 0.365)
+    place[-1] = 0.5 ** (1 / n)
+    place[0] = 1 - place[-1]
+    expected = [normal.inv_cdf(v) for v in place]
+    assert qq["value"].tolist() == x.tolist() and qq["theoretical"].tolist() == pytest.approx(expected, abs=1e-10)
+    assert qq[["slope", "intercept"]].iloc[0].tolist() == pytest.approx(np.polyfit(expected, x, 1).tolist())
+
+
+def test_event_tables(tables):
+    raw, clean = tables["raw"], tables["clean_incidents"]
+    present = raw.notna().sum()
+    rows = tables["schema_profile"].sort_values("position")
+    assert rows["column_name"].tolist() == raw.columns.tolist() and rows["n_non_null"].tolist() == present.tolist()
+    assert set(rows["n_rows"]) == {len(raw)} and set(rows["data_type"]) == {"string", "bigint"}
+    for r in tables["missing_profile"].itertuples():
+        missing = len(raw) - present[r.column_name]
+        assert (r.n_present, r.n_missing, r.missing_pct) == pytest.approx((present[r.column_name], missing, 100 * missing / len(raw)))
+    o = pd.crosstab(clean["cause_l"], clean["place_l"]).to_numpy(float)
+    n, e = o.sum(), np.outer(o.sum(1), o.sum(0)) / o.sum()
+    chi2, g2 = ((o - e) ** 2 / e).sum(), 2 * np.sum(o * np.log(np.where(o > 0, o, e) / e))
+    row = tables["association_measures"].iloc[0]
+    assert [row.g2, row.df, row.phi, row.contingency] == pytest.approx(
+        [g2, (o.shape[0] - 1) * (o.shape[1] - 1), math.sqrt(chi2 / n), math.sqrt(chi2 / (chi2 + n))])
+    assert row.g2_p_value == pytest.approx(_chi_square_tail(g2, int(row.df)), rel=1e-6, abs=1e-15)
+    known = clean[clean["district"].notna()]
+    kind = np.where(known["district"].str.endswith("군"), "county", "urban")
+    for r in tables["approx_event_damage_quantiles"].itertuples():
+        v = known.loc[kind == r.region_type, "damage_total"].dropna()
+        slack, rank = 0.001 * len(v), math.ceil(r.prob * len(v))
+        assert r.n == len(v) and (v < r.value).sum() + 1 <= rank + slack and (v <= r.value).sum() >= rank - slack
+
+
+def test_population_cells(published, tables):
+    folder, _ = published
+    audit = tables["population_cell_audit"].set_index(["table_name", "column_name"])
+    for name in ("resident_pop_2020_2022", "resident_pop_2023_2024"):
+        cells = pd.read_parquet(os.path.join(folder, f"{name}.parquet")).filter(like="_total_pop")
+        assert len(audit.loc[name]) == cells.shape[1]
+        for column, values in cells.items():
+            text = values.dropna().str.strip()
+            blank, bad = (text == "").sum(), (~text[text != ""].str.replace(",", "").str.fullmatch(r"[0-9]+")).sum()
+            null = values.isna().sum()
+            assert audit.loc[(name, column)].tolist() == [len(values), blank, null, bad, blank + null + bad]

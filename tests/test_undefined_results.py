@@ -40,10 +40,18 @@ def test_early_stop_raises(spark):
 
 
 def test_awkward_text_survives_as_csv(spark, scratch):
-    texts = ["  leading", "trailing  ", " ", "a,b", 'quo"te', "line\nbreak", "\\", "　wide　"]
+    texts = ["  leading", "trailing  ", " ", "", None, "\\N", "a,b", 'quo"te', '"', "line\nbreak", "\\", "　wide　", "똠"]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
-    write_csv(df, f"{scratch}/csv", bom=False)
-    assert {r.i: r.t for r in read_csv(spark, f"{scratch}/csv", df.schema).collect()} == dict(enumerate(texts))
+    for encoding in ("UTF-8", "MS949"):
+        path = f"{scratch}/{encoding}"
+        write_csv(df, path, encoding=encoding, bom=encoding == "UTF-8", rows_per_file=2)
+        assert {r.i: r.t for r in read_csv(spark, path, df.schema, encoding).collect()} == dict(enumerate(texts))
+
+
+def test_text_outside_the_code_page_raises(spark, scratch):
+    df = spark.createDataFrame([("plain",), ("emoji \U0001f525",)], "t string")
+    with pytest.raises(Exception, match="MALFORMED_CHARACTER_CODING"):
+        write_csv(df, f"{scratch}/csv", encoding="MS949")
 
 
 def test_normality_of_constant_and_far_values(spark):
