@@ -234,8 +234,8 @@ def coefficient_drift(spark: SparkSession, base_dir: str) -> DataFrame:
                  "change double")
 
 
-def _priority_lists(st: Study, k: int, scored: DataFrame | None = None) -> DataFrame:
-    scored = scored if scored is not None else st.scored("B")
+def priority_lists(scored: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` scored units with the largest Pearson residual and those with the largest excess."""
     scored = scored.select(*UNIT_KEYS, Y, "predicted", "pearson_resid", "excess")
     parts = []
     for name, col in (("residual", "pearson_resid"), ("excess", "excess")):
@@ -255,7 +255,7 @@ def priority_units(spark: SparkSession, base_dir: str, k: int = 10,
     table is written to ``out_dir`` first and both lists are read from it.
     """
     st = Study(spark, base_dir)
-    return _priority_lists(st, k, scored_unit_table(st, "B", out_dir)).orderBy("list", "rank")
+    return priority_lists(scored_unit_table(st, "B", out_dir), k).orderBy("list", "rank")
 
 
 def bottom_units_by_residual(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -269,7 +269,7 @@ def bottom_units_by_residual(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 def priority_overlap(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Units in both model B top-``k`` lists, with their rank in each."""
-    lists = _priority_lists(Study(spark, base_dir), k)
+    lists = priority_lists(Study(spark, base_dir).scored("B"), k)
     res = lists.where(F.col("list") == "residual").select(*UNIT_KEYS,
                                                           F.col("rank").alias("residual_rank"))
     exc = lists.where(F.col("list") == "excess").select(*UNIT_KEYS, F.col("rank").alias("excess_rank"))

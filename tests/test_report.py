@@ -178,7 +178,7 @@ def test_rate_ratios(tables):
     for r in tables["rate_ratio_sd"].itertuples():
         sd = tables["model_input_table"][r.term].std()
         assert [r.sd, r.rate_ratio_sd, r.step_in_sd] == pytest.approx([sd, ratios("base", r.term, sd)[0][0], 0.1 / sd])
-    rows = [*tables["region_type_rate_ratios"].itertuples(), *tables["county_rate_ratio_model_b"].itertuples()]
+    rows = [*tables["region_type_rate_ratios"].sort_values("level").itertuples(), *tables["county_rate_ratio_model_b"].itertuples()]
     for r, (spec, term) in zip(rows, [("C", "is_city"), ("C", "is_county"), ("B", "is_county")], strict=True):
         expected, p = ratios(spec, term)
         assert [r.rate_ratio, r.ci_low, r.ci_high, r.p_value] == pytest.approx([*expected, p], rel=1e-6)
