@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratescope.functions.columns import is_number, parse_number
-from ratescope.operators import glm, inference, normality
+from ratescope.operators import funnel, glm, inference, normality
 from ratescope.sources.csv import read_csv, write_csv
 
 
@@ -87,3 +87,14 @@ def test_weak_overdispersion_is_fitted_inside_its_range(spark):
     df = spark.createDataFrame([(float(v), 0.0) for v in counts], "y double, off double")
     fit = glm.fit_negbin(df, "y", [], "off")
     assert fit.converged and glm.LEAST_ALPHA < fit.alpha < 1
+
+
+def test_chi_square_of_a_single_level(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "x")], "r string, c string")
+    row = inference.chi_square(df, "r", "c").first()
+    assert (row.n, row.chi2, row.df, row.p_value, row.cramers_v) == (3, 0.0, 0, None, None)
+
+
+def test_funnel_without_events(spark):
+    df = spark.createDataFrame([("p", "a", 0, 10.0), ("p", "b", 0, 20.0)], "province string, district string, event_count long, exposure double")
+    assert [(r.rate, r.z_score, r.phi, r.outside95) for r in funnel.funnel_limits(df).collect()] == [(0.0, None, 1.0, False)] * 2
