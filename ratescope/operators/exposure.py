@@ -9,6 +9,8 @@ no months from it; a blank cell inside an export counts as zero.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -78,14 +80,41 @@ def build_exposure(exports: Sequence[tuple[str, DataFrame]], label_col: str = "a
     ``exports`` holds ``(name, wide_dataframe)`` pairs. Output columns:
     ``province, district, exposure``.
     """
+    mean = F.avg("value")
+    exposure = F.round(mean, digits) if digits is not None else mean
+    return monthly_residents(exports, label_col, renames, promoted).groupBy("province", "district").agg(
+        exposure.alias("exposure"))
+
+
+def monthly_residents(exports: Sequence[tuple[str, DataFrame]], label_col: str = "area_label",
+                      renames: Mapping[str, str] = PROVINCE_RENAMES,
+                      promoted: Mapping[str, str] = PROMOTED_TOTALS) -> DataFrame:
+    """The residents of every unit in every month column of the exports that list it."""
     longs = [long_monthly_counts(parse_area_labels(df, label_col, renames, promoted), name)
              for name, df in exports]
     union = longs[0]
     for other in longs[1:]:
         union = union.unionByName(other)
-    mean = F.avg("value")
-    exposure = F.round(mean, digits) if digits is not None else mean
-    return union.groupBy("province", "district").agg(exposure.alias("exposure"))
+    return union
+
+
+def column_years(df: DataFrame, marker: str = MONTH_MARKER) -> list[int]:
+    """The calendar year of each month column, as its name (``y2021m03_...``) gives it."""
+    return [int(re.search(r"\d{4}", name)[0]) for name in month_columns(df, marker)]
+
+
+def yearly_residents(exports: Sequence[tuple[str, DataFrame]], digits: int = 2) -> DataFrame:
+    """``province, district, year, population`` for every unit and every year with month columns.
+
+    The population is the sum over the year's months by the number of month columns of that
+    year, the same for all units: a unit that existed for half a year has half its residents.
+    """
+    columns = Counter(year for _, df in exports for year in column_years(df))
+    year = F.regexp_extract("month", r"(\d{4})", 1).cast("int")
+    sums = [F.struct(F.lit(y).alias("year"), F.round(F.coalesce(F.sum(F.when(year == y, F.col("value"))), F.lit(0)) / n, digits)
+                     .alias("population")) for y, n in sorted(columns.items())]
+    wide = monthly_residents(exports).groupBy("province", "district").agg(F.array(*sums).alias("years"))
+    return wide.select("province", "district", F.inline("years"))
 
 
 def population_cell_audit(exports: Sequence[tuple[str, DataFrame]],

@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratescope.session import materialize
+
 DEFAULT_BUCKETS = 64
 _G = "_grp"
 
@@ -151,3 +153,18 @@ def group_mode(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     best = F.max(F.struct(F.col("t"), (-F.col(value).cast("double")).alias("neg")))
     agg = counts.groupBy(*by).agg(best.alias("_best")) if by else counts.agg(best.alias("_best"))
     return agg.select(*by, (-F.col("_best.neg")).alias("mode"))
+
+
+def with_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+    """Add each row's place (1 first) in the given order, which must tell all rows apart.
+
+    Rows are sorted in ranges; only the number of rows of each range is summed up globally.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    dealt = materialize(dealt, "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.join(F.broadcast(sizes), "_range").withColumn(position, (inside + F.col("_before")).cast("int")).drop(
+        "_range", "_before")

@@ -75,6 +75,14 @@ def attach_exposure(units: DataFrame, exposure: DataFrame, keys: Sequence[str] =
     return joined.withColumn("rate_100k", rate_per(F.col(count_col), F.col("exposure"), scale, digits))
 
 
+def require_unique(df: DataFrame, keys: Sequence[str] = UNIT_KEYS) -> DataFrame:
+    """Return ``df``; raise an error that names a key if one occurs twice, since joins on it would repeat rows."""
+    twice = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").first()
+    if twice:
+        raise ValueError(f"{dict(zip(keys, twice, strict=False))} occurs {twice['_n']} times")
+    return df
+
+
 def join_audit(df: DataFrame, value_col: str = "exposure", keys: Sequence[str] = UNIT_KEYS,
                carry: Sequence[str] = ("event_count",)) -> DataFrame:
     """Units left without a value after a join (expected to be empty)."""

@@ -138,6 +138,33 @@ def cause_share_gap(spark: SparkSession, base_dir: str, top: int | None = 8) ->
         .orderBy(F.desc("gap_pp"), "cause_s")
 
 
+def locally_hidden_causes(spark: SparkSession, base_dir: str, top: int = 8) -> DataFrame:
+    """All careless minor causes in counties and urban units, and those that a national top list hides.
+
+    ``hidden`` marks causes among the ``top`` of either kind of region, but not of the whole country.
+    """
+    careless = inputs.clean_incidents(spark, base_dir).where(
+        (F.col("cause_l") == F.lit(CARELESS)) & F.col("cause_s").isNotNull())
+    kind = region_type_of(F.col("district"))
+    counts = materialize(careless.groupBy("cause_s").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if(kind == "county").alias("county"),
+        F.count_if(kind == "urban").alias("urban")), "cause-counts")
+    totals = counts.agg(F.sum("county").alias("county"), F.sum("urban").alias("urban")).first()
+    out = counts
+    for n, rank in (("n_events", "overall_rank"), ("county", "county_rank"), ("urban", "urban_rank")):
+        ranked = ranks.with_position(counts.where(F.col(n) > 0).select("cause_s", n), [F.desc(n), F.asc("cause_s")], rank)
+        out = out.join(ranked.select("cause_s", rank), "cause_s", "left")
+
+    def percent(n):
+        return F.round(100.0 * F.col(n) / F.lit(totals[n] or 1), 1)
+
+    local = F.least("county_rank", "urban_rank") <= top
+    return out.select("cause_s", "n_events", percent("county").alias("county_pct"), percent("urban").alias("urban_pct"),
+                      F.round(percent("county") - percent("urban"), 1).alias("gap_pp"),
+                      "overall_rank", "county_rank", "urban_rank",
+                      ((F.col("overall_rank") > top) & F.coalesce(local, F.lit(False))).alias("hidden"))
+
+
 def outdoor_burning_share_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of careless events from outdoor burning by region type, and county/urban ratio."""
     ev = _careless_events(spark, base_dir)

@@ -11,8 +11,10 @@ fit reads that small table once per Newton iteration.
 
 from __future__ import annotations
 
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ SPECS: dict[str, list[str]] = {
     "C": BASE + ["is_city", "is_county"],
 }
 UNIT_KEYS = ["province", "district"]
+_log = logging.getLogger(__name__)
 
 
 class Study:
@@ -294,6 +297,27 @@ def region_type_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
                  "p_value double")
 
 
+def casualty_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths and injuries per event in cities and counties against wards, adjusted for the make-up of events.
+
+    An outcome without a finite fit, such as one that never occurs in one kind of region, has null values.
+    """
+    model = inputs.model_inputs(spark, base_dir, persist=True).withColumn("log_events", F.log(Y))
+    levels, rows = {"city": "is_city", "county": "is_county"}, []
+    for outcome in ("deaths", "injuries"):
+        seen = dict(model.groupBy("region_cat").agg(F.sum(outcome)).collect())
+        fit = None
+        if all(seen.get(level) for level in ("ward", *levels)):
+            try:
+                fit = glm.fit_negbin(model, outcome, SPECS["C"], "log_events")
+            except (RuntimeError, np.linalg.LinAlgError) as error:
+                _log.warning("%s: %s", outcome, error)
+        found = _level_rows(fit, levels) if fit else [(level, *[None] * 5) for level in levels]
+        rows += [(outcome, level, *values, fit and float(fit.alpha)) for level, _, *values in found]
+    return _rows(spark, rows, "outcome string, level string, rate_ratio double, ci_low double, ci_high double, "
+                 "p_value double, alpha double")
+
+
 def county_rate_ratio_model_b(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model B: adjusted rate ratio of county against urban units, with alpha."""
     fit = Study(spark, base_dir).fit("B")
