@@ -23,7 +23,7 @@ BUCKET = 1024
 FILTER_WORDS = 1 << 16
 _PLACES = np.random.default_rng(5).integers(1, 2**62, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = np.random.default_rng(3).integers(1, 2**62, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = np.random.default_rng(4).integers(1, 2**62, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_SKETCH = np.random.default_rng(4).integers(1, 2**31, 256, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
@@ -53,6 +53,19 @@ def _digest(shingles: np.ndarray) -> int:
         return int((mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) ^ np.uint64(len(shingles))).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """256 bits, each from a permutation of its own.
+
+    Each bit differs between two sets with half the probability that their minima differ,
+    independently of the others, however small the sets are.
+    """
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = np.full(256, np.iinfo(np.uint32).max, np.uint32)
+    for i in range(0, len(short), 256):
+        np.minimum(low, (short[i:i + 256, None] * _SKETCH).min(0), out=low)
+    return np.packbits((mix(low * np.uint64(3) + np.arange(256, dtype=np.uint64)) & np.uint64(1)).astype(bool)).tobytes()
+
+
 def signatures(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """For every row its set's digest and size, the bands of both collections, and a 256-bit sketch."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,13 +77,7 @@ def signatures(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 if len(shingles):
                     low = np.array([(shingles * s).min() for s in _SEEDS]).reshape(-1, BAND_HASHES)
                     bands.append(mix(low[:, 0] * np.uint64(3) + mix(low[:, 1])).view(np.int64))
-                    # One permutation in 256 bins; an empty bin takes the next full one's value.
-                    bins = np.full(256, np.iinfo(np.uint64).max, np.uint64)
-                    np.minimum.at(bins, (shingles >> np.uint64(56)).astype(np.int64), mix(shingles))
-                    full = np.flatnonzero(bins != np.iinfo(np.uint64).max)
-                    near = full[np.searchsorted(full, np.arange(256)) % len(full)]
-                    bits = (mix(bins[near] * _SKETCH[(near - np.arange(256)) % 256]) & np.uint64(1)).astype(bool)
-                    sketch.append(np.packbits(bits).tobytes())
+                    sketch.append(_sketch(shingles))
                 else:
                     bands.append(np.zeros(0, np.int64))
                     sketch.append(b"")
@@ -102,9 +109,9 @@ def nearest_strangers(members: DataFrame, similarity: float, turn: int) -> DataF
     runs of 1,024 members, drawn anew in each turn and table, so the work stays in
     proportion to the members.
     """
-    # Bits differ with probability (1 - similarity) / 2; four deviations more are let through.
+    # Bits differ with probability (1 - similarity) / 2; five deviations more are let through.
     share = (1 - similarity) / 2
-    most = 256 * share + 4 * (256 * share * (1 - share))**0.5
+    most = 256 * share + 5 * (256 * share * (1 - share))**0.5
 
     def pairs(node, part, n, sketch) -> tuple[np.ndarray, np.ndarray]:
         bits = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(node), 4)

@@ -83,6 +83,15 @@ def test_near_duplicates_equal_brute_force(corpus, empty, texts):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_short_near_copies_are_linked(spark):
+    rows = []
+    for i in range(0, 600, 2):
+        words = [f"w{i}x{j}" for j in range(11)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:10]))]  # 6 of 7 shingles in common
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_phrase_search_equals_brute_force(spark, corpus, empty, texts):
     def words(text):
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
