@@ -20,6 +20,7 @@ from ratescope.session import materialize
 
 BANDS, BAND_HASHES = 8, 2
 BUCKET = 1024
+HELD_PAIRS = 1 << 20
 FILTER_WORDS = 1 << 16
 _PLACES = np.random.default_rng(5).integers(1, 2**62, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = np.random.default_rng(3).integers(1, 2**62, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,41 +92,77 @@ def signatures(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, node`` for every table key that two different sets or more share."""
+    """``bucket, node, size`` for every table key that two different sets or more share; ``size`` counts its sets."""
     first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
     keys = (sets.where("n > 0").select("node", F.posexplode(first).alias("i", "a"), second.alias("rest"))
             .select("node", "i", "a", F.posexplode("rest").alias("j", "b"))
             .select("node", F.xxhash64("i", "j", "a", "b").alias("bucket")))
     window = Window.partitionBy("bucket")
-    return (keys.withColumns({"_low": F.min("node").over(window), "_high": F.max("node").over(window)})
-            .where("_low <> _high").select("bucket", "node"))
+    return keys.withColumn("size", F.count("*").over(window)).where("size > 1").select("bucket", "node", "size")
 
 
 def nearest_strangers(members: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Pairs ``x, y``: in each bucket, the node most like ``x`` that belongs to another group.
 
-    ``members`` has ``bucket, node, part, n, sketch``. Likeness is judged by sketches, and
-    sizes that rule a link out are skipped. A very large bucket is compared in random
-    runs of 1,024 members, drawn anew in each turn and table, so the work stays in
-    proportion to the members.
+    ``members`` has ``bucket, node, size, part, n, sketch``. A large bucket is compared in
+    random blocks, drawn anew in each turn and table, so the work stays in proportion to
+    the members. This only joins most groups cheaply; ``all_strangers`` finds what it leaves.
+    """
+    block = F.pmod(F.xxhash64("bucket", "node", F.lit(turn)), F.ceil(F.col("size") / BUCKET))
+    return _compared(members.withColumns({"cell": F.xxhash64("bucket", block), "block": F.lit(0).cast("long")}), similarity, True)
+
+
+def all_strangers(members: DataFrame, similarity: float) -> DataFrame:
+    """Every pair ``x, y`` of different groups that shares a bucket and may be similar enough.
+
+    A large bucket is cut into blocks, and each pair of blocks is compared by itself, so
+    one bucket's work is spread over many tasks. The blocks of its largest group are not
+    compared with each other.
+    """
+    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("c"))
+    sizes = parts.groupBy("bucket").agg(F.max(F.struct("c", "part")).alias("top"), F.sum("c").alias("all")).where("top.c < all")
+    small = F.col("all") <= BUCKET
+    others = F.when(small, 1).otherwise(F.ceil((F.col("all") - F.col("top.c")) / BUCKET))
+    largest = F.when(small, 0).otherwise(F.ceil(F.col("top.c") / BUCKET))
+    sizes = sizes.select("bucket", F.col("top.part").alias("top"), others.alias("others"), largest.alias("largest"))
+    known, place = members.join(sizes, "bucket"), F.xxhash64("node", "bucket")
+    inside = (F.col("part") == F.col("top")) & (F.col("largest") > 0)
+    known = known.withColumn("block", F.when(inside, F.col("others") + F.pmod(place, F.greatest("largest", F.lit(1))))
+                             .otherwise(F.pmod(place, "others")))
+    facing = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("largest")) - 1)
+    cells = known.withColumn("facing", F.explode(facing)).withColumn(
+        "cell", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
+    return _compared(cells, similarity, False)
+
+
+def _compared(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Pairs of strangers within each cell: of each node the nearest one, or all.
+
+    Likeness is judged by sketches, and sizes that rule a link out are skipped. A cell that
+    holds two blocks has only pairs between them.
     """
     # Bits differ with probability (1 - similarity) / 2; five deviations more are let through.
     share = (1 - similarity) / 2
     most = 256 * share + 5 * (256 * share * (1 - share))**0.5
 
-    def pairs(node, part, n, sketch) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(node, part, n, block, sketch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         bits = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(node), 4)
-        x, y = [], []
+        two = (block != block[0]).any()
         for i in range(0, len(node), 128):
             rows = slice(i, i + 128)
             apart = np.bitwise_count(bits[rows, None] ^ bits[None]).sum(2, dtype=np.int32)
             low, high = np.minimum(n[rows, None], n[None]), np.maximum(n[rows, None], n[None])
             apart[(part[rows, None] == part[None]) | (low < similarity * high)] = 999
-            best = apart.argmin(1)
-            good = apart[np.arange(len(best)), best] <= most
-            x.append(node[rows][good])
-            y.append(node[best[good]])
-        return np.concatenate(x), np.concatenate(y)
+            if nearest:
+                y = apart.argmin(1)
+                x = np.flatnonzero(apart[np.arange(len(y)), y] <= most)
+                y = y[x]
+            else:
+                if two:
+                    apart[block[rows, None] == block[None]] = 999
+                x, y = np.nonzero(apart <= most)
+            x, y = node[rows][x], node[y]
+            yield np.minimum(x, y), np.maximum(x, y)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -134,28 +171,33 @@ def nearest_strangers(members: DataFrame, similarity: float, turn: int) -> DataF
             if table is None or not table.num_rows:
                 continue
             table = table.combine_chunks()
-            bucket = table["bucket"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-            ends = np.r_[starts[1:], len(bucket)]
-            if batch is not None:  # the last bucket may go on in the next batch
-                done = starts[-1] + (len(bucket) - starts[-1]) // BUCKET * BUCKET
-                rest = table.slice(done).to_batches()[0] if done < len(bucket) else None
-                ends[-1] = done
-            node, part, n = (table[c].to_numpy() for c in ("node", "part", "n"))
+            cell = table["cell"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+            ends = np.r_[starts[1:], len(cell)]
+            if batch is not None:  # the last cell may go on in the next batch
+                rest = table.slice(starts[-1]).to_batches()[0]
+                starts, ends = starts[:-1], ends[:-1]
+            node, part, n, block = (table[c].to_numpy() for c in ("node", "part", "n", "block"))
             sketch = table["sketch"].to_pylist()
-            found = set()
+            found, held = [], 0
             for a, b in zip(starts, ends, strict=True):
-                for i in range(a, b, BUCKET):
-                    run = slice(i, min(i + BUCKET, b))
-                    if run.stop - i > 1 and (part[run] != part[i]).any():
-                        found.update(zip(*(v.tolist() for v in pairs(node[run], part[run], n[run], sketch[run])), strict=True))
-            if found:
-                x, y = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())], ["x", "y"])
+                if (part[a:b] != part[a]).any():
+                    for pair in pairs(node[a:b], part[a:b], n[a:b], block[a:b], sketch[a:b]):
+                        found.append(pair)
+                        held += len(pair[0])
+                        if held > HELD_PAIRS:
+                            yield _distinct(found)
+                            found, held = [], 0
+            if held:
+                yield _distinct(found)
 
-    dealt = members.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("bucket", "node", F.lit(turn)))
-    found = dealt.select("bucket", "node", "part", "n", "sketch").mapInArrow(propose, "x long, y long")
-    return found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    dealt = members.select("cell", "node", "part", "n", "block", "sketch").repartition("cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(propose, "x long, y long").distinct()
+
+
+def _distinct(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    x, y = (np.concatenate(v) for v in zip(*pairs, strict=True))
+    return pa.table({"x": x, "y": y}).group_by(["x", "y"]).aggregate([]).combine_chunks().to_batches()[0]
 
 
 def _then_none(batches: Iterator) -> Iterator:
@@ -239,9 +281,10 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     the group has no other. Repeated rows are all marked alike.
 
     In each turn every document proposes, in every bucket it shares, its nearest
-    document of another group. Confirmed links join groups, until a turn proposes no new
-    pair or confirms none, so a large group of copies costs a few links for each member
-    instead of all pairs.
+    document of another group. Confirmed links join groups, until a turn confirms none, so
+    a large group of copies costs a few links for each member instead of all pairs. At
+    last every pair that shares a bucket, is still in different groups and was not
+    compared before is compared, so no link depends on which document was nearest.
     """
     rows = materialize(signatures(df, key, text, shingle), "signatures")
     sets = rows.where("n > 0").groupBy("node").agg(
@@ -251,20 +294,24 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     about = materialize(rows.join(nodes, "node", "left_semi").groupBy("node").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch")), "candidates")
     full = materialize(full_sets(df, text, about.select("node"), shingle), "sets")
-    groups, tested, links, turn = None, None, None, 0
+    groups, tested, turn, last = None, None, 0, False
     while True:
         known = about.withColumn("part", F.col("node")) if groups is None else (
             about.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node")))
-        pairs = nearest_strangers(buckets.join(known, "node"), percent / 100, turn)
+        members = buckets.join(known, "node")
+        pairs = all_strangers(members, percent / 100) if last else nearest_strangers(members, percent / 100, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["x", "y"], "left_anti")
         pairs = materialize(pairs, "pairs")
         found = materialize(confirm(pairs, full, percent), "confirmed")
-        if found.isEmpty():
-            break
         tested = pairs if tested is None else tested.unionAll(pairs)
-        links = found if groups is None else found.unionAll(groups.select(F.col("node").alias("x"), F.col("part").alias("y")))
-        groups, turn = components(links), turn + 1
+        more = not found.isEmpty()
+        if more:
+            links = found if groups is None else found.unionAll(groups.select(F.col("node").alias("x"), F.col("part").alias("y")))
+            groups, turn = components(links), turn + 1
+        if last:
+            break
+        last = not more
     named = rows.groupBy("node").agg(F.min("id").alias("id"))
     if groups is not None:
         parts = named.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratescope.llm import (decontamination, fingerprints, html_extraction, language_model, packing, privacy, quality, sharding,
-                           toxicity)
+from ratescope.llm import (decontamination, fingerprints, html_extraction, language_model, near_duplicates, packing, privacy, quality,
+                           sharding, toxicity)
 from ratescope.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, score string, spans string, key string"
@@ -92,6 +92,20 @@ def test_short_near_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(600)}
 
 
+def test_links_within_a_family_of_almost_similar_texts(spark, monkeypatch):
+    """Letters of one form, four words changed in each: 82 to 84 percent similar, 86 where two share a changed word."""
+    monkeypatch.setattr(near_duplicates, "BUCKET", 64)
+    rows = []
+    for doc in range(169):
+        a, b = divmod(doc, 13)
+        letter = [f"form{i}" for i in range(404)]
+        for g in range(4):  # two letters have at most one changed place in common
+            letter[6 + 6 * (13 * g + (a + b * g) % 13)] = f"own{doc}" if g else f"both{a}x{b // 2}"
+        rows.append((doc, " ".join(letter)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 13 % 2 for d in range(169)}
+
+
 def test_phrase_search_equals_brute_force(spark, corpus, empty, texts):
     def words(text):
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
