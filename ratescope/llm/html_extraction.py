@@ -9,6 +9,7 @@ adverts, comments and the like, and those that say the same on every page, are n
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import html
 import re
@@ -89,21 +90,27 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from block()
 
 
-def aside(path: tuple[str, ...]) -> bool:
-    """Whether an element on the path is no part of an article by its name.
+def marked(path: tuple[str, ...]) -> list[str] | None:
+    """Elements of a path whose class, id or role marks an aside; None if one is an aside by its tag.
 
     A header inside an article holds the article's own title and counts as part of it.
     """
-    inside = False
-    for element in path:
+    inside, found = False, []
+    for i, element in enumerate(path):
         tag, _, names = element.partition(" ")
-        if tag in ASIDE and not (tag == "header" and inside):
-            return True
-        if tag not in ("html", "body") and not tag in ARTICLE and MARKS & set(re.split(r"[^a-z]+", names.lower())) \
-                and not (tag == "header" and inside):
-            return True
+        if not (tag == "header" and inside):
+            if tag in ASIDE:
+                return None
+            if tag not in ("html", "body") and tag not in ARTICLE and MARKS & set(re.split(r"[^a-z]+", names.lower())):
+                found.append("/".join(path[:i + 1]))
         inside = inside or tag in ARTICLE
-    return False
+    return found
+
+
+def aside(path: tuple[str, ...], around: set[str]) -> bool:
+    """Whether an element on the path is no part of an article; names of elements ``around`` the article don't count."""
+    found = marked(path)
+    return found is None or not around.issuperset(found)
 
 
 def _hash(text: str) -> int:
@@ -162,11 +169,15 @@ def element_statistics(df: DataFrame, url: str, page: str) -> DataFrame:
 
 
 def deduce_templates(statistics: DataFrame) -> DataFrame:
-    """``host, article, constant``: template paths that hold the article, and slots that never change.
+    """``host, article, constant, around``: template paths that hold the article, slots that never change, and wrappers.
 
     The template is the class of the element that is on most pages and never repeats there. An
     article element of the template is taken if there is one, else the innermost template
     element with at least half of the host's unlinked running text.
+
+    Wrappers are elements named like an aside ("has-sidebar") that hold the article all the
+    same: nine tenths of the running text, or over half of it with an article element or
+    main heading of the template. Long comments below an article have neither.
     """
     def deduce(paths: pd.DataFrame) -> pd.DataFrame:
         host = paths["host"].iloc[0]
@@ -175,8 +186,18 @@ def deduce_templates(statistics: DataFrame) -> DataFrame:
         classes = paths.assign(once=paths["count"] == paths["pages"]).query("once").groupby("vector")
         size = classes["path"].size()[classes["pages"].max() == pages] if len(classes) else pd.Series(dtype=int)
         root = size.idxmax() if len(size) else None
-        template = [n for n, v in zip(names, paths["vector"], strict=True) if v == root and not aside(n)]
-        running = {n: max(0, c - k) for n, c, k in zip(names, paths["chars"], paths["linked"], strict=True) if not aside(n)}
+        held, chosen = collections.Counter(), set()
+        total = 0
+        for n, v, c, k in zip(names, paths["vector"], paths["chars"], paths["linked"], strict=True):
+            wrappers = marked(n)
+            if wrappers is not None:
+                total += max(0, c - k)
+                held.update(dict.fromkeys(wrappers, max(0, c - k)))
+                if v == root and n[-1].split(" ")[0] in {*ARTICLE, "h1"}:
+                    chosen.update(wrappers)
+        around = {w for w, c in held.items() if 10 * c >= 9 * total > 0 or w in chosen and 2 * c > total}
+        template = [n for n, v in zip(names, paths["vector"], strict=True) if v == root and not aside(n, around)]
+        running = {n: max(0, c - k) for n, c, k in zip(names, paths["chars"], paths["linked"], strict=True) if not aside(n, around)}
         articles = [n for n in template if n[-1].split(" ")[0] in ARTICLE]
         total = sum(running.values())
         if not articles:
@@ -184,19 +205,20 @@ def deduce_templates(statistics: DataFrame) -> DataFrame:
             articles = sorted((t for t in template if 2 * inside[t] >= total > 0), key=len)[-1:]
         constant = [p for p, n, low, high, count in zip(paths["path"], names, paths["low"], paths["high"], paths["pages"], strict=True)
                     if low == high and count == pages > 2 and running.get(n) and not any(n[:len(a)] == a for a in articles)]
-        return pd.DataFrame({"host": [host], "article": [["/".join(a) for a in articles]], "constant": [constant]})
+        return pd.DataFrame({"host": [host], "article": [["/".join(a) for a in articles]], "constant": [constant],
+                             "around": [sorted(around)]})
 
     return statistics.withColumn("vector", F.col("vector").cast("long")).groupBy("host").applyInPandas(
-        deduce, "host string, article array<string>, constant array<string>")
+        deduce, "host string, article array<string>, constant array<string>, around array<string>")
 
 
-def main_text(page: str, articles: list[tuple[str, ...]], constant: set[str]) -> str:
+def main_text(page: str, articles: list[tuple[str, ...]], constant: set[str], around: set[str]) -> str:
     """Blocks of a page that fill article slots, joined by line ends.
 
     A page that departs from its host's template is read by its own article element or,
     without one, in all parts that are no asides.
     """
-    blocks = [(path, text) for path, text, _ in text_blocks(page) if text and not aside(path)]
+    blocks = [(path, text) for path, text, _ in text_blocks(page) if text and not aside(path, around)]
     inside = [text for path, text in blocks if any(path[:len(a)] == a for a in articles)]
     inside = inside or [text for path, text in blocks if any(e.split(" ")[0] in ARTICLE for e in path)]
     return "\n".join(inside or [text for path, text in blocks if "/".join(path) not in constant])
@@ -230,8 +252,8 @@ def extract_main_text(df: DataFrame, url: str = "url", page: str = "html", text:
 
     df = df.withColumn("_text", F.lit(""))
     known: dict = {}
-    for host, article, constant in templates.toLocalIterator():
+    for host, article, constant, around in templates.toLocalIterator():
         if len(known) == 100_000:
             df, known = extracted(df, known, False), {}
-        known[host] = ([tuple(a.split("/")) for a in article], set(constant))
+        known[host] = ([tuple(a.split("/")) for a in article], set(constant), set(around))
     return extracted(df, known, True)

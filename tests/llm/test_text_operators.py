@@ -237,6 +237,19 @@ def test_page_template_leaves_the_article(spark):
     assert (got[5], got[6], got[7]) == ("", "", "only text")
 
 
+def test_wrappers_named_like_asides_keep_the_article(spark):
+    def page(i, wrapper, inner):
+        part = f"A long enough first part of story {i}"
+        return (f"<body><div class='{wrapper}'><{inner}><h1>Title {i}</h1><p>{part}<p>More</{inner}><div class=sidebar>Side {i}</div></div>"
+                f"<div class=comments><p>{'a comment ' * 3}{i}</div></body>")
+
+    kinds = [("layout has-sidebar", "article"), ("no-sidebar", "div"), ("page-header-fixed", "main"), ("plain", "div")]
+    rows = [(10 * k + i, f"http://host{k}.example/{i}", page(i, *kind)) for k, kind in enumerate(kinds) for i in range(4)]
+    got = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        10 * k + i: f"Title {i}\nA long enough first part of story {i}\nMore" for k in range(4) for i in range(4)}
+
+
 def test_packing_keeps_every_token_once(corpus, empty, texts):
     from tokenizers import Tokenizer
 
