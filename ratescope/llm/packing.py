@@ -8,6 +8,7 @@ next to each other, and sequences cut from that order hold related text.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -65,6 +66,15 @@ def curve_points(token_sets: list[np.ndarray]) -> np.ndarray:
     return np.minimum((1 << BITS) - 1, (1 << BITS) / (1 + np.exp(-1.7 * points))).astype(np.int64)
 
 
+def added_tokens(ranks: str) -> dict[str, int]:
+    """Whole tokens such as ``<|endoftext|>`` with their ids, from the JSON file beside the vocabulary file, if any."""
+    path = os.path.splitext(ranks)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file).get("added_tokens", ())}
+
+
 def tokenize(df: DataFrame, key: str, text: str, ranks: str, end: int) -> DataFrame:
     """Store ``key, curve, tokens`` (unsigned 32-bit ids with ``end`` last) of every document.
 
@@ -72,15 +82,16 @@ def tokenize(df: DataFrame, key: str, text: str, ranks: str, end: int) -> DataFr
     """
     with open(ranks, "rb") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value.splitlines())}
-        coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
-        small = np.uint16 if max(end, len(known)) < 1 << 16 else np.uint32
+        coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens=added)
+        small = np.uint16 if max(end, len(known), *added.values()) < 1 << 16 else np.uint32
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [np.append(coder.encode_to_numpy(t or "", disallowed_special=()), np.uint32(end)).astype(small)
+                ids = [np.append(coder.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end)).astype(small)
                        for t in part.column(text).to_pylist()]
                 curve = hilbert_key(curve_points([np.unique(i) for i in ids]))
                 yield pa.RecordBatch.from_arrays(
@@ -108,7 +119,8 @@ def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     sequences whose lengths are powers of two, so nothing is padded.
 
     ``ranks`` is a vocabulary file of token ranks; by default ``byte_bpe_50k.tiktoken`` in
-    the folder named by the environment variable TOKENIZER_DIR.
+    the folder named by the environment variable TOKENIZER_DIR. Added tokens come from the
+    JSON file of the same name beside it; where a text spells one out, it becomes that token.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = tokenize(df, key, text, ranks, end)

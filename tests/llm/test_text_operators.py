@@ -250,6 +250,16 @@ def test_wrappers_named_like_asides_keep_the_article(spark):
         10 * k + i: f"Title {i}\nA long enough first part of story {i}\nMore" for k in range(4) for i in range(4)}
 
 
+def test_packing_reads_added_tokens_as_such(spark):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a<|endoftext|>b <|endoftext|> <|endoftext|"
+    row = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), length=64).toPandas().sort_values("start")
+    ids = np.frombuffer(b"".join(row.ids), "<u4").tolist()
+    assert ids == [*coder.encode(text, add_special_tokens=False).ids, 1] and ids.count(50256) == 2
+
+
 def test_packing_keeps_every_token_once(corpus, empty, texts):
     from tokenizers import Tokenizer
 
