@@ -73,25 +73,30 @@ def term_hashes(terms: list[str]) -> np.ndarray:
 
 
 def mentions(df: DataFrame, text: str, reach: int) -> DataFrame:
-    """``entity, term, context``: the distinct terms within ``reach`` words of every identifier.
+    """``entity, term, context, texts``: the terms within ``reach`` words of every identifier.
 
-    ``context`` hashes these words, so a passage that is copied many times counts once.
+    ``context`` hashes these words, so copies of a passage share one. ``texts`` adds up, over the
+    contexts of a pair, to the number of texts that have it; a row without a term counts
+    the texts with the identifier itself.
     """
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for value in frame[text]:
                 value = value or ""
-                spans = identifiers(value)
+                spans, seen = identifiers(value), {}
                 for start, _, end in spans:
                     sides = value[max(0, start - 40 * reach):start], value[end:end + 40 * reach]
                     near = [m[0].translate(_LOWER) for m in list(_WORD.finditer(sides[0]))[-reach:] + list(_WORD.finditer(sides[1]))[:reach]]
                     context = hash_text(" ".join(near))
                     entity = hash_text(re.sub(r"[ ().-]", "", value[start:end]).translate(_LOWER))
-                    rows += [(entity, term, context) for term in set(near)]
-            yield pd.DataFrame(rows, columns=["entity", "term", "context"])
+                    for term in {*near, None}:
+                        seen.setdefault((entity, term), set()).add(context if term else 0)
+                rows += [(*pair, context, int(i == 0)) for pair, contexts in seen.items() for i, context in enumerate(contexts)]
+            yield pd.DataFrame(rows, columns=["entity", "term", "context", "texts"])
 
-    return df.select(text).mapInPandas(find, "entity long, term string, context long").distinct()
+    return (df.select(text).mapInPandas(find, "entity long, term string, context long, texts long")
+            .groupBy("entity", "term", "context").agg(F.sum("texts").alias("texts")))
 
 
 def hash_text(value: str) -> int:
@@ -141,16 +146,18 @@ def disclosing_terms(df: DataFrame, text: str = "text", threshold: float = 0.9,
 
     With p(e) the share of texts that hold identifier e and p(e|t) that among texts with term t,
     the disclosure is log(p(e|t) / p(e)) / -log p(e): 1 if the term always comes with the
-    identifier, 0 if it says nothing. A pair counts only with ``support`` different contexts.
+    identifier, 0 if it says nothing. All shares count every text, copies too. A pair counts
+    only with ``support`` different contexts.
     """
     near = materialize(mentions(df, text, reach), "mentions")
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
+    pairs = near.where("term is not null").groupBy("entity", "term").agg(
+        F.count("*").alias("contexts"), F.sum("texts").alias("together")).where(F.col("contexts") >= support).drop("contexts")
     pairs = materialize(pairs, "pairs")
     total = df.count()
-    each = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
+    each = near.where("term is null").select("entity", F.col("texts").alias("holders"))
     rows = term_frequency(df, text, pairs.select("term").distinct())
     share = F.least(F.lit(1.0), F.col("together") / F.greatest("rows", "together"))
-    entity = F.least(F.lit(0.5), F.col("contexts") / max(2, total))
+    entity = F.least(F.lit(0.5), F.col("holders") / max(2, total))
     return (pairs.join(each, "entity").join(rows, "term")
             .groupBy("term").agg(F.max(F.log(share / entity) / -F.log(entity)).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))

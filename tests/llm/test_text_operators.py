@@ -184,6 +184,14 @@ def test_identifiers_and_terms_that_disclose_them(spark, corpus, empty):
         assert privacy.find_personal_data(odd, privacy.disclosing_terms(odd)).count() == odd.count()
 
 
+def test_copied_texts_keep_terms_that_disclose(spark):
+    rng = np.random.default_rng(7)
+    rows = [f"{sentence(rng, 9)} zorblax writes as zb@mail.example.org {sentence(rng, 9)}" for _ in range(6)] * 10
+    rows += [sentence(rng, 40) for _ in range(300)]
+    found = {r.term: r.disclosure for r in privacy.disclosing_terms(spark.createDataFrame([(t,) for t in rows], "text string")).collect()}
+    assert found["zorblax"] == pytest.approx(1) and not {"ka", "lo"} & set(found)
+
+
 def test_toxicity_finds_disguised_insults_in_held_out_texts(spark, corpus, empty):
     rng = np.random.default_rng(2)
     bad = [f"{sentence(rng, 40)}. You {rng.choice(['wazzpigg', 'grumblefex'])} {sentence(rng, 10)}." for _ in range(150)]
