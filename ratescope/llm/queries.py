@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratescope.llm import decontamination, fingerprints, html_extraction, language_model, packing, privacy, quality, toxicity
+from ratescope.llm import (alignment, decontamination, fingerprints, hard_negatives, html_extraction, language_model, packing,
+                           privacy, quality, token_files, toxicity)
 from ratescope.llm.near_duplicates import near_duplicate_groups
 from ratescope.llm.sharding import shard_records
 
@@ -130,3 +131,22 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     found = packing.pack_documents(table(spark, base_dir, "documents"))
     return found.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).cast("long").alias("length"),
                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Labels of every seventh are moved on by one first, as mislabelled rows."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    found = alignment.align_tokenizers(table(spark, base_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the binary token files written from the corpus."""
+    path = token_files.write_token_files(table(spark, base_dir, "documents"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
