@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ratescope.llm.text import blocks
 from ratescope.llm.token_files import BYTE_LETTERS
-from ratescope.llm.word_tokens import WordTable, separable_words
+from ratescope.llm.word_tokens import WordTable, built_once, separable_words
 from ratescope.session import materialize
 
 LANE = 128
@@ -167,13 +167,13 @@ def align_tokenizers(df: DataFrame, text: str = "text", keep: list[str] | None =
     import sentencepiece
 
     b_size = sentencepiece.SentencePieceProcessor(model_proto=b_file).get_piece_size()
-    shared = spark.sparkContext.broadcast((a_file, b_file))
+    shared = spark.sparkContext.broadcast({"a": a_file, "b": b_file})
     new = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
     kept = [c for c in (df.columns if keep is None else keep) if c not in {text, *new, "n_best", "count_sum"}]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given each core a task already
-        both = TwoTokenizers(*shared.value)
+        both = built_once(shared, lambda files: TwoTokenizers(files["a"], files["b"]))
         for batch in blocks(batches):
             a_ids, b_ids = map(list, zip(*map(both, batch.column("text").to_pylist()), strict=True))
             groups, links, texts, pairs = align_batch(a_ids, b_ids, both.a_length, both.b_length, b_size)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ratescope.llm.elias_fano import EliasFano
 from ratescope.llm.text import blocks
-from ratescope.llm.word_tokens import WordTable
+from ratescope.llm.word_tokens import WordTable, built_once
 from ratescope.session import work_dir
 
 HEAD = 128
@@ -125,13 +125,13 @@ def write_token_files(df: DataFrame, path: str | None = None, key: str = "doc_id
         vocabulary = file.read()
     told = json.loads(vocabulary)
     width = 2 if max(end, *told["model"]["vocab"].values(), *(t["id"] for t in told["added_tokens"])) < 1 << 16 else 4
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given each core a task already
         from pyspark import TaskContext
 
-        encode = text_coder(shared.value, width)
+        encode = built_once(shared, lambda files: text_coder(files["vocabulary"], width))
         last = end.to_bytes(width, "little")
         part, before, filled = TaskContext.get().partitionId(), 0, 0
         keys, texts = [], []

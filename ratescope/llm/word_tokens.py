@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark import Broadcast
+
 KEPT_WORDS, KEPT_LETTERS = 1 << 18, 64
 _SPACES_MEET = re.compile(r"\s (?!\S)")
 
@@ -40,3 +42,11 @@ class WordTable:
             if len(word) > KEPT_LETTERS:
                 del self.known[word]
         return found
+
+
+def built_once(shared: Broadcast, make: Callable[[dict], object]) -> object:
+    """What ``make`` builds from a broadcast dictionary; later tasks of the same Python worker get it again."""
+    held = shared.value
+    if "built" not in held:
+        held["built"] = make(held)
+    return held["built"]
