@@ -10,7 +10,9 @@ a common boundary) and drops the documents that are finished.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratescope.llm.packing import PATTERN
 from ratescope.llm.text import blocks
 from ratescope.llm.token_files import BYTE_LETTERS
 from ratescope.llm.word_tokens import WordTable, built_once, separable_words
@@ -70,28 +73,29 @@ class TwoTokenizers:
 
     def __init__(self, a_vocabulary: str, b_model: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(a_vocabulary)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        import tiktoken
+
+        letters = {v: k for k, v in BYTE_LETTERS.items()}
+        ranks = {t.translate(letters).encode("latin-1"): i for t, i in json.loads(a_vocabulary)["model"]["vocab"].items()}
+        added = ranks.keys() & {t["content"].encode() for t in json.loads(a_vocabulary)["added_tokens"]}
+        for token in added:  # their strings in a text are ordinary text
+            del ranks[token]
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
-        size = self.a.get_vocab_size()
-        self.a_length = np.zeros(size, np.int64)
-        for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.a_length[i] = len(token)  # one letter stands for each byte
-        self.letters = {v: k for k, v in BYTE_LETTERS.items()}
+        self.a_length = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_length[list(ranks.values())] = [len(t) for t in ranks]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.b_length = np.array([len(p) for p in self.b_bytes], np.int64)
+        self.spelled = spelled_ids(max(len(self.a_length), len(self.b_length)))
         self.table = WordTable(self.of_words)
 
     def of_words(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
         out = []
-        a_ids = self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, a_ids, self.b.encode(words, num_threads=1), strict=True):
-            whole = f" {word}".encode()
-            same = b"".join(map(self.b_bytes.__getitem__, b)) == whole and int(self.a_length[a.ids].sum()) == len(whole)
-            out.append((np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None)
+        for word, b in zip(words, self.b.encode(words, num_threads=1), strict=True):
+            whole = f" {word}"
+            same = b"".join(map(self.b_bytes.__getitem__, b)) == whole.encode()
+            out.append((array("I", self.a.encode_ordinary(whole)).tobytes(), array("I", b).tobytes()) if same else None)
         return out
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -103,20 +107,24 @@ class TwoTokenizers:
         return np.frombuffer(b"".join(a), "<u4"), np.frombuffer(b"".join(b), "<u4")
 
 
-def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray) -> str:
+def spelled_ids(n: int) -> list[str]:
+    """Every id below ``n`` with a comma, a bar and a semicolon behind it, in this order."""
+    return [f"{i}{mark}" for i in range(n) for mark in ",|;"]
+
+
+def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, spelled: list[str]) -> str:
     """``a1,a2|b1;a3|b2,b3``: ids of each group of tokens in order, given each token's group number."""
     a_at = np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)
     b_at = np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")
-    ids, marks = np.zeros(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ",")
-    ids[a_at], ids[b_at] = a_ids, b_ids
-    marks[a_at[np.r_[a_group[1:] != a_group[:-1], True]]] = "|"
-    marks[b_at[np.r_[b_group[1:] != b_group[:-1], True]]] = ";"
-    return "".join([f"{i}{m}" for i, m in zip(ids.tolist(), marks.tolist(), strict=True)])[:-1]
+    places = np.zeros(len(a_ids) + len(b_ids), np.int64)
+    places[a_at] = a_ids.astype(np.int64) * 3 + np.r_[a_group[1:] != a_group[:-1], True]
+    places[b_at] = b_ids.astype(np.int64) * 3 + 2 * np.r_[b_group[1:] != b_group[:-1], True]
+    return "".join(map(spelled.__getitem__, places.tolist()))[:-1]
 
 
 def align_batch(a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_length: np.ndarray, b_length: np.ndarray,
-                b_size: int) -> tuple[list[int], list[int], list[str], list[np.ndarray]]:
-    """Groups, links, group texts and linked id pairs (``a * b_size + b``, sorted) of each document."""
+                spelled: list[str]) -> tuple[list[int], list[int], list[str], list[np.ndarray]]:
+    """Groups, links, group texts and linked id pairs (``a * size of B + b``, sorted) of each document."""
     a_all, b_all = np.concatenate(a_ids), np.concatenate(b_ids)
     a_first, b_first = (np.r_[0, np.cumsum([len(i) for i in ids])] for ids in (a_ids, b_ids))
     if not len(a_all):
@@ -129,15 +137,16 @@ def align_batch(a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_length: np.n
     a_cut, b_cut = np.zeros(len(a_all), np.int64), np.zeros(len(b_all), np.int64)
     a_cut[i[cut]] = b_cut[j[cut]] = 1
     a_group, b_group = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
-    pairs = a_all[i].astype(np.uint64) * np.uint64(b_size) + b_all[j]
+    pairs = a_all[i].astype(np.uint64) * np.uint64(len(b_length)) + b_all[j]
     document = np.searchsorted(a_first, i, "right") - 1
-    order = np.lexsort((pairs, document))
+    bits = np.uint64(int(pairs.max()).bit_length())
+    pairs = np.sort(document.astype(np.uint64) << bits | pairs) & (np.uint64(1) << bits) - np.uint64(1)
     n_links = np.bincount(document, minlength=len(a_ids))
     texts, groups = [], []
     for a, b, c, d in zip(a_first[:-1], a_first[1:], b_first[:-1], b_first[1:], strict=True):
         groups.append(int(a_cut[a:b].sum()))
-        texts.append(group_texts(a_all[a:b], b_all[c:d], a_group[a:b], b_group[c:d]) if b > a else "")
-    return groups, n_links.tolist(), texts, np.split(pairs[order], np.cumsum(n_links)[:-1])
+        texts.append(group_texts(a_all[a:b], b_all[c:d], a_group[a:b], b_group[c:d], spelled) if b > a else "")
+    return groups, n_links.tolist(), texts, np.split(pairs, np.cumsum(n_links)[:-1])
 
 
 def align_tokenizers(df: DataFrame, text: str = "text", keep: list[str] | None = None, a_vocabulary: str | None = None,
@@ -172,11 +181,10 @@ def align_tokenizers(df: DataFrame, text: str = "text", keep: list[str] | None =
     kept = [c for c in (df.columns if keep is None else keep) if c not in {text, *new, "n_best", "count_sum"}]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given each core a task already
         both = built_once(shared, lambda files: TwoTokenizers(files["a"], files["b"]))
         for batch in blocks(batches):
             a_ids, b_ids = map(list, zip(*map(both, batch.column("text").to_pylist()), strict=True))
-            groups, links, texts, pairs = align_batch(a_ids, b_ids, both.a_length, both.b_length, b_size)
+            groups, links, texts, pairs = align_batch(a_ids, b_ids, both.a_length, both.b_length, both.spelled)
             hashes = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
             counts = [pa.array(c, pa.int64()) for c in ([len(i) for i in a_ids], [len(i) for i in b_ids], groups, links)]
             yield pa.RecordBatch.from_arrays(
