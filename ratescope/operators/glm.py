@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ratescope.functions.distributions import norm_two_sided
 from ratescope.functions.special import (digamma_np, digamma_scalar, lgamma_np, trigamma_np,
                                          trigamma_scalar)
+from ratescope.operators.collinearity import DependentPredictors, dependent_predictors
 from ratescope.operators.ranks import present
 
 Z95 = 1.959964
@@ -216,11 +217,15 @@ def _newton_direction(g: np.ndarray, h: np.ndarray) -> np.ndarray:
             return np.linalg.solve(chol.T, np.linalg.solve(chol, g))
         except np.linalg.LinAlgError:
             ridge = scale * 1e-8 if ridge == 0.0 else ridge * 10.0
-    raise np.linalg.LinAlgError("information matrix is singular; check the design for collinearity")
+    raise np.linalg.LinAlgError("information matrix is singular")
 
 
-class _Newton:
-    """Newton ascent with step halving for one spec; the caller evaluates candidates."""
+class Newton:
+    """Newton ascent with step halving for one spec; the caller evaluates candidates.
+
+    Where a likelihood has no finite maximum, it stops rising while the steps stay long; such a fit
+    ends without having converged.
+    """
 
     def __init__(self, theta: np.ndarray, max_iter: int, tol: float):
         self.theta, self.max_iter, self.tol = theta, max_iter, tol
@@ -231,6 +236,10 @@ class _Newton:
         self.iterations = 0
         self.done = False
         self.converged = False
+        self.runaway = 0
+
+    def direction(self, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        return _newton_direction(g, h)
 
     def candidate(self) -> np.ndarray:
         return self.theta if self.step is None else self.theta + self.t * self.step
@@ -245,8 +254,8 @@ class _Newton:
         if self.step is not None:
             self.theta = self.theta + self.t * self.step
             self.iterations += 1
+        step = self.direction(g, h)
         self.ll, self.g, self.h = ll, g, h
-        step = _newton_direction(g, h)
         decrement = float(g @ step)
         largest = float(np.max(np.abs(step)))
         # The decrement bounds the log-likelihood error; the step bound keeps weakly
@@ -255,14 +264,66 @@ class _Newton:
                 or largest < self.tol:
             self.converged, self.done = True, True
             return
-        if self.iterations >= self.max_iter:
+        self.runaway = self.runaway + 1 if decrement < self.tol * (1.0 + abs(ll)) and largest > 0.1 else 0
+        if self.iterations >= self.max_iter or self.runaway == 5:
             self.done = True
             return
         self.step, self.t = step, 1.0
 
 
+class QuasiNewton(Newton):
+    """Ascent that learns the curvature from the change of the gradient (Broyden, Fletcher, Goldfarb, Shanno).
+
+    Second derivatives are used at the first point only, so it checks ``Newton`` independently.
+    """
+
+    def __init__(self, theta: np.ndarray, max_iter: int, tol: float):
+        super().__init__(theta, max_iter, tol)
+        self.inverse = None
+
+    def direction(self, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        if self.inverse is None:
+            values, vectors = np.linalg.eigh(-h)
+            values = np.maximum(np.abs(values), 1e-8 * np.abs(values).max() or 1.0)
+            self.inverse = vectors / values @ vectors.T
+        else:
+            moved, turned = self.t * self.step, self.g - g
+            along = float(moved @ turned)
+            if along > 1e-14 * np.linalg.norm(moved) * np.linalg.norm(turned):
+                keep = np.eye(len(g)) - np.outer(moved, turned) / along
+                self.inverse = keep @ self.inverse @ keep.T + np.outer(moved, moved) / along
+        return self.inverse @ g
+
+
+def _covariance(info: np.ndarray) -> np.ndarray:
+    """Inverse of the information; without one, nothing is known about the spread."""
+    try:
+        return np.linalg.inv(info)
+    except np.linalg.LinAlgError:
+        return np.full(info.shape, np.nan)
+
+
+def _without_dependent(family: str, df: DataFrame, y: str, specs: dict[str, Sequence[str]], offset: str | None,
+                       strict: bool) -> tuple[dict[str, Sequence[str]], dict[str, CountFit]]:
+    """Specs whose predictors are independent, and empty fits for the others (an error if ``strict``)."""
+    used = df.where(present(F.col(y).cast("double")))
+    used = used.where(present(F.col(offset).cast("double"))) if offset else used
+    found = dependent_predictors(used, specs)
+    if found and strict:
+        raise DependentPredictors(found)
+    none = {}
+    for name, cols in found.items():
+        complete = used
+        for x in specs[name]:
+            complete = complete.where(present(F.col(x).cast("double")))
+        p = len(specs[name]) + 1
+        none[name] = CountFit(family, y, list(specs[name]), offset, np.full(p, np.nan), None, np.full((p + 1, p + 1), np.nan),
+                              math.nan, complete.count(), 0, False, notes=[f"dependent predictors: {', '.join(cols)}"])
+    return {name: xs for name, xs in specs.items() if name not in found}, none
+
+
 def _require_converged(fits: dict[str, CountFit]) -> None:
-    """Raise an error that names the specifications whose fit stopped early."""
+    """Raise an error that names the specifications without a finite maximum or whose fit stopped early."""
     early = [f"{name} ({fit.iterations} iterations)" for name, fit in fits.items() if not fit.converged]
     if early:
         raise RuntimeError(f"fits that did not converge: {', '.join(early)}")
@@ -270,11 +331,18 @@ def _require_converged(fits: dict[str, CountFit]) -> None:
 
 def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
                      offset: str | None = None, max_iter: int = 100,
-                     tol: float = 1e-12, strict: bool = True) -> dict[str, CountFit]:
+                     tol: float = 1e-12, strict: bool = True, solver: type[Newton] = Newton,
+                     checked: bool = False) -> dict[str, CountFit]:
     """Poisson fits of several predictor sets, all iterating in the same aggregates.
 
-    A fit that doesn't converge raises an error, unless ``strict`` is off.
+    Dependent predictors and fits that don't converge raise an error; with ``strict`` off, such fits are
+    returned with ``converged`` false. ``checked`` says that the predictors are known to be independent.
     """
+    asked, none = list(specs), {}
+    if not checked:
+        specs, none = _without_dependent("poisson", df, y, specs, offset, strict)
+    if not specs:
+        return none
     all_xs = sorted({x for xs in specs.values() for x in xs})
     d = _design(df, y, all_xs, offset)
     names = list(specs)
@@ -287,7 +355,7 @@ def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     for k in idx:
         theta = np.zeros(len(idx[k]) + 1)
         theta[0] = b0
-        solvers[k] = _Newton(theta, max_iter, tol)
+        solvers[k] = solver(theta, max_iter, tol)
     n_rows = {}
     while True:
         active = {k: s for k, s in solvers.items() if not s.done}
@@ -302,15 +370,17 @@ def fit_poisson_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     for k, name in enumerate(names):
         s = solvers[k]
         out[name] = CountFit("poisson", y, list(specs[name]), offset, s.theta, None,
-                             np.linalg.inv(-s.h), s.ll, n_rows[k], s.iterations, s.converged)
+                             _covariance(-s.h), s.ll, n_rows[k], s.iterations, s.converged)
     if strict:
         _require_converged(out)
-    return out
+    out |= none
+    return {name: out[name] for name in asked}
 
 
 def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
                     offset: str | None = None, max_iter: int = 200,
-                    tol: float = 1e-12, start_tol: float = 1e-8) -> dict[str, CountFit]:
+                    tol: float = 1e-12, start_tol: float = 1e-8, strict: bool = True, solver: type[Newton] = Newton,
+                    start_alpha: float | None = None) -> dict[str, CountFit]:
     """NB2 fits of several predictor sets; each iteration is one aggregate for all of them.
 
     Each spec starts from its Poisson fit and the moment estimate of alpha and
@@ -318,9 +388,15 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
     it stops at ``start_tol``; the NB2 iterations then run to ``tol``. A spec
     whose data show no overdispersion at the Poisson fit is returned on the
     boundary: Poisson estimates (fitted to ``tol``), ``alpha = 0``. Steps that leave
-    the range of alpha are halved; a fit that can't stay inside it raises an error.
+    the range of alpha are halved; a fit that can't stay inside it raises an error, as do dependent
+    predictors. With ``strict`` off, such fits are returned with ``converged`` false. With
+    ``start_alpha``, the search starts there and without any effect of the predictors instead.
     """
-    pois = fit_poisson_many(df, y, specs, offset, tol=start_tol, strict=False)
+    asked = list(specs)
+    specs, none = _without_dependent("negbin", df, y, specs, offset, strict)
+    if not specs:
+        return none
+    pois = fit_poisson_many(df, y, specs, offset, tol=start_tol, strict=False, solver=solver, checked=True)
     all_xs = sorted({x for xs in specs.values() for x in xs})
     d = _design(df, y, all_xs, offset)
     names = list(specs)
@@ -335,13 +411,15 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
             ok = ok & present(F.col(f"_x{j}"))
         moments += [F.sum(F.when(ok, (F.col("_y") - mu) ** 2 - F.col("_y"))).alias(f"num{k}"),
                     F.sum(F.when(ok, mu * mu)).alias(f"den{k}")]
-    mom = d.agg(*moments).first()
+    mom = d.agg(F.log(F.greatest(F.sum("_y"), F.lit(1e-10)) / F.sum(F.exp("_off"))).alias("common"), *moments).first()
+    common = mom["common"]
     out: dict[str, CountFit] = {}
     solvers = {}
     boundary = [name for k, name in enumerate(names)
                 if mom[f"num{k}"] is None or mom[f"num{k}"] <= LEAST_ALPHA * mom[f"den{k}"]]
     if boundary and start_tol != tol:
-        pois.update(fit_poisson_many(df, y, {n: specs[n] for n in boundary}, offset, tol=tol))
+        pois.update(fit_poisson_many(df, y, {n: specs[n] for n in boundary}, offset, tol=tol, strict=strict, solver=solver,
+                                     checked=True))
     for k, name in enumerate(names):
         num, den = mom[f"num{k}"], mom[f"den{k}"]
         if name in boundary:
@@ -350,11 +428,13 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
             cov = np.zeros((p + 1, p + 1))
             cov[:p, :p] = fit.cov
             out[name] = CountFit("negbin", y, list(specs[name]), offset, fit.beta, 0.0, cov,
-                                 fit.loglik, fit.n, 0, True, boundary=True,
+                                 fit.loglik, fit.n, 0, fit.converged, boundary=True,
                                  notes=["no overdispersion at the Poisson fit; alpha on the boundary 0"])
             continue
         theta = np.append(pois[name].beta, math.log(min(num / den, LARGEST_ALPHA)))
-        solvers[k] = _Newton(theta, max_iter, tol)
+        if start_alpha is not None:
+            theta = np.array([common] + [0.0] * len(idx[k]) + [math.log(start_alpha)])
+        solvers[k] = solver(theta, max_iter, tol)
     raw: dict[int, tuple] = {}
     while True:
         active = {k: s for k, s in solvers.items() if not s.done}
@@ -387,10 +467,12 @@ def fit_negbin_many(df: DataFrame, y: str, specs: dict[str, Sequence[str]],
         ll, g, h, n, a = raw[k]
         notes = [] if s.converged else [f"not converged after {s.iterations} iterations"]
         out[names[k]] = CountFit("negbin", y, list(specs[names[k]]), offset, s.theta[:-1], a,
-                                 np.linalg.inv(-h), ll, n, s.iterations, s.converged,
+                                 _covariance(-h), ll, n, s.iterations, s.converged,
                                  notes=notes)
-    _require_converged(out)
-    return {name: out[name] for name in names}
+    if strict:
+        _require_converged(out)
+    out |= none
+    return {name: out[name] for name in asked}
 
 
 def fit_poisson(df: DataFrame, y: str, xs: Sequence[str], offset: str | None = None,

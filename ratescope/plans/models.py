@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratescope.functions.distributions import chi2_sf, norm_two_sided
 from ratescope.operators import glm, ranks
+from ratescope.operators.collinearity import DependentPredictors
 from ratescope.plans import inputs
 from ratescope.session import materialize
 
@@ -310,7 +311,7 @@ def casualty_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
         if all(seen.get(level) for level in ("ward", *levels)):
             try:
                 fit = glm.fit_negbin(model, outcome, SPECS["C"], "log_events")
-            except (RuntimeError, np.linalg.LinAlgError) as error:
+            except (RuntimeError, DependentPredictors, np.linalg.LinAlgError) as error:
                 _log.warning("%s: %s", outcome, error)
         found = _level_rows(fit, levels) if fit else [(level, *[None] * 5) for level in levels]
         rows += [(outcome, level, *values, fit and float(fit.alpha)) for level, _, *values in found]
@@ -355,3 +356,28 @@ def province_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     out = glm.level_rate_ratios(spark, st.model, Y, BASE, OFFSET, "province")
     return out.withColumnRenamed("level", "province").withColumnRenamed("n", "n_units") \
         .orderBy(F.desc("is_base"), "province")
+
+
+def fit_convergence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model of the study fitted twice: does each fit reach its maximum, and do both give the same estimates?
+
+    The first fit uses Newton's method from the Poisson estimates, the second a quasi-Newton search that starts without
+    effects and with alpha 1. A spec without a single finite maximum keeps its row, with null results.
+    """
+    model = inputs.model_inputs(spark, base_dir, persist=True)
+    usable = not model.isEmpty()
+    rows = []
+    for family, specs in (("poisson", {"poisson": BASE}), ("negbin", SPECS)):
+        fit = glm.fit_poisson_many if family == "poisson" else glm.fit_negbin_many
+        again = {} if family == "poisson" else {"start_alpha": 1.0}
+        first = fit(model, Y, specs, OFFSET, max_iter=500, strict=False) if usable else {}
+        second = fit(model, Y, specs, OFFSET, max_iter=500, strict=False, solver=glm.QuasiNewton, **again) if usable else {}
+        for spec in specs:
+            one, two = first.get(spec), second.get(spec)
+            if not (one and one.converged and two.converged):
+                rows.append((spec, one.n if one else 0, None, None, None, False, False))
+                continue
+            apart = np.abs(np.append(one.beta, one.alpha or 0.0) - np.append(two.beta, two.alpha or 0.0)).max()
+            rows.append((spec, one.n, float(one.loglik), float(one.aic), None if family == "poisson" else float(one.alpha), True,
+                         bool(apart < 1e-4)))
+    return _rows(spark, rows, "spec string, n_units bigint, loglik double, aic double, alpha double, converged boolean, agree boolean")
