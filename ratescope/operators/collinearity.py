@@ -42,11 +42,17 @@ def correlations(df: DataFrame, groups: dict[str, Sequence[str]]) -> dict[str, n
         for i in range(len(cols)):
             for j in range(i + 1):
                 cov[i, j] = cov[j, i] = row[f"{g}_{i}_{j}"] or 0.0
-        spread = np.sqrt(np.diag(cov))
-        out[name] = cov / np.where(spread > 0, spread, np.inf)[:, None] / np.where(spread > 0, spread, np.inf)
+        out[name] = scaled(cov)
     return out
 
 
+def scaled(cov: np.ndarray) -> np.ndarray:
+    """Correlations from covariances; 0 for constant columns."""
+    spread = np.sqrt(np.diag(cov))
+    spread = np.where(spread > 0, spread, np.inf)
+    return cov / spread[:, None] / spread
+
+
 def dependent_columns(matrix: np.ndarray) -> list[int]:
     """Columns of a correlation matrix without variance of their own beside those before them."""
     kept, dependent = [], []
@@ -64,3 +70,15 @@ def dependent_predictors(df: DataFrame, groups: dict[str, Sequence[str]]) -> dic
         return {}
     found = {name: [groups[name][j] for j in dependent_columns(m)] for name, m in correlations(df, groups).items()}
     return {name: cols for name, cols in found.items() if cols}
+
+
+def centred_moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of rows where all columns are present, with the columns' means and covariances (over n) there."""
+    of = [F.col(c).cast("double") for c in cols]
+    complete = df
+    for c in of:
+        complete = complete.where(present(c))
+    row = complete.agg(F.count("*"), *map(F.avg, of), *(F.covar_pop(of[i], of[j]) for i in range(len(of)) for j in range(i + 1))).first()
+    cov = np.zeros((len(of), len(of)))
+    cov[np.tril_indices(len(of))] = [v or 0.0 for v in row[1 + len(of):]]
+    return row[0], np.array([v or 0.0 for v in row[1:1 + len(of)]]), cov + np.tril(cov, -1).T
