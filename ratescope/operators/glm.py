@@ -537,45 +537,3 @@ def _usable(df: DataFrame, fit: CountFit) -> DataFrame:
     if fit.offset:
         cond = cond & present(F.col(fit.offset).cast("double"))
     return df.where(cond)
-
-
-def level_rate_ratios(spark: SparkSession, df: DataFrame, y: str, xs: Sequence[str],
-                      offset: str | None, factor: str, base: str | None = None,
-                      family: str = "negbin", max_levels: int = 1000) -> DataFrame:
-    """Adjusted rate ratio of every level of ``factor`` against a base level.
-
-    The factor enters the count model as one 0/1 column per non-base level next
-    to ``xs``; rows with a null factor are left out. The base is ``base`` or,
-    when not given, the level with the largest total exposure ``exp(offset)``
-    (the most precisely estimated reference). Only the level names and their
-    row counts reach the driver, and their number is checked against
-    ``max_levels``. Output: ``level, n, is_base, estimate, rate_ratio, ci_low,
-    ci_high, p_value`` (the base row has ratio 1 and no interval).
-    """
-    rows = df.where(F.col(factor).isNotNull())
-    expo = F.exp(F.col(offset)) if offset else F.lit(1.0)
-    stats = (rows.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), F.sum(expo).alias("e"))
-             .limit(max_levels + 1).collect())
-    if len(stats) > max_levels:
-        raise ValueError(f"{factor} has more than {max_levels} levels")
-    if not stats:
-        raise ValueError(f"{factor} has no non-null level")
-    levels = sorted(str(r[factor]) for r in stats)
-    base = base if base is not None else max(stats, key=lambda r: (r["e"], str(r[factor])))[factor]
-    if base not in levels:
-        raise ValueError(f"base level {base!r} does not occur in {factor}")
-    others = [lv for lv in levels if lv != base]
-    dummies = {f"_lvl{i}": F.when(F.col(factor) == F.lit(lv), 1.0).otherwise(0.0)
-               for i, lv in enumerate(others)}
-    design = rows.withColumns(dummies)
-    fit = (fit_negbin if family == "negbin" else fit_poisson)(design, y, [*xs, *dummies], offset)
-    counts = {str(r[factor]): int(r["n"]) for r in stats}
-    out = [(base, counts[base], True, 0.0, 1.0, None, None, None)]
-    for name, lv in zip(dummies, others):
-        est, se = fit.estimate(name)
-        z = est / se if se > 0 else None
-        out.append((lv, counts[lv], False, est, math.exp(est), math.exp(est - Z95 * se),
-                    math.exp(est + Z95 * se), norm_two_sided(z)))
-    return spark.createDataFrame(out, "level string, n bigint, is_base boolean, estimate double, "
-                                      "rate_ratio double, ci_low double, ci_high double, "
-                                      "p_value double")

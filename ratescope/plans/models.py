@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ratescope.functions.distributions import chi2_sf, norm_two_sided
 from ratescope.operators import glm, ranks
 from ratescope.operators.collinearity import DependentPredictors
+from ratescope.operators.factor_levels import level_rate_ratios
 from ratescope.plans import inputs
 from ratescope.session import materialize
 
@@ -353,7 +354,7 @@ def province_rate_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     composition; the offset is log exposure, as in every model here.
     """
     st = Study(spark, base_dir)
-    out = glm.level_rate_ratios(spark, st.model, Y, BASE, OFFSET, "province")
+    out = level_rate_ratios(st.model, Y, BASE, OFFSET, "province")
     return out.withColumnRenamed("level", "province").withColumnRenamed("n", "n_units") \
         .orderBy(F.desc("is_base"), "province")
 

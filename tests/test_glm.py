@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratescope.operators import glm
+from ratescope.operators.factor_levels import level_rate_ratios
 
 
 def test_poisson_known_answer(spark):
@@ -91,7 +92,7 @@ def test_level_rate_ratios_poisson_closed_form(spark):
             ("c", 2, 50.0), (None, 99, 10.0)]
     df = spark.createDataFrame(rows, "province string, y long, e double") \
         .withColumn("off", F.log("e"))
-    out = {r.level: r for r in glm.level_rate_ratios(spark, df, "y", [], "off", "province",
+    out = {r.level: r for r in level_rate_ratios(df, "y", [], "off", "province",
                                                      family="poisson").collect()}
     # Without other predictors the Poisson ratio is the ratio of pooled rates.
     rate = {"a": 40 / 3000.0, "b": 6 / 700.0, "c": 2 / 50.0}
@@ -100,7 +101,7 @@ def test_level_rate_ratios_poisson_closed_form(spark):
         assert out[lv].rate_ratio == pytest.approx(rate[lv] / rate["a"], rel=1e-9)
         assert out[lv].ci_low < out[lv].rate_ratio < out[lv].ci_high
     assert (out["a"].n, out["b"].n, out["c"].n) == (2, 2, 1)
-    chosen = {r.level: r for r in glm.level_rate_ratios(spark, df, "y", [], "off", "province",
+    chosen = {r.level: r for r in level_rate_ratios(df, "y", [], "off", "province",
                                                         base="c", family="poisson").collect()}
     assert chosen["c"].is_base
     assert chosen["a"].rate_ratio == pytest.approx(rate["a"] / rate["c"], rel=1e-9)
