@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,25 +102,71 @@ def fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.mapInArrow(add, schema)
 
 
-def with_next(df: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Rows ``key``, ``text``, ``next_text``: every text beside the one after it in key order.
+def packed_texts(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``key``, ``fingerprint`` and ``packed`` (the compressed text) of every row; a null text counts as empty."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = zstandard.ZstdCompressor(level=6)
+        for batch in batches:
+            data, rows = buffers(batch.column("text"))
+            texts = [data[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(map(fingerprint, texts), pa.string()), pa.array([coder.compress(t.tobytes()) for t in texts], pa.binary())],
+                ["key", "fingerprint", "packed"])
+
+    found = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(pack, "key long, fingerprint string, packed binary")
+    return found.withColumnRenamed("key", key)
+
+
+def tails_replaced(df: DataFrame, key: str, parts: int = 4) -> DataFrame:
+    """Fingerprints of packed texts and of copies whose last ``1 / parts`` comes from the start of the next text.
+
+    ``df`` has ``key, fingerprint, packed, next_fingerprint, next_packed``. Returns ``key``, ``n_chars``, ``edited_sha256``,
+    ``fingerprint``, ``edited_fingerprint`` and ``next_fingerprint``.
+    """
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = zstandard.ZstdDecompressor()
+        for batch in batches:
+            sizes, hashes, found = [], [], []
+            for packed, after in zip(batch.column("packed"), batch.column("next_packed"), strict=True):
+                text = coder.decompress(packed.as_buffer()).decode()
+                cut = len(text) // parts
+                start = coder.decompress(after.as_buffer())[:4 * cut].decode(errors="ignore")[:cut]
+                edited = (text[:len(text) - cut] + start).encode()
+                sizes.append(len(text))
+                hashes.append(hashlib.sha256(edited).hexdigest())
+                found.append(fingerprint(np.frombuffer(edited, np.uint8)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.string()), batch.column("fingerprint"),
+                 pa.array(found, pa.string()), batch.column("next_fingerprint")],
+                ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"])
+
+    schema = "key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"
+    return df.withColumnRenamed(key, "key").mapInArrow(edit, schema).withColumnRenamed("key", key)
+
+
+def with_next(df: DataFrame, key: str, columns: Sequence[str] = ("text",), keys: DataFrame | None = None) -> DataFrame:
+    """Rows ``key``, the text or binary ``columns``, and ``next_<column>`` with the values of the row after it in key order.
 
     The last row is followed by the first. Null keys come first; rows with equal keys
-    follow each other by text hash. Key ranges of about equal counts are sorted apart
-    from each other, and the first row of a range is also sent to the range before it,
-    so only range boundaries reach Spark's driver.
+    follow each other by a hash of their values. A null next value is empty. Key ranges of about equal counts are
+    sorted apart from each other, and the first row of a range is also sent to the range before it,
+    so only range boundaries reach Spark's driver. ``keys`` may be a cheaper table with the same keys, from
+    which the ranges are found.
     """
+    place = F.coalesce(F.col(key).cast("long"), F.lit(-2**63))
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(key, text).withColumn("_k", F.coalesce(F.col(key).cast("long"), F.lit(-2**63)))
-    cuts = rows.agg(F.percentile_approx("_k", [i / ranges for i in range(1, ranges)])).first()[0]
+    rows = df.select(key, *columns).withColumn("_k", place)
+    keys = (df if keys is None else keys).select(place.alias("_k"))
+    cuts = keys.agg(F.percentile_approx("_k", [i / ranges for i in range(1, ranges)])).first()[0]
     cuts = F.array(*map(F.lit, sorted(set(cuts or [0]))))
-    rows = rows.withColumn("_range", F.size(F.filter(cuts, lambda cut: cut <= F.col("_k"))))
-    first = sorted(tuple(r) for r in rows.groupBy("_range").agg(F.min("_k")).collect()) or [(0, 0)]
+    within = F.size(F.filter(cuts, lambda cut: cut <= F.col("_k")))
+    rows = rows.withColumn("_range", within)
+    first = sorted(tuple(r) for r in keys.groupBy(within.alias("_range")).agg(F.min("_k")).collect()) or [(0, 0)]
     before = F.create_map(*(F.lit(x) for i, (_, k) in enumerate(first) for x in (k, first[i - 1][0])))
     here = F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy"))
     there = F.struct(before[F.col("_k")].alias("range"), F.lit(True).alias("copy"))
     rows = rows.withColumn("_to", F.explode(F.when(
         before[F.col("_k")].isNull(), F.array(here)).otherwise(F.array(here, there))))
-    order = Window.partitionBy("_to.range").orderBy("_to.copy", "_k", F.xxhash64(text))
-    return (rows.withColumn("next_text", F.lead(F.coalesce(text, F.lit(""))).over(order))
-            .where(~F.col("_to.copy")).select(key, text, "next_text"))
+    order = Window.partitionBy("_to.range").orderBy("_to.copy", "_k", F.xxhash64(*columns))
+    after = {f"next_{c}": F.lead(F.coalesce(c, F.lit("").cast(df.schema[c].dataType))).over(order) for c in columns}
+    return rows.withColumns(after).where(~F.col("_to.copy")).select(key, *columns, *after)

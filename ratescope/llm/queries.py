@@ -108,13 +108,9 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of each document beside that of an edited copy, whose last quarter comes from the next document."""
-    rows = fingerprints.with_next(table(spark, base_dir, "documents"), "doc_id").withColumn("text", F.coalesce("text", F.lit("")))
-    n = F.char_length("text")
-    cut = F.floor(n / 4).cast("int")
-    rows = rows.withColumn("n_chars", n.cast("long")).withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut)))
-    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
-    rows = fingerprints.fingerprints(rows, {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"})
+    documents = table(spark, base_dir, "documents")
+    packed = fingerprints.packed_texts(documents, "doc_id")
+    rows = fingerprints.tails_replaced(fingerprints.with_next(packed, "doc_id", ["fingerprint", "packed"], documents), "doc_id")
     return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
