@@ -106,11 +106,12 @@ def cause_place_margins(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.crosstab_margins(inputs.clean_incidents(spark, base_dir), "cause_l", "place_l")
 
 
-def _careless_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def _careless_events(spark: SparkSession, base_dir: str, with_unknown: bool = False) -> DataFrame:
+    """Careless events with a minor cause and their region type; those without a district only ``with_unknown``."""
     clean = inputs.clean_incidents(spark, base_dir)
     return (clean.where((F.col("cause_l") == F.lit(CARELESS)) & F.col("cause_s").isNotNull())
             .withColumn("region_type", region_type_of(F.col("district")))
-            .where(F.col("region_type").isNotNull()))
+            .where(F.lit(with_unknown) | F.col("region_type").isNotNull()))
 
 
 def cause_share_by_region_type(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,9 +123,10 @@ def cause_share_by_region_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cause_share_gap(spark: SparkSession, base_dir: str, top: int | None = 8) -> DataFrame:
     """County and urban percentages of the ``top`` most frequent minor causes (None: of all) and their gap."""
-    counts = _careless_events(spark, base_dir).groupBy("region_type", "cause_s").agg(
+    counts = _careless_events(spark, base_dir, with_unknown=True).groupBy("region_type", "cause_s").agg(
         F.count(F.lit(1)).alias("n"))
-    pct = tables.row_percent(counts, ["region_type"]).withColumn("pct", F.round("pct", 1))
+    known = counts.where(F.col("region_type").isNotNull())
+    pct = tables.row_percent(known, ["region_type"]).withColumn("pct", F.round("pct", 1))
     if top is not None:
         overall = counts.groupBy("cause_s").agg(F.sum("n").alias("total"))
         kept = overall.orderBy(F.desc("total"), F.asc("cause_s")).limit(top).select("cause_s")

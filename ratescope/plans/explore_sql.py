@@ -103,7 +103,7 @@ FROM careless GROUP BY region_type, cause_s"""
 CAUSE_SHARE_GAP_SQL = f"""WITH {CLEAN_INCIDENTS_CTE}, {_CARELESS_CTE},
 counts AS (SELECT region_type, cause_s, count(*) AS n FROM careless GROUP BY ALL),
 pct AS (SELECT *, round(100.0 * n / sum(n) OVER (PARTITION BY region_type), 1) AS pct FROM counts),
-kept AS (SELECT cause_s FROM counts GROUP BY cause_s ORDER BY sum(n) DESC, cause_s LIMIT 8)
+kept AS (SELECT cause_s FROM clean WHERE cause_l = '부주의' AND cause_s IS NOT NULL GROUP BY cause_s ORDER BY count(*) DESC, cause_s LIMIT 8)
 SELECT k.cause_s,
        coalesce(max(pct) FILTER (WHERE region_type = 'county'), 0) AS county_pct,
        coalesce(max(pct) FILTER (WHERE region_type = 'urban'), 0) AS urban_pct,

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratescope.operators import units as unit_ops
-from ratescope.plans import explore, inference, inputs, models, prepare
+from ratescope.plans import audits, explore, inference, inputs, io, models, periods, prepare, targets, typology
 from ratescope.session import materialize, work_dir
 
 _UNIT_QUERIES = {
@@ -63,6 +63,13 @@ _EVENT_QUERIES = {
     "association_measures": inference.association_measures,
     "approx_event_damage_quantiles": explore.approx_event_damage_quantiles,
 }
+_FURTHER_QUERIES = {
+    "prepare": [audits.unit_merge_audit, io.unit_table_from_handoff, targets.rejected_incidents],
+    "explore": [periods.annual_unit_rates, explore.locally_hidden_causes, audits.rate_gap_by_cause, audits.burning_season,
+                targets.campaign_targets, typology.unit_typology],
+    "test": [targets.province_post_hoc],
+    "model": [periods.excess_persistence, targets.unit_excess_by_month, models.casualty_rate_ratios, models.fit_convergence_audit],
+}
 
 
 _STAGES = {prepare.__name__: "prepare", explore.__name__: "explore", inference.__name__: "test"}
@@ -113,6 +120,8 @@ def study_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
             tasks.append((_STAGES[fn.__module__], name, partial(fn, spark, base_dir)))
         for name in _MODEL_QUERIES:
             tasks.append(("model", name, partial(getattr(models, name), spark, base_dir)))
+        for stage, queries in _FURTHER_QUERIES.items():
+            tasks += [(stage, fn.__name__, partial(fn, spark, base_dir)) for fn in queries]
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             index = list(pool.map(lambda context, task: context.run(publish, *task),
                                   [copy_context() for _ in tasks], tasks))
