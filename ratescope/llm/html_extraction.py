@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from ratescope.session import materialize
 
+# A quote only opens a value after "=". A tag that the next "<" cuts off is text, so that broken pages
+# are read in one pass.
+_ATTRIBUTES = r"(?:[^<>\"'=]|=\s*+(?:\"[^\"]*\"|'[^']*')?|[\"'])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|svg|title)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+>|<(/?)([a-z][^\s/<>]*+)(" + _ATTRIBUTES + ")>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that begin and end a block of text.
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -35,6 +38,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements that a new one of the same kind ends.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}}
+#: Elements that hold parts of a page rather than a single piece of text.
+CONTAINERS = set("html body div section td center".split())
 #: Elements whose text is never part of an article.
 ASIDE = set("nav aside footer form button select menu dialog fieldset head header".split())
 #: Words in class, id or role that mark such parts.
@@ -90,13 +95,14 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from block()
 
 
-def marked(path: tuple[str, ...]) -> list[str] | None:
+def marked(path: tuple[str, ...], article: int = 0) -> list[str] | None:
     """Elements of a path whose class, id or role marks an aside; None if one is an aside by its tag.
 
-    A header inside an article holds the article's own title and counts as part of it.
+    A header inside an article holds the article's own title and counts as part of it. The first ``article``
+    elements are known to lead to an article, and only those below are judged.
     """
-    inside, found = False, []
-    for i, element in enumerate(path):
+    inside, found = article > 0, []
+    for i, element in enumerate(path[article:], article):
         tag, _, names = element.partition(" ")
         if not (tag == "header" and inside):
             if tag in ASIDE:
@@ -107,9 +113,9 @@ def marked(path: tuple[str, ...]) -> list[str] | None:
     return found
 
 
-def aside(path: tuple[str, ...], around: set[str]) -> bool:
+def aside(path: tuple[str, ...], around: set[str], article: int = 0) -> bool:
     """Whether an element on the path is no part of an article; names of elements ``around`` the article don't count."""
-    found = marked(path)
+    found = marked(path, article)
     return found is None or not around.issuperset(found)
 
 
@@ -149,7 +155,7 @@ def element_statistics(df: DataFrame, url: str, page: str) -> DataFrame:
                     own[1] += len(text)
                     own[2] += min(linked, len(text))
                     own[3].append(text)
-                mark = _hash(f"{address} {len(source)} {source[:2000]}")
+                mark = _hash(f"{address} {source}")
                 for path, (count, chars, linked, texts) in seen.items():
                     said = _hash("\n".join(texts))
                     s = sums.setdefault((host, "/".join(path)), [0, 0, 0, 0, 0, said, said])
@@ -172,8 +178,9 @@ def deduce_templates(statistics: DataFrame) -> DataFrame:
     """``host, article, constant, around``: template paths that hold the article, slots that never change, and wrappers.
 
     The template is the class of the element that is on most pages and never repeats there. An
-    article element of the template is taken if there is one, else the innermost template
-    element with at least half of the host's unlinked running text.
+article element of the template is taken if there is one, else the innermost template
+    container with at least half of the host's unlinked running text, and main headings of the template outside
+    it that differ from page to page.
 
     Wrappers are elements named like an aside ("has-sidebar") that hold the article all the
     same: nine tenths of the running text, or over half of it with an article element or
@@ -202,7 +209,12 @@ def deduce_templates(statistics: DataFrame) -> DataFrame:
         total = sum(running.values())
         if not articles:
             inside = {t: sum(c for n, c in running.items() if n[:len(t)] == t) for t in template}
-            articles = sorted((t for t in template if 2 * inside[t] >= total > 0), key=len)[-1:]
+            held = [t for t in template if t[-1].split(" ")[0] in CONTAINERS and 2 * inside[t] >= total > 0]
+            articles = sorted(held, key=len)[-1:]
+            for n, v, low, high in zip(names, paths["vector"], paths["low"], paths["high"], strict=True):
+                bare = tuple(e for e in n if e.split(" ")[0] != "header")
+                if articles and v == root and n[-1].split(" ")[0] == "h1" and (low != high or pages <= 2) and not aside(bare, around):
+                    articles += [n] if n[:len(articles[0])] != articles[0] else []
         constant = [p for p, n, low, high, count in zip(paths["path"], names, paths["low"], paths["high"], paths["pages"], strict=True)
                     if low == high and count == pages > 2 and running.get(n) and not any(n[:len(a)] == a for a in articles)]
         return pd.DataFrame({"host": [host], "article": [["/".join(a) for a in articles]], "constant": [constant],
@@ -218,8 +230,9 @@ def main_text(page: str, articles: list[tuple[str, ...]], constant: set[str], ar
     A page that departs from its host's template is read by its own article element or,
     without one, in all parts that are no asides.
     """
-    blocks = [(path, text) for path, text, _ in text_blocks(page) if text and not aside(path, around)]
-    inside = [text for path, text in blocks if any(path[:len(a)] == a for a in articles)]
+    whole = [(path, text) for path, text, _ in text_blocks(page) if text]
+    inside = [text for path, text in whole if any(path[:len(a)] == a and not aside(path, around, len(a)) for a in articles)]
+    blocks = [(path, text) for path, text in whole if not aside(path, around)]
     inside = inside or [text for path, text in blocks if any(e.split(" ")[0] in ARTICLE for e in path)]
     return "\n".join(inside or [text for path, text in blocks if "/".join(path) not in constant])
 
