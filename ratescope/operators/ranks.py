@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ratescope.session import materialize
 
 DEFAULT_BUCKETS = 64
+TIED_PIECE = 1 << 12
 _G = "_grp"
 
 
@@ -98,8 +99,10 @@ def order_positions(df: DataFrame, value: str, by: Sequence[str] = (),
     Tied values take consecutive positions. Output: ``*by, value, i, n``.
     """
     rc = running_counts(df, value, by, buckets)
-    pos = rc.select(*by, value, F.explode(F.sequence(F.col("cum") - F.col("t") + 1,
-                                                     F.col("cum"))).alias("i"))
+    # A long run of ties is cut into pieces first, so no array is longer than a piece.
+    first = F.col("cum") - F.col("t") + 1
+    pieces = rc.select(*by, value, "cum", F.explode(F.sequence(first, F.col("cum"), F.lit(TIED_PIECE).cast("long"))).alias("_at"))
+    pos = pieces.select(*by, value, F.explode(F.sequence("_at", F.least("cum", F.col("_at") + TIED_PIECE - 1))).alias("i"))
     sizes = rc.groupBy(*by).agg(F.sum("t").alias("n")) if by else None
     if sizes is None:
         total = rc.agg(F.sum("t").alias("n"))

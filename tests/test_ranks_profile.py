@@ -60,3 +60,10 @@ def test_histogram_covers_all(spark):
     df = spark.createDataFrame([(float(v),) for v in KNOWN], "x double")
     h = profile.histogram(df, "x", 20).collect()
     assert len(h) == 20 and sum(r.n for r in h) == len(KNOWN) and h[-1].n == 1
+
+
+def test_positions_of_long_runs_of_ties(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "TIED_PIECE", 4)
+    df = spark.createDataFrame([(float(v),) for v in [1] * 9 + [2] * 4 + [3] + [4] * 5], "v double")
+    got = sorted((r.i, r.v, r.n) for r in ranks.order_positions(df, "v").collect())
+    assert got == [(i + 1, v, 19) for i, v in enumerate([1.0] * 9 + [2.0] * 4 + [3.0] + [4.0] * 5)]
