@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.distributions import chi2_sf, norm_two_sided
+from ratescope.functions.special import lgamma
 from ratescope.operators import glm, ranks
 from ratescope.operators.collinearity import DependentPredictors
 from ratescope.operators.factor_levels import level_rate_ratios
@@ -382,3 +383,37 @@ def fit_convergence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
             rows.append((spec, one.n, float(one.loglik), float(one.aic), None if family == "poisson" else float(one.alpha), True,
                          bool(apart < 1e-4)))
     return _rows(spark, rows, "spec string, n_units bigint, loglik double, aic double, alpha double, converged boolean, agree boolean")
+
+
+def held_out_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each NB2 model predicts a province from the units of all others.
+
+    All fits run side by side: a province's own predictors are missing in the columns of its fit, which leaves its
+    units out. ``log_score`` is the log probability of the province's counts, ``total_score`` that of all provinces; higher
+    is better. Without a single finite maximum, a fit predicts nothing, and its model has no total.
+    """
+    model = inputs.model_inputs(spark, base_dir, persist=True)
+    provinces = [r[0] for r in model.select("province").distinct().orderBy("province").collect()]
+    xs = sorted({x for cols in SPECS.values() for x in cols})
+    others = {f"{x}_{i}": F.when(F.col("province") != p, F.col(x)) for i, p in enumerate(provinces) for x in xs}
+    specs = {f"{spec} {i}": [f"{x}_{i}" for x in cols] for spec, cols in SPECS.items() for i in range(len(provinces))}
+    fits = glm.fit_negbin_many(model.withColumns(others), Y, specs, OFFSET, strict=False) if provinces else {}
+    rows = []
+    for name, fit in fits.items():
+        spec, i = name.split(" ")
+        known = dict(zip(SPECS[spec], fit.beta[1:].tolist(), strict=True)) if fit.converged else None
+        rows.append((spec, provinces[int(i)], float(fit.beta[0]) if known else None, *((known or {}).get(x, 0.0) for x in xs),
+                     float(fit.alpha) if known else None))
+    coefficients = _rows(spark, rows, "spec string, province string, b double, " + ", ".join(f"b_{x} double" for x in xs) + ", alpha double")
+
+    y, mu, r = F.col(Y).cast("double"), F.col("mu"), 1.0 / F.col("alpha")
+    poisson = y * F.log(mu) - mu - lgamma(y + 1.0)
+    negbin = lgamma(y + r) - lgamma(r) - lgamma(y + 1.0) + y * F.log(mu / (mu + r)) - r * F.log1p(mu / r)
+    eta = sum((F.col(f"b_{x}") * F.col(x) for x in xs), F.col("b") + F.col(OFFSET))
+    scored = model.join(F.broadcast(coefficients), "province").withColumn("mu", F.exp(eta)).withColumn(
+        "log_p", F.when(F.col("alpha") > 0, negbin).when(F.col("alpha") == 0, poisson))
+    found = scored.groupBy("spec", "province").agg(F.count("*").alias("n_units"), F.sum(Y).alias("observed"), F.sum("mu").alias("predicted"),
+                                                   F.sum("log_p").alias("log_score"))
+    whole = Window.partitionBy("spec")
+    total = F.when(F.count("log_score").over(whole) == F.count("*").over(whole), F.sum("log_score").over(whole))
+    return found.withColumn("total_score", total)

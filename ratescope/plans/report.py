@@ -68,7 +68,8 @@ _FURTHER_QUERIES = {
     "explore": [periods.annual_unit_rates, explore.locally_hidden_causes, audits.rate_gap_by_cause, audits.burning_season,
                 targets.campaign_targets, typology.unit_typology],
     "test": [targets.province_post_hoc],
-    "model": [periods.excess_persistence, targets.unit_excess_by_month, models.casualty_rate_ratios, models.fit_convergence_audit],
+    "model": [periods.excess_persistence, targets.unit_excess_by_month, models.casualty_rate_ratios, models.fit_convergence_audit,
+              models.held_out_provinces],
 }
 
 
