@@ -33,7 +33,7 @@ def split_tokens(col: Column) -> Column:
     return F.split(col, rf"{_WS}+")
 
 
-def parse_number(col: Column, default: float = 0.0) -> Column:
+def parse_number(col: Column, default: float | None = 0.0) -> Column:
     """Digits with thousands commas to double; blank, null or bad text gives ``default``."""
     value = F.regexp_replace(col, ",", "").try_cast("double")
     return F.when(is_number(col), value).otherwise(F.lit(default))

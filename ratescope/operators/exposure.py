@@ -13,7 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratescope.functions.columns import parse_number, split_tokens, strip_code
@@ -58,16 +58,17 @@ def parse_area_labels(df: DataFrame, label_col: str = "area_label",
             .drop("_label"))
 
 
-def long_monthly_counts(df: DataFrame, source: str, marker: str = MONTH_MARKER) -> DataFrame:
+def long_monthly_counts(df: DataFrame, source: str, marker: str = MONTH_MARKER, blank: float | None = 0.0) -> DataFrame:
     """Wide per-unit month columns to ``(source, province, district, month, value)``.
 
-    Values are parsed numbers (blank, null and bad text read as 0), summed over
-    rows of the same unit within this export.
+    Values are parsed numbers (blank, null and bad text read as ``blank``), summed over
+    rows of the same unit within this export. With ``blank`` None, a month in which none of a
+    unit's rows has a number is null.
     """
     months = month_columns(df, marker)
     long = df.unpivot(["province", "district"], months, "month", "raw")
     return (long.groupBy("province", "district", "month")
-            .agg(F.sum(parse_number(F.col("raw"))).alias("value"))
+            .agg(F.sum(parse_number(F.col("raw"), blank)).alias("value"))
             .withColumn("source", F.lit(source)))
 
 
@@ -88,9 +89,9 @@ def build_exposure(exports: Sequence[tuple[str, DataFrame]], label_col: str = "a
 
 def monthly_residents(exports: Sequence[tuple[str, DataFrame]], label_col: str = "area_label",
                       renames: Mapping[str, str] = PROVINCE_RENAMES,
-                      promoted: Mapping[str, str] = PROMOTED_TOTALS) -> DataFrame:
+                      promoted: Mapping[str, str] = PROMOTED_TOTALS, blank: float | None = 0.0) -> DataFrame:
     """The residents of every unit in every month column of the exports that list it."""
-    longs = [long_monthly_counts(parse_area_labels(df, label_col, renames, promoted), name)
+    longs = [long_monthly_counts(parse_area_labels(df, label_col, renames, promoted), name, blank=blank)
              for name, df in exports]
     union = longs[0]
     for other in longs[1:]:
@@ -117,6 +118,26 @@ def yearly_residents(exports: Sequence[tuple[str, DataFrame]], digits: int = 2)
     return wide.select("province", "district", F.inline("years"))
 
 
+def person_years(exports: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """The time that residents spent in each unit, with gaps in its monthly counts filled.
+
+    A unit exists from its first to its last month with a count; units without any are left out. Counts missing in
+    between lie on the straight line between their neighbours, so a gap adds its length times the mean of the two.
+    Returns ``province, district, first_month, last_month, filled_months, person_years``; months are
+    numbered through the years (``12 * year + month``).
+    """
+    year, month = (F.regexp_extract("month", r"(\d{4})\D?(\d{2})", i).cast("int") for i in (1, 2))
+    known = (monthly_residents(exports, blank=None).where(F.col("value").isNotNull())
+             .groupBy("province", "district", (12 * year + month).alias("at")).agg(F.avg("value").alias("value")))
+    unit = Window.partitionBy("province", "district").orderBy("at")
+    gap = F.coalesce(F.lead("at").over(unit) - F.col("at") - 1, F.lit(0))
+    between = F.coalesce((F.col("value") + F.lead("value").over(unit)) / 2, F.lit(0.0))
+    steps = known.withColumns({"gap": gap, "between": between})
+    return steps.groupBy("province", "district").agg(
+        F.min("at").alias("first_month"), F.max("at").alias("last_month"), F.sum("gap").cast("int").alias("filled_months"),
+        (F.sum(F.col("value") + F.col("gap") * F.col("between")) / 12).alias("person_years"))
+
+
 def population_cell_audit(exports: Sequence[tuple[str, DataFrame]],
                           marker: str = MONTH_MARKER) -> DataFrame:
     """Per export and month column: cells read as zero because blank, null or not a number."""

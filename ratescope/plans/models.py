@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratescope.functions.distributions import chi2_sf, norm_two_sided
 from ratescope.functions.special import lgamma
-from ratescope.operators import glm, ranks
+from ratescope.operators import glm, ranks, units
 from ratescope.operators.collinearity import DependentPredictors
 from ratescope.operators.factor_levels import level_rate_ratios
 from ratescope.plans import inputs
@@ -385,6 +385,32 @@ def fit_convergence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rows(spark, rows, "spec string, n_units bigint, loglik double, aic double, alpha double, converged boolean, agree boolean")
 
 
+def two_program_check(spark: SparkSession, base_dir: str, places: int = 4) -> DataFrame:
+    """Do the unit tables of both analysis programs lead to the same estimates, up to ``places`` decimals?
+
+    The first program counts events with a time only and rounds the shares, exact halves to the even digit. The second
+    counts events once that are equal in every column after spaces are deleted, and keeps the shares as they are.
+    Where a fit has no single finite maximum, its estimates are null and nothing agrees.
+    """
+    events = materialize(inputs.clean_incidents(spark, base_dir), "both-programs")
+    residents = materialize(inputs.exposure(spark, base_dir), "exposure")
+    timed = events.withColumn("timed", F.col("event_ts").isNotNull().cast("long"))
+    first = units.unit_aggregates(timed, sums=[*units.SUM_COLUMNS, "timed"]).withColumn("event_count", F.col("timed"))
+    first = first.withColumns({share: F.bround(share, places) for share in units.SHARE_COLUMNS})
+    estimates = []
+    for table in (first, units.unit_aggregates(events.dropDuplicates())):
+        model = materialize(units.model_input(units.attach_exposure(table, residents)), "program-units")
+        fits = {} if model.isEmpty() else glm.fit_negbin_many(model, Y, SPECS, OFFSET, strict=False)
+        estimates.append({(spec, term): float(value) for spec, fit in fits.items() if fit.converged
+                          for term, value in zip(["intercept", *SPECS[spec], "alpha"], [*fit.beta, fit.alpha], strict=True)})
+    rows = []
+    for spec, xs in SPECS.items():
+        for term in ("intercept", *xs, "alpha"):
+            one, two = (e.get((spec, term)) for e in estimates)
+            rows.append((spec, term, one, two, one is not None and two is not None and abs(one - two) <= 10.0**-places))
+    return _rows(spark, rows, "spec string, term string, first_estimate double, second_estimate double, agree boolean")
+
+
 def held_out_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well each NB2 model predicts a province from the units of all others.
 

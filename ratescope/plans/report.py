@@ -65,11 +65,11 @@ _EVENT_QUERIES = {
 }
 _FURTHER_QUERIES = {
     "prepare": [audits.unit_merge_audit, io.unit_table_from_handoff, targets.rejected_incidents],
-    "explore": [periods.annual_unit_rates, explore.locally_hidden_causes, audits.rate_gap_by_cause, audits.burning_season,
+    "explore": [periods.annual_unit_rates, periods.person_year_rates, explore.locally_hidden_causes, audits.rate_gap_by_cause, audits.burning_season,
                 targets.campaign_targets, typology.unit_typology],
     "test": [targets.province_post_hoc],
     "model": [periods.excess_persistence, targets.unit_excess_by_month, models.casualty_rate_ratios, models.fit_convergence_audit,
-              models.held_out_provinces],
+              models.held_out_provinces, models.two_program_check],
 }
 
 
