@@ -26,6 +26,7 @@ from ratescope.session import materialize
 
 DEFAULT_BUCKETS = 64
 TIED_PIECE = 1 << 12
+COMMON_VALUES = 1 << 8
 _G = "_grp"
 
 
@@ -80,9 +81,19 @@ def midranks(df: DataFrame, value: str, by: Sequence[str] = (),
 
 def with_midrank(df: DataFrame, value: str, by: Sequence[str] = (), rank_col: str = "rank",
                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``df`` with the average rank of ``value`` within its group (null value: null rank)."""
-    ranks = midranks(df, value, by, buckets).select(*by, value, F.col("rank").alias(rank_col))
-    return df.join(ranks, [*by, value], "left")
+    """``df`` with the average rank of ``value`` within its group (null value: null rank).
+
+    Rows are joined with the ranks of the distinct values. The ``COMMON_VALUES`` most frequent ones are sent to
+    the rows instead, so even a value that half of all rows hold is never gathered in one task. ``df`` is read
+    several times and should be a stored table.
+    """
+    ranks = materialize(midranks(df, value, by, buckets).select(*by, value, "t", F.col("rank").alias(rank_col)), "ranks")
+    keys = [*by, value]
+    common = F.broadcast(ranks.orderBy(F.desc("t"), *keys).limit(COMMON_VALUES).drop("t"))
+    known = present(F.col(value))
+    rest = df.where(known).join(common, keys, "left_anti").join(ranks.drop("t"), keys, "left")
+    without = df.where(~known).withColumn(rank_col, F.lit(None).cast("double"))
+    return df.where(known).join(common, keys).unionByName(rest).unionByName(without).select(*df.columns, rank_col)
 
 
 def tie_term(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

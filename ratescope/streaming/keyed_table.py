@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "version="
 
@@ -43,13 +44,11 @@ def read_version(spark: SparkSession, table_dir: str, before: int | None = None)
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{_PREFIX}{versions[-1]}")
 
 
-def upsert_version(updates: DataFrame, table_dir: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Write version ``batch_id``: the previous version with ``updates`` replacing its keys."""
-    spark = updates.sparkSession
-    previous = read_version(spark, table_dir, before=batch_id)
-    merged = updates
+def add_to_version(changes: DataFrame, table_dir: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Write version ``batch_id``: the version before it, with the values of ``changes`` added by key."""
+    previous = read_version(changes.sparkSession, table_dir, before=batch_id)
+    merged = changes
     if previous is not None:
-        cond = [previous[k].eqNullSafe(updates[k]) for k in keys]
-        kept = previous.join(updates, cond, "left_anti")
-        merged = kept.unionByName(updates)
+        values = [F.sum(c).alias(c) for c in changes.columns if c not in keys]
+        merged = previous.unionByName(changes).groupBy(*keys).agg(*values)
     merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{_PREFIX}{batch_id}")

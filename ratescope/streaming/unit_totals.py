@@ -1,18 +1,9 @@
-"""Streaming per-unit totals that stay exact under late, repeated and re-delivered rows.
+"""Running per-unit totals that stay exact under late, repeated and re-delivered rows.
 
-Incident files appended to a folder are read as a stream. Rows are cleaned as
-in the batch job (time parsed, missing damage parts zero-filled), full-row
-duplicates are dropped with streaming state (so a row delivered again in a
-later batch counts once), district spaces are removed, and per-unit counts and
-sums are kept in streaming aggregation state. Every micro-batch upserts the
-changed units into a versioned keyed table. Progress and state live in the
-checkpoint folder, so a restarted job resumes without double counting.
-
-The deduplication state holds one entry per distinct row and has no
-watermark, because late rows of any age must count. Its key is a 32-byte
-SHA-256 of the cleaned row rather than the row itself, so the state grows by
-32 bytes per distinct row however wide the rows are; on large tables run the
-job with the RocksDB state store provider so the state lives on local disk.
+Incident files appended to a folder are read as a stream. Each batch stores the rows that no earlier one
+brought, with the few columns that the totals need, and adds their counts and sums to a versioned
+keyed table. Rows of any age count. Batches are numbered by the stream's checkpoint, and a batch that runs again
+replaces what it wrote before, so a restarted job neither loses nor counts anything twice.
 """
 
 from __future__ import annotations
@@ -21,40 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratescope.functions.columns import row_key
-from ratescope.operators.clean import fill_missing, normalise_key_spaces, parse_event_time
-from ratescope.operators.units import SUM_COLUMNS, UNIT_KEYS
-from ratescope.sources.tables import INCIDENT_SCHEMA
-from ratescope.streaming.keyed_table import read_version, upsert_version
-
-
-def incident_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(INCIDENT_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+from ratescope.operators.clean import normalise_key_spaces
+from ratescope.operators.units import SUM_COLUMNS, UNIT_KEYS, unit_aggregates
+from ratescope.streaming.keyed_table import add_to_version, read_version
+from ratescope.streaming.stored_rows import BATCH, incident_stream, store_new_rows, stored_rows
 
 
-def unit_totals_stream(raw: DataFrame) -> DataFrame:
-    """The streaming plan: clean, drop repeated rows, remove spaces, total per unit."""
-    filled = fill_missing(parse_event_time(raw))
-    keyed = filled.withColumn("_row", row_key(filled.columns))
-    deduped = keyed.dropDuplicates(["_row"]).drop("_row")
-    clean = normalise_key_spaces(deduped)
-    return clean.groupBy(*UNIT_KEYS).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in SUM_COLUMNS])
+def add_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Count a raw batch's new rows into the totals."""
+    folder = f"{table_dir.rstrip('/')}/rows"
+    store_new_rows(batch, batch_id, folder, [*UNIT_KEYS, *SUM_COLUMNS])
+    stored = stored_rows(batch.sparkSession, folder)
+    if stored is not None:
+        new = normalise_key_spaces(stored.where(F.col(BATCH) == batch_id))
+        add_to_version(unit_aggregates(new, shares={}), table_dir, batch_id, UNIT_KEYS)
 
 
 def start_unit_totals(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Start the job; with ``available_now`` it processes what is there and stops."""
-    totals = unit_totals_stream(incident_stream(spark, source_dir, max_files))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, table_dir, batch_id, UNIT_KEYS)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+    raw = incident_stream(spark, source_dir, max_files)
+    writer = (raw.writeStream.foreachBatch(lambda batch, i: add_batch(batch, i, table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

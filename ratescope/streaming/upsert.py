@@ -1,62 +1,23 @@
-"""Idempotent merge of raw incident batches into the clean incident table.
+"""Merge of raw incident batches into the clean incident table, in which repeated deliveries are stored once.
 
-Each batch is cleaned (time parsed, damage parts zero-filled), reduced to
-distinct rows, and merged into the target: rows already stored by an earlier
-batch are skipped by an anti-join on a 32-byte hash of the whole cleaned row
-(the key before district spaces are removed), and the remainder is written as the
-batch's own partition ``batch_id=<n>``. Writing a batch again replaces only its
-own partition, so a repeated or restarted batch stores nothing twice. Driven by
-a file stream, progress is checkpointed and a restarted job resumes.
+The table is keyed by the whole cleaned row. Driven by a file stream, progress is checkpointed and a
+restarted job resumes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratescope.functions.columns import row_key
-from ratescope.operators.clean import fill_missing, normalise_key_spaces, parse_event_time
-from ratescope.streaming.unit_totals import incident_stream
-
-BATCH_COL = "batch_id"
-# Hash of the cleaned row (before district spaces are removed), stored with each row.
-ROW_KEY = "row_key"
-
-
-def _stored(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target_dir)
-    except Exception as exc:  # an empty target has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def merge_clean_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
-    """Merge one raw batch into the target keyed by the whole cleaned row.
-
-    Each stored row carries a 32-byte hash of its cleaned values; a new batch
-    is anti-joined with the hashes of earlier batches only, so the merge reads
-    one narrow column of the target (earlier partitions) instead of every
-    column of every stored row.
-    """
-    spark = batch.sparkSession
-    rows = fill_missing(parse_event_time(batch)).dropDuplicates()
-    rows = rows.withColumn(ROW_KEY, row_key(rows.columns))
-    stored = _stored(spark, target_dir)
-    if stored is not None:
-        earlier = stored.where(F.col(BATCH_COL) < batch_id).select(ROW_KEY)
-        rows = rows.join(earlier, ROW_KEY, "left_anti")
-    (rows.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(target_dir))
+from ratescope.operators.clean import normalise_key_spaces
+from ratescope.streaming.stored_rows import BATCH, MONTH, ROW_KEY, incident_stream, store_new_rows, stored_rows
 
 
 def start_clean_upsert(spark: SparkSession, source_dir: str, checkpoint_dir: str, target_dir: str,
                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Start the merge job over incident files appended to ``source_dir``."""
     raw = incident_stream(spark, source_dir, max_files)
-    writer = (raw.writeStream.foreachBatch(lambda b, i: merge_clean_batch(b, i, target_dir))
+    writer = (raw.writeStream.foreachBatch(lambda batch, i: store_new_rows(batch, i, target_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -64,7 +25,7 @@ def start_clean_upsert(spark: SparkSession, source_dir: str, checkpoint_dir: str
 
 def read_clean_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """The merged clean incidents, with district spaces removed."""
-    stored = _stored(spark, target_dir)
+    stored = stored_rows(spark, target_dir)
     if stored is None:
         return None
-    return normalise_key_spaces(stored.drop(BATCH_COL, ROW_KEY))
+    return normalise_key_spaces(stored.drop(MONTH, BATCH, ROW_KEY))

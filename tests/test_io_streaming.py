@@ -8,7 +8,8 @@ from ratescope.operators.reconcile import reconcile
 from ratescope.plans.io import read_legacy_incidents, write_legacy_incidents
 from ratescope.sources.csv import read_csv, read_csv_inferred, write_csv
 from ratescope.sources.tables import INCIDENT_SCHEMA
-from ratescope.streaming.unit_totals import read_unit_totals, start_unit_totals
+from ratescope.streaming.stored_rows import stored_rows
+from ratescope.streaming.unit_totals import add_batch, read_unit_totals, start_unit_totals
 from ratescope.streaming.upsert import read_clean_table, start_clean_upsert
 
 # Made-up incident rows: a rare syllable, a quoted comma, a long value, nulls.
@@ -72,6 +73,18 @@ def test_streaming_totals_and_upsert_survive_restart_and_redelivery(spark, scrat
             assert got.where(F.col("district") == "똠시가구").count() == 2
 
 
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch):
+    batches = [spark.createDataFrame(rows, INCIDENT_SCHEMA) for rows in (ROWS[:2], ROWS, ROWS[:1])]
+    table = os.path.join(scratch, "again")
+    for n, times in enumerate((2, 2, 1)):
+        for _ in range(times):
+            add_batch(batches[n], n, table)
+    got = {(r.province, r.district): r.event_count for r in read_unit_totals(spark, table).collect()}
+    assert got == {("똠도", "똠시가구"): 2, ("P2", None): 1}
+    months = stored_rows(spark, f"{table}/rows").groupBy("event_month", "batch_id").count().collect()
+    assert sorted(map(tuple, months)) == [(0, 0, 1), (12 * 2024 + 1, 0, 1), (12 * 2024 + 1, 1, 1)]
+
+
 def test_inferred_read_of_a_bom_export(spark, scratch):
     rows = [(dt.datetime(2021, 3, 5, 12, 0, 1), "가,나", 3, 1.5, None),
             (dt.datetime(2024, 12, 31, 23, 59, 59), "다", -2, 0.25, "x")]

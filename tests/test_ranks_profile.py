@@ -67,3 +67,14 @@ def test_positions_of_long_runs_of_ties(spark, monkeypatch):
     df = spark.createDataFrame([(float(v),) for v in [1] * 9 + [2] * 4 + [3] + [4] * 5], "v double")
     got = sorted((r.i, r.v, r.n) for r in ranks.order_positions(df, "v").collect())
     assert got == [(i + 1, v, 19) for i, v in enumerate([1.0] * 9 + [2.0] * 4 + [3.0] + [4.0] * 5)]
+
+
+def test_ranks_of_rows_with_common_and_missing_values(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "COMMON_VALUES", 2)
+    values = [1.0] * 30 + [2.0] * 20 + [3.0, 4.0, 4.0, None, float("nan"), None]
+    table = pd.DataFrame({"g": ["a", "b"] * 28, "v": values})
+    df = spark.createDataFrame([(g, None if i in (53, 55) else v) for i, (g, v) in enumerate(zip(table.g, values, strict=True))], "g string, v double")
+    got = ranks.with_midrank(df, "v", ["g"]).toPandas()
+    table["rank"] = table.groupby("g")["v"].rank()
+    order = ["g", "v", "rank"]
+    pd.testing.assert_frame_equal(got.sort_values(order, ignore_index=True), table.sort_values(order, ignore_index=True))

@@ -13,7 +13,7 @@ from ratescope.sources.csv import read_csv, write_csv
 
 def test_perfect_correlation_keeps_the_matrix(spark):
     df = spark.createDataFrame([(i, float(i), 2.0 * i, float(i * 7 % 5)) for i in range(12)], "k int, a double, b double, c double")
-    got = {(r.var_a, r.var_b): r for r in inference.spearman_matrix(df, ["a", "b", "c"], ["k"]).collect()}
+    got = {(r.var_a, r.var_b): r for r in inference.spearman_matrix(df, ["a", "b", "c"]).collect()}
     assert len(got) == 6
     assert got["a", "b"].rho == pytest.approx(1) and got["a", "b"].t is None
     assert got["a", "c"].t is not None and 0 <= got["a", "c"].p_value <= 1
