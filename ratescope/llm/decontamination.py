@@ -19,7 +19,7 @@ from ratescope.llm.text import ALPHANUMERIC, blocks, words
 from ratescope.session import materialize
 
 INDEX = "keys array<long>, rows binary, terms binary, lists binary, positions binary"
-QUERY_BYTES = 1 << 24
+INDEX_BYTES, QUERY_BYTES = 1 << 21, 1 << 24
 
 
 def build_index(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -28,8 +28,10 @@ def build_index(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     ``rows`` says where each document's words begin, ``lists`` where each term's
     positions begin. Null texts have no words.
     """
+    size = INDEX_BYTES
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text, 1 << 21):
+        for batch in blocks(batches, text, size):
             hashes, rows = words(batch.column(text), ALPHANUMERIC)
             order = np.argsort(hashes, kind="stable")
             ranked = hashes[order]
@@ -58,9 +60,40 @@ class Phrases:
                 at, of = found.setdefault(size, ([], []))
                 at.append(hashes[i:i + size])
                 of.append(item)
+        self.rare: list[tuple[np.ndarray, int]] = []
         self.windows = {size: (np.array(at), np.array(of)) for size, (at, of) in found.items()}
 
 
+    def choose_rare(self, known: np.ndarray, counts: np.ndarray, rare: int, missing: int) -> None:
+        """Keep each item's ``rare`` rarest terms, rarest first, and how many of them must meet.
+
+        ``known`` lists the sorted terms that occur in the whole corpus, with their ``counts``; equally frequent ones are
+        taken by hash. ``missing`` of them may be absent, but none where an item has fewer terms.
+        """
+        for terms in self.terms:
+            at = np.minimum(np.searchsorted(known, terms), len(known) - 1) if len(known) else terms[:0].astype(int)
+            at = at[known[at] == terms] if len(known) else at
+            at = at[np.argsort(counts[at], kind="stable")][:rare]
+            self.rare.append((known[at], rare - missing if len(terms) >= rare else len(terms)))
+
+
+def corpus_counts(index: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted terms occur in the indexed documents, and how often in all of them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            for there, lists in zip(*(batch.column(c).to_pylist() for c in ("terms", "lists")), strict=True):
+                there, lists = np.frombuffer(there, np.uint64), np.frombuffer(lists, np.uint32)
+                _, ours, theirs = np.intersect1d(terms, there, assume_unique=True, return_indices=True)
+                total[ours] += lists[theirs + 1].astype(np.int64) - lists[theirs]
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["term", "n"])
+
+    sums = index.select("terms", "lists").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    sums = sums.sort_values("term")
+    return terms[sums["term"].to_numpy(int)], sums["n"].to_numpy(int)
+
+
 class Postings:
     """One block of the index."""
 
@@ -98,56 +131,64 @@ class Postings:
                 if len(starts):
                     yield items[row], size, starts
 
-    def near(self, query: Phrases, rare: int, span: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Item and positions where its ``rare`` rarest terms all lie within ``span`` words."""
-        for item, terms in enumerate(query.terms):
+    def near(self, query: Phrases, span: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Item and positions of its rarest terms that have enough of the others within ``span`` words in the same document."""
+        for item, (terms, needed) in enumerate(query.rare):
             found = self.find(terms)
-            found = found[found >= 0]
-            if len(found) < min(rare, len(terms)) or not len(found) or len(terms) < rare:
+            if not needed or np.count_nonzero(found >= 0) < needed:
                 continue
-            found = found[np.argsort(self.lists[found + 1] - self.lists[found], kind="stable")][:rare]
-            at = self.at(found[0])
-            for term in found[1:]:
+            # Of any ``needed`` terms, one is among these.
+            first = found[:len(terms) - needed + 1]
+            at = np.concatenate([self.at(term) for term in first[first >= 0]] or [np.zeros(0, np.int64)])
+            document = self.document(at)
+            low, high = np.maximum(self.rows[document], at - span), np.minimum(self.rows[document + 1] - 1, at + span)
+            met = np.zeros(len(at), int)
+            for term in found[found >= 0]:
                 there = self.at(term)
-                after = np.searchsorted(there, at)
-                apart = np.minimum(abs(there[np.minimum(after, len(there) - 1)] - at), abs(there[np.maximum(after - 1, 0)] - at))
-                at = at[apart <= span]
-            if len(at):
-                yield item, at
+                met += np.searchsorted(there, high, "right") > np.searchsorted(there, low)
+            if (met >= needed).any():
+                yield item, at[met >= needed]
 
 
 def search_index(index: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text", window: int = 13,
-                 rare: int = 6, span: int = 26) -> DataFrame:
+                 rare: int = 6, missing: int = 1, span: int = 26) -> DataFrame:
     """Exact and proximity matches of benchmark items in every indexed document.
 
     Returns for each document ``key, n_words``, ``exact`` (item, first and past-the-last
     word of each stretch that its windows of ``window`` words cover; a shorter item
-    is one window) and ``near`` (items whose rarest terms in the block meet within
-    ``span`` words). Documents without matches have empty lists; items without words match
-    nothing. Items are sent to the tasks in blocks of 16 MB of text, one search after another,
-    so any number of items can be searched.
+    is one window) and ``near``: items of whose ``rare`` terms that are rarest in the whole corpus all but
+    ``missing`` lie within ``span`` words of one of the rarest. An item with fewer terms needs all of them.
+    Documents without matches have empty lists; items without words match
+    nothing. Items are read and searched in blocks of 16 MB of text, one after another, so any number
+    of items can be searched.
     """
-    queries, ids, texts, size = [], [], [], 0
+    def search(ids: list[str], texts: list[str | None]) -> DataFrame:
+        query = Phrases(ids, texts, window)
+        terms = np.unique(np.concatenate([*query.terms, np.zeros(0, np.uint64)]))
+        query.choose_rare(*corpus_counts(index, terms), rare, missing)
+        return _search(index, query, span)
+
+    parts, ids, texts, size = [], [], [], 0
     for row in items.select(F.col(item).cast("string"), text).toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1] or "")
         if size >= QUERY_BYTES:
-            queries.append(Phrases(ids, texts, window))
+            parts.append(materialize(search(ids, texts), "matches"))
             ids, texts, size = [], [], 0
-    queries.append(Phrases(ids, texts, window))
-    found = None
-    for query in queries:
-        part = _search(index, query, rare, span)
-        found = part if found is None else found.unionAll(part)
-    if len(queries) > 1:
+    if ids or not parts:
+        parts.append(search(ids, texts))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionAll(part)
+    if len(parts) > 1:
         found = found.groupBy("block", "row").agg(
             F.first("key").alias("key"), F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("exact")).alias("exact"), F.flatten(F.collect_list("near")).alias("near"))
     return found.select("key", "n_words", "exact", "near")
 
 
-def _search(index: DataFrame, query: Phrases, rare: int, span: int) -> DataFrame:
+def _search(index: DataFrame, query: Phrases, span: int) -> DataFrame:
     stretch = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +212,7 @@ def _search(index: DataFrame, query: Phrases, rare: int, span: int) -> DataFrame
                             first = int(postings.rows[document[a]])
                             exact[document[a]].append({"item": query.ids[item], "start": int(start[a]) - first,
                                                        "end": int(reach[b - 1]) - first})
-                    for item, at in postings.near(query, rare, span):
+                    for item, at in postings.near(query, span):
                         for document in set(postings.document(at).tolist()):
                             near[document].add(query.ids[item])
                 yield pa.RecordBatch.from_arrays(
