@@ -31,7 +31,7 @@ def test_every_table_is_published_once(published):
                 "join_audit", "monthly_unit_counts", "chi_square_cause_place", "spearman_matrix",
                 "negbin_fit", "priority_units", "compare_models", "unit_scores"}
     assert expected <= set(index)
-    assert len(index) == 81
+    assert len(index) == 83
     stages = {name: r.stage for name, r in index.items()}
     assert [stages[n] for n in ("top_units_by_rate", "box_summary", "chi_square_cause_place", "negbin_fit")] \
         == ["prepare", "explore", "test", "model"]
