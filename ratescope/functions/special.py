@@ -216,3 +216,39 @@ def trigamma_np(x: np.ndarray) -> np.ndarray:
     series = inv * inv2 * (1.0 / 6.0 + inv2 * (-1.0 / 30.0 + inv2 * (1.0 / 42.0 + inv2 * (
         -1.0 / 30.0 + inv2 * (5.0 / 66.0 + inv2 * (-691.0 / 2730.0 + inv2 * 7.0 / 6.0))))))
     return inv + 0.5 * inv2 + series + recur
+
+
+def _stirling_rest(x: np.ndarray) -> np.ndarray:
+    """ln Gamma(x + 1) less Stirling's formula for it, for an array of x > 0."""
+    few = np.minimum(x, 100.0)
+    exact = lgamma_np(few + 1.0) - (few + 0.5) * np.log(few) + few - 0.5 * math.log(2.0 * math.pi)
+    return np.where(x > 100.0, (1.0 / 12.0 - (1.0 / 360.0 - 1.0 / (1260.0 * x * x)) / (x * x)) / x, exact)
+
+
+def _surprise(x: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """``x ln(x / m) + m - x`` for an expectation ``m = x - above``, without cancellation where both are close."""
+    m = x - above
+    v = above / (x + m)
+    square = np.minimum(v * v, 0.01)
+    series = sum(square**j / (2 * j + 1) for j in range(1, 9))
+    return np.where(np.abs(v) < 0.1, v * (above + 2.0 * x * series), x * np.log(x / m) - above)
+
+
+def log_poisson_np(y: np.ndarray, mu: np.ndarray) -> np.ndarray:
+    """Log probability of counts ``y`` with means ``mu``.
+
+    Loader's saddle-point form (2000): large terms never cancel, so that counts of many millions lose no digits.
+    """
+    some = np.where(y > 0, y, 1.0)
+    seen = -_stirling_rest(some) - _surprise(some, some - mu) - 0.5 * np.log(2.0 * math.pi * some)
+    return np.where(y > 0, seen, -mu)
+
+
+def log_negbin_np(y: np.ndarray, mu: np.ndarray, alpha: float) -> np.ndarray:
+    """Log probability of counts ``y`` with means ``mu`` and variances ``mu + alpha mu^2``, in the same form."""
+    r = np.full(len(y), 1.0 / alpha)
+    some = np.where(y > 0, y, 1.0)
+    n, above = some + r, (some - mu) * (r / (r + mu))
+    seen = (_stirling_rest(n) - _stirling_rest(r) - _stirling_rest(some) - _surprise(r, -above) - _surprise(some, above)
+            - 0.5 * np.log(2.0 * math.pi * some * (n / r)))
+    return np.where(y > 0, seen, -r * np.log1p(mu / r))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratescope.functions.distributions import norm_two_sided
-from ratescope.functions.special import (digamma_np, digamma_scalar, lgamma_np, trigamma_np,
+from ratescope.functions.special import (digamma_np, digamma_scalar, log_negbin_np, log_poisson_np, trigamma_np,
                                          trigamma_scalar)
 from ratescope.operators.collinearity import DependentPredictors, dependent_predictors
 from ratescope.operators.ranks import present
@@ -131,7 +131,6 @@ def _partition_stats(family: str, points: dict[int, tuple[tuple[int, ...], np.nd
     """
     y = pdf["_y"].to_numpy(dtype=float)
     off = pdf["_off"].to_numpy(dtype=float)
-    lgy = lgamma_np(y + 1.0)
     out = {}
     for k, (idx, beta, alpha) in points.items():
         ok = np.ones(len(y), dtype=bool)
@@ -141,11 +140,11 @@ def _partition_stats(family: str, points: dict[int, tuple[tuple[int, ...], np.nd
             ok &= ~np.isnan(xj)
             cols.append(xj)
         X = np.column_stack(cols)[ok]
-        yk, lk = y[ok], lgy[ok]
+        yk = y[ok]
         eta = X @ np.asarray(beta, dtype=float) + off[ok]
         mu = np.exp(eta)
         if family == "poisson":
-            ll = float(np.sum(yk * eta - mu - lk))
+            ll = float(np.sum(log_poisson_np(yk, mu)))
             g = X.T @ (yk - mu)
             h = -(X.T * mu) @ X
         else:
@@ -155,8 +154,7 @@ def _partition_stats(family: str, points: dict[int, tuple[tuple[int, ...], np.nd
             yr = yk + r
             G = np.log(s_) - (digamma_np(yr) - digamma_scalar(r))
             dtri = trigamma_np(yr) - trigamma_scalar(r)
-            ll = float(np.sum(lgamma_np(yr) - math.lgamma(r) - lk + yk * np.log(a * mu)
-                              - yr * np.log(s_)))
+            ll = float(np.sum(log_negbin_np(yk, mu, a)))
             p = X.shape[1]
             g = np.empty(p + 1)
             g[:p] = X.T @ ((yk - mu) / s_)

@@ -105,3 +105,16 @@ def test_level_rate_ratios_poisson_closed_form(spark):
                                                         base="c", family="poisson").collect()}
     assert chosen["c"].is_base
     assert chosen["a"].rate_ratio == pytest.approx(rate["a"] / rate["c"], rel=1e-9)
+
+
+def test_fits_converge_on_counts_of_many_millions(spark):
+    """Made-up units with up to 10^8 events, where rounding of large terms must not hide the maximum."""
+    rng = np.random.default_rng(3)
+    x = rng.uniform(size=(300, 8))
+    mu = np.exp(rng.uniform(8.0, 18.0, size=300) + 0.5 * x[:, 0])
+    y = rng.poisson(rng.gamma(4.0, mu / 4.0))
+    names = [f"x{i}" for i in range(8)]
+    df = spark.createDataFrame([(int(c), float(m), *map(float, row)) for c, m, row in zip(y, np.log(mu), x)],
+                               "y long, off double, " + ", ".join(f"{n} double" for n in names)).coalesce(1)
+    fits = glm.fit_negbin_many(df, "y", {n: [n] for n in names} | {"none": []}, "off")
+    assert all(fit.converged and 0.15 < fit.alpha < 0.4 for fit in fits.values())
