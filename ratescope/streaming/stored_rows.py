@@ -1,9 +1,9 @@
-"""Rows that arrived in batches, each stored once, split by the month of the event.
+"""Rows that arrived in batches, each stored once, sorted by the month of the event.
 
-A batch is compared with earlier ones by a 32-byte hash of the whole cleaned row (before district spaces are
-removed), and only with the months that it has rows of, since equal rows have equal times. So its work follows its own months, not
-all that was ever stored. A batch writes only partitions of its own number; when it runs again after a failure, it
-replaces these and stores nothing twice.
+A batch is compared with earlier ones by a 16-byte hash of the whole cleaned row (before district spaces are
+removed), and only with the months that it has rows of, since equal rows have equal times. Files are sorted by month, so that
+other months are skipped when they are read. A batch's rows are shuffled once, by their hash. It writes only the partition of its
+own number; when it runs again after a failure, it replaces that and stores nothing twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratescope.functions.columns import row_key
+from ratescope.functions.columns import short_row_key
 from ratescope.operators.clean import fill_missing, parse_event_time
 from ratescope.sources.tables import INCIDENT_SCHEMA
 
@@ -44,14 +44,13 @@ def store_new_rows(batch: DataFrame, batch_id: int, folder: str, columns: Sequen
 
     Rows without a time form a month of their own (0).
     """
-    month = F.coalesce(12 * F.year("event_ts") + F.month("event_ts"), F.lit(0))
     cleaned = fill_missing(parse_event_time(batch))
-    rows = cleaned.dropDuplicates().withColumns({ROW_KEY: row_key(cleaned.columns), MONTH: month})
+    month = F.coalesce(12 * F.year("event_ts") + F.month("event_ts"), F.lit(0))
+    rows = cleaned.select(month.alias(MONTH), short_row_key(cleaned.columns).alias(ROW_KEY), *(columns or cleaned.columns)).repartition(ROW_KEY)
     stored = stored_rows(batch.sparkSession, folder)
     if stored is not None:
         months = [r[0] for r in cleaned.select(month).distinct().collect()]
         earlier = stored.where(F.col(MONTH).isin(months) & (F.col(BATCH) < batch_id))
         rows = rows.join(earlier.select(ROW_KEY), ROW_KEY, "left_anti")
-    rows = rows.select(MONTH, F.lit(batch_id).alias(BATCH), ROW_KEY, *(columns or cleaned.columns))
-    (rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH, BATCH).parquet(folder))
+    (rows.dropDuplicates([ROW_KEY]).withColumn(BATCH, F.lit(batch_id)).sortWithinPartitions(BATCH, MONTH)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(folder))

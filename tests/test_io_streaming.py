@@ -99,3 +99,14 @@ def test_inferred_read_of_a_bom_export(spark, scratch):
     shown = back.withColumn("t", F.date_format("t", "yyyy-MM-dd HH:mm:ss"))
     got = sorted((r.s, r.n, r.d, r.o, r.t) for r in shown.collect())
     assert got == [("가,나", 3, 1.5, None, "2021-03-05 12:00:01"), ("다", -2, 0.25, "x", "2024-12-31 23:59:59")]
+
+
+def test_a_batch_of_many_months_is_stored_in_few_files(spark, scratch):
+    """Made-up rows from each month of two years; 16 bytes tell them apart."""
+    rows = [(f"{2022 + m // 12}-{m % 12 + 1:02d}-05 10:00:00", *ROWS[2][1:]) for m in range(24)]
+    table = os.path.join(scratch, "months")
+    for n in range(2):
+        add_batch(spark.createDataFrame(rows + rows, INCIDENT_SCHEMA), n, table)
+    stored = stored_rows(spark, f"{table}/rows")
+    assert stored.count() == 24 and len(stored.inputFiles()) <= 8
+    assert {len(r.row_key) for r in stored.collect()} == {16}
