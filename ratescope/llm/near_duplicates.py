@@ -2,13 +2,13 @@
 
 Two small collections of ``m`` bands are computed for each document. Every pair of one
 band from either collection is a table key, so ``2 m`` bands give ``m * m`` tables.
-Documents that share a key are candidates; a candidate pair becomes a link only when
-the full shingle sets are similar enough. Groups are the connected components of the links.
+Documents that share a key are candidates; two of them are linked only when their
+full shingle sets are similar enough. Groups are the connected components of the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from ratescope.session import materialize
 
 BANDS, BAND_HASHES = 8, 2
 BUCKET = 1024
-HELD_PAIRS = 1 << 20
 FILTER_WORDS = 1 << 16
+# Takes the sizes and data of a cell's members; the function it returns says which of them are like member i.
+Likeness = Callable[[np.ndarray, list[bytes]], Callable[[int], np.ndarray]]
 _PLACES = np.random.default_rng(5).integers(1, 2**62, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = np.random.default_rng(3).integers(1, 2**62, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = np.random.default_rng(4).integers(1, 2**31, 256, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,79 +93,80 @@ def signatures(df: DataFrame, key: str, text: str, size: int) -> DataFrame:
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """``bucket, node, size`` for every table key that two different sets or more share; ``size`` counts its sets."""
+    """``bucket, node, blocks`` for every table key that two different sets or more share.
+
+    Keys shared by the same sets are one bucket. ``blocks`` says in how many parts it should be compared.
+    """
     first, second = F.slice("bands", 1, BANDS), F.slice("bands", BANDS + 1, BANDS)
     keys = (sets.where("n > 0").select("node", F.posexplode(first).alias("i", "a"), second.alias("rest"))
             .select("node", "i", "a", F.posexplode("rest").alias("j", "b"))
-            .select("node", F.xxhash64("i", "j", "a", "b").alias("bucket")))
-    window = Window.partitionBy("bucket")
-    return keys.withColumn("size", F.count("*").over(window)).where("size > 1").select("bucket", "node", "size")
-
+            .select("node", F.xxhash64("i", "j", "a", "b").alias("key")))
+    window = Window.partitionBy("key")
+    shared = keys.select("node", F.count("*").over(window).alias("size"), F.bit_xor(F.xxhash64("node")).over(window).alias("bucket"))
+    return shared.where("size > 1").select("bucket", "node", F.ceil(F.col("size") / BUCKET).alias("blocks")).distinct()
 
-def nearest_strangers(members: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Pairs ``x, y``: in each bucket, the node most like ``x`` that belongs to another group.
-
-    ``members`` has ``bucket, node, size, part, n, sketch``. A large bucket is compared in
-    random blocks, drawn anew in each turn and table, so the work stays in proportion to
-    the members. This only joins most groups cheaply; ``all_strangers`` finds what it leaves.
-    """
-    block = F.pmod(F.xxhash64("bucket", "node", F.lit(turn)), F.ceil(F.col("size") / BUCKET))
-    return _compared(members.withColumns({"cell": F.xxhash64("bucket", block), "block": F.lit(0).cast("long")}), similarity, True)
 
-
-def all_strangers(members: DataFrame, similarity: float) -> DataFrame:
-    """Every pair ``x, y`` of different groups that shares a bucket and may be similar enough.
-
-    A large bucket is cut into blocks, and each pair of blocks is compared by itself, so
-    one bucket's work is spread over many tasks. The blocks of its largest group are not
-    compared with each other.
-    """
-    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("c"))
-    sizes = parts.groupBy("bucket").agg(F.max(F.struct("c", "part")).alias("top"), F.sum("c").alias("all")).where("top.c < all")
-    small = F.col("all") <= BUCKET
-    others = F.when(small, 1).otherwise(F.ceil((F.col("all") - F.col("top.c")) / BUCKET))
-    largest = F.when(small, 0).otherwise(F.ceil(F.col("top.c") / BUCKET))
-    sizes = sizes.select("bucket", F.col("top.part").alias("top"), others.alias("others"), largest.alias("largest"))
-    known, place = members.join(sizes, "bucket"), F.xxhash64("node", "bucket")
-    inside = (F.col("part") == F.col("top")) & (F.col("largest") > 0)
-    known = known.withColumn("block", F.when(inside, F.col("others") + F.pmod(place, F.greatest("largest", F.lit(1))))
-                             .otherwise(F.pmod(place, "others")))
-    facing = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("largest")) - 1)
-    cells = known.withColumn("facing", F.explode(facing)).withColumn(
-        "cell", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
-    return _compared(cells, similarity, False)
-
-
-def _compared(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Pairs of strangers within each cell: of each node the nearest one, or all.
-
-    Likeness is judged by sketches, and sizes that rule a link out are skipped. A cell that
-    holds two blocks has only pairs between them.
-    """
+def similar_sketches(similarity: float) -> Likeness:
+    """Likeness of sets that may be similar enough, judged by their sizes and sketches."""
     # Bits differ with probability (1 - similarity) / 2; five deviations more are let through.
     share = (1 - similarity) / 2
     most = 256 * share + 5 * (256 * share * (1 - share))**0.5
 
-    def pairs(node, part, n, block, sketch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        bits = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(node), 4)
-        two = (block != block[0]).any()
-        for i in range(0, len(node), 128):
-            rows = slice(i, i + 128)
-            apart = np.bitwise_count(bits[rows, None] ^ bits[None]).sum(2, dtype=np.int32)
-            low, high = np.minimum(n[rows, None], n[None]), np.maximum(n[rows, None], n[None])
-            apart[(part[rows, None] == part[None]) | (low < similarity * high)] = 999
-            if nearest:
-                y = apart.argmin(1)
-                x = np.flatnonzero(apart[np.arange(len(y)), y] <= most)
-                y = y[x]
-            else:
-                if two:
-                    apart[block[rows, None] == block[None]] = 999
-                x, y = np.nonzero(apart <= most)
-            x, y = node[rows][x], node[y]
-            yield np.minimum(x, y), np.maximum(x, y)
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_cell(n: np.ndarray, sketches: list[bytes]) -> Callable[[int], np.ndarray]:
+        bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(n), 4)
+
+        def like(i: int) -> np.ndarray:
+            near = np.bitwise_count(bits ^ bits[i]).sum(1, dtype=np.int32) <= most
+            return near & (np.minimum(n, n[i]) >= similarity * np.maximum(n, n[i]))
+        return like
+    return of_cell
+
+
+def similar_sets(percent: int) -> Likeness:
+    """Likeness of full sets that share at least ``percent`` percent of their union."""
+    def of_cell(n: np.ndarray, sets: list[bytes]) -> Callable[[int], np.ndarray]:
+        _, shingles = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        starts = np.r_[0, np.cumsum(n)]
+        own = np.zeros(shingles.max() + 1, np.int32)
+
+        def like(i: int) -> np.ndarray:
+            # Members are sorted by size, and only sizes near enough can be similar.
+            a, b = np.searchsorted(100 * n, percent * n[i]), np.searchsorted(percent * n, 100 * n[i], "right")
+            own[shingles[starts[i]:starts[i + 1]]] = 1
+            both = np.add.reduceat(own[shingles[starts[a]:starts[b]]], starts[a:b] - starts[a])
+            own[shingles[starts[i]:starts[i + 1]]] = 0
+            found = np.zeros(len(n), bool)
+            found[a:b] = 100 * both >= percent * (n[i] + n[a:b] - both)
+            return found
+        return like
+    return of_cell
+
+
+def _spanning(part: np.ndarray, like: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Just enough links between members of different groups to join all groups that have links."""
+    waiting = np.ones(len(part), bool)
+    for seed in range(len(part)):
+        if waiting[seed]:
+            reached = np.flatnonzero(part == part[seed]).tolist()
+            waiting[reached] = False
+            while reached and waiting.any():
+                i = reached.pop()
+                found = np.flatnonzero(waiting & like(i))
+                if len(found):
+                    groups, first = np.unique(part[found], return_index=True)
+                    yield from ((i, j) for j in found[first])
+                    new = np.flatnonzero(waiting & np.isin(part, groups))
+                    waiting[new] = False
+                    reached.extend(new.tolist())
+
+
+def spanning_links(cells: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links ``x, y`` that join the groups of each cell, at most one for each of its members.
+
+    ``cells`` has ``cell, node, part, n, data``. All pairs of a cell are compared inside one task, and
+    only the links that join groups leave it.
+    """
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _then_none(batches):
             table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest or batch else None
@@ -177,27 +179,18 @@ def _compared(members: DataFrame, similarity: float, nearest: bool) -> DataFrame
             if batch is not None:  # the last cell may go on in the next batch
                 rest = table.slice(starts[-1]).to_batches()[0]
                 starts, ends = starts[:-1], ends[:-1]
-            node, part, n, block = (table[c].to_numpy() for c in ("node", "part", "n", "block"))
-            sketch = table["sketch"].to_pylist()
-            found, held = [], 0
-            for a, b in zip(starts, ends, strict=True):
+            node, part, n = (table[c].to_numpy() for c in ("node", "part", "n"))
+            found = []
+            for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
                 if (part[a:b] != part[a]).any():
-                    for pair in pairs(node[a:b], part[a:b], n[a:b], block[a:b], sketch[a:b]):
-                        found.append(pair)
-                        held += len(pair[0])
-                        if held > HELD_PAIRS:
-                            yield _distinct(found)
-                            found, held = [], 0
-            if held:
-                yield _distinct(found)
-
-    dealt = members.select("cell", "node", "part", "n", "block", "sketch").repartition("cell").sortWithinPartitions("cell")
-    return dealt.mapInArrow(propose, "x long, y long").distinct()
+                    like = likeness(n[a:b], table["data"].slice(a, b - a).to_pylist())
+                    found += [(a + i, a + j) for i, j in _spanning(part[a:b], like)]
+            if found:
+                x, y = node[np.array(found)].T
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["x", "y"])
 
-
-def _distinct(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    x, y = (np.concatenate(v) for v in zip(*pairs, strict=True))
-    return pa.table({"x": x, "y": y}).group_by(["x", "y"]).aggregate([]).combine_chunks().to_batches()[0]
+    dealt = cells.select("cell", "node", "part", "n", "data").repartition("cell").sortWithinPartitions("cell", "n")
+    return dealt.mapInArrow(link, "x long, y long").distinct()
 
 
 def _then_none(batches: Iterator) -> Iterator:
@@ -205,8 +198,43 @@ def _then_none(batches: Iterator) -> Iterator:
     yield None
 
 
+def facing_blocks(members: DataFrame) -> DataFrame:
+    """Cells that bring every two members of different groups of a bucket together.
+
+    Each cell holds two blocks of a bucket, so one bucket's work is spread over many tasks. The blocks of
+    its largest group are not compared with each other.
+    """
+    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("c"))
+    sizes = parts.groupBy("bucket").agg(F.max(F.struct("c", "part")).alias("top"), F.sum("c").alias("all")).where("top.c < all")
+    known = members.join(sizes, "bucket").withColumn("largest", F.ceil(F.col("blocks") * F.col("top.c") / F.col("all")))
+    known = known.withColumn("others", F.ceil(F.col("blocks") * (F.col("all") - F.col("top.c")) / F.col("all")))
+    inside, place = F.col("part") == F.col("top.part"), F.xxhash64("node", "bucket")
+    known = known.withColumn("block", F.when(inside, F.col("others") + F.pmod(place, "largest")).otherwise(F.pmod(place, "others")))
+    facing = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(inside, 0).otherwise(F.col("largest")) - 1)
+    return known.withColumn("facing", F.explode(F.array_remove(facing, F.col("block")))).withColumn(
+        "cell", F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing")))
+
+
+def linked_groups(buckets: DataFrame, about: DataFrame, likeness: Likeness) -> DataFrame:
+    """``node, part`` of the groups that links within buckets form; a group's own smallest node is left out.
+
+    ``buckets`` has ``bucket, node, blocks`` and ``about`` has ``node, n, data``. First each block is
+    compared by itself, which joins most of a large group; then the blocks of larger buckets are
+    compared with each other as far as their members are still in different groups.
+    """
+    block = F.pmod(F.xxhash64("bucket", "node"), "blocks")
+    cells = buckets.join(about, "node").withColumns({"cell": F.xxhash64("bucket", block), "part": F.col("node")})
+    groups = components(spanning_links(cells, likeness))
+    large = buckets.where("blocks > 1")
+    if large.isEmpty():
+        return groups
+    known = large.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    links = spanning_links(facing_blocks(known).join(about, "node"), likeness)
+    return components(links.unionAll(groups.select(F.col("node").alias("x"), F.col("part").alias("y"))))
+
+
 def full_sets(df: DataFrame, text: str, wanted: DataFrame, size: int) -> DataFrame:
-    """``node, shingles`` once for each wanted node.
+    """``node, n, data`` once for each wanted node: the size of its set and the sorted shingles.
 
     A bit table of fixed size, filled from the wanted nodes, goes to all tasks, so most
     other sets never leave them; the few that pass by chance are dropped by the join.
@@ -225,26 +253,10 @@ def full_sets(df: DataFrame, text: str, wanted: DataFrame, size: int) -> DataFra
                 if table[(at & 64 * FILTER_WORDS - 1) >> 6] >> (at & 63) & 1:
                     node.append(at)
                     found.append(shingles.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(found, pa.binary())], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(found, pa.binary())], ["node", "data"])
 
-    made = df.select(text).mapInArrow(sets, "node long, shingles binary")
-    return made.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` percent of their union."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("a")), "x")
-            .join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("b")), "y")
-            .select("x", "y", "a", "b").mapInArrow(check, "x long, y long"))
+    made = df.select(text).mapInArrow(sets, "node long, data binary")
+    return made.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("data").alias("data")).select("node", (F.octet_length("data") / 8).cast("long").alias("n"), "data")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -280,45 +292,26 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
     form groups of their own key; a null key comes last and is only a group's key when
     the group has no other. Repeated rows are all marked alike.
 
-    In each turn every document proposes, in every bucket it shares, its nearest
-    document of another group. Confirmed links join groups, until a turn confirms none, so
-    a large group of copies costs a few links for each member instead of all pairs. At
-    last every pair that shares a bucket, is still in different groups and was not
-    compared before is compared, so no link depends on which document was nearest.
+    Documents that share a bucket and whose sketches are alike form families. Within a family the full
+    sets of all documents are compared. Both steps only pass on the links that join groups, so
+    they grow with the number of documents and not with that of similar pairs.
     """
     rows = materialize(signatures(df, key, text, shingle), "signatures")
-    sets = rows.where("n > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    sets = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
     buckets = materialize(shared_buckets(sets), "buckets")
-    nodes = buckets.select("node").distinct()
-    about = materialize(rows.join(nodes, "node", "left_semi").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("sketch").alias("sketch")), "candidates")
-    full = materialize(full_sets(df, text, about.select("node"), shingle), "sets")
-    groups, tested, turn, last = None, None, 0, False
-    while True:
-        known = about.withColumn("part", F.col("node")) if groups is None else (
-            about.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node")))
-        members = buckets.join(known, "node")
-        pairs = all_strangers(members, percent / 100) if last else nearest_strangers(members, percent / 100, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["x", "y"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        found = materialize(confirm(pairs, full, percent), "confirmed")
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        more = not found.isEmpty()
-        if more:
-            links = found if groups is None else found.unionAll(groups.select(F.col("node").alias("x"), F.col("part").alias("y")))
-            groups, turn = components(links), turn + 1
-        if last:
-            break
-        last = not more
+    about = materialize(rows.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("sketch").alias("data")), "candidates")
+    found = linked_groups(buckets, about, similar_sketches(percent / 100))
+    found = found.unionAll(found.select(F.col("part").alias("node"), "part").distinct()).withColumnRenamed("part", "bucket")
+    found = found.join(about.select("node", "n"), "node")
+    weight = found.groupBy("bucket").agg(F.ceil(F.sum(F.col("n") + 1024) / (1024 * BUCKET)).alias("blocks"))
+    families = materialize(found.join(weight, "bucket").select("bucket", "node", "blocks"), "families")
+    full = materialize(full_sets(df, text, families.select("node"), shingle), "sets")
+    groups = linked_groups(families, full, similar_sets(percent))
     named = rows.groupBy("node").agg(F.min("id").alias("id"))
-    if groups is not None:
-        parts = named.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        least = parts.groupBy("part").agg(F.min("id").alias("component_id"))
-        named = parts.join(least, "part").select("node", "component_id")
-    else:
-        named = named.withColumnRenamed("id", "component_id")
+    parts = named.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    least = parts.groupBy("part").agg(F.min("id").alias("component_id"))
+    named = parts.join(least, "part").select("node", "component_id")
     wordless = rows.where("n = 0").withColumn("component_id", F.col("id"))
     out = rows.where("n > 0").join(named, "node").select("id", "n", "component_id").unionAll(
         wordless.select("id", "n", "component_id"))

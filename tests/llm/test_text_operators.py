@@ -106,6 +106,17 @@ def test_links_within_a_family_of_almost_similar_texts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {d: d - d % 13 % 2 for d in range(169)}
 
 
+def test_a_cell_passes_on_fewer_links_than_it_has_members(spark):
+    """Two groups of 150 sets, in which every pair is alike, and one set that is like none."""
+    sets = [np.array([*range(1 + 100 * g, 20 + 100 * g), 1000 + i], np.uint64) for i, g in enumerate([0] * 150 + [1] * 150 + [2])]
+    cells = spark.createDataFrame([(7, i, i, len(s), bytearray(s.tobytes())) for i, s in enumerate(sets)],
+                                  "cell long, node long, part long, n long, data binary")
+    links = near_duplicates.spanning_links(cells, near_duplicates.similar_sets(85))
+    assert links.count() == 298
+    parts = collections.Counter(r.part for r in near_duplicates.components(links).collect())
+    assert parts == {0: 149, 150: 149}
+
+
 def test_phrase_search_equals_brute_force(spark, corpus, empty, texts):
     def words(text):
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
