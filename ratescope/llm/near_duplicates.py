@@ -143,28 +143,30 @@ def similar_sets(percent: int) -> Likeness:
 
 
 def _spanning(part: np.ndarray, like: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Just enough links between members of different groups to join all groups that have links."""
+    """For all groups that links between their members join, a link from each to the smallest of them."""
     waiting = np.ones(len(part), bool)
     for seed in range(len(part)):
         if waiting[seed]:
+            joined = {int(part[seed])}
             reached = np.flatnonzero(part == part[seed]).tolist()
             waiting[reached] = False
             while reached and waiting.any():
-                i = reached.pop()
-                found = np.flatnonzero(waiting & like(i))
-                if len(found):
-                    groups, first = np.unique(part[found], return_index=True)
-                    yield from ((i, j) for j in found[first])
+                found = waiting & like(reached.pop())
+                if found.any():
+                    groups = np.unique(part[found])
+                    joined.update(groups.tolist())
                     new = np.flatnonzero(waiting & np.isin(part, groups))
                     waiting[new] = False
                     reached.extend(new.tolist())
+            least = min(joined)
+            yield from ((least, other) for other in joined if other != least)
 
 
 def spanning_links(cells: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``x, y`` that join the groups of each cell, at most one for each of its members.
+    """Links ``x, y`` that join the groups of each cell, at most one for each group.
 
-    ``cells`` has ``cell, node, part, n, data``. All pairs of a cell are compared inside one task, and
-    only the links that join groups leave it.
+    ``cells`` has ``cell, part, n, data``, one row for each member; ``part`` is the number of its group. All
+    pairs of a cell are compared inside one task, and only the links that join groups leave it.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -179,18 +181,18 @@ def spanning_links(cells: DataFrame, likeness: Likeness) -> DataFrame:
             if batch is not None:  # the last cell may go on in the next batch
                 rest = table.slice(starts[-1]).to_batches()[0]
                 starts, ends = starts[:-1], ends[:-1]
-            node, part, n = (table[c].to_numpy() for c in ("node", "part", "n"))
+            part, n = table["part"].to_numpy(), table["n"].to_numpy()
             found = []
             for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
                 if (part[a:b] != part[a]).any():
                     like = likeness(n[a:b], table["data"].slice(a, b - a).to_pylist())
-                    found += [(a + i, a + j) for i, j in _spanning(part[a:b], like)]
+                    found += _spanning(part[a:b], like)
             if found:
-                x, y = node[np.array(found)].T
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["x", "y"])
+                x, y = np.unique(np.array(found), axis=0).T
+                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
 
-    dealt = cells.select("cell", "node", "part", "n", "data").repartition("cell").sortWithinPartitions("cell", "n")
-    return dealt.mapInArrow(link, "x long, y long").distinct()
+    dealt = cells.select("cell", "part", "n", "data").repartition("cell").sortWithinPartitions("cell", "n")
+    return dealt.mapInArrow(link, "x long, y long")
 
 
 def _then_none(batches: Iterator) -> Iterator:
@@ -262,24 +264,20 @@ def full_sets(df: DataFrame, text: str, wanted: DataFrame, size: int) -> DataFra
 def components(links: DataFrame) -> DataFrame:
     """``node, part`` for every linked node: ``part`` is the smallest node it can reach.
 
-    Alternates two steps that hang neighbours under their smallest neighbour, until
-    every component is a star. Only minima are computed for a node, never lists.
+    In each step every node hangs itself and its neighbours under the smallest of them, until every
+    component is a star. A step takes one shuffle; links that many cells found are first reduced to one.
     """
-    edges = materialize(links.select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v"))
-                        .where("u <> v").distinct(), "links")
-    before = None
+    ends = F.explode(F.array(F.struct(F.col("x").alias("u"), F.col("y").alias("v")), F.struct(F.col("y").alias("u"), F.col("x").alias("v"))))
+    links = links.where("x <> y").distinct()
     while True:
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(low, "u")
-        edges = materialize(small.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-                            .unionAll(low.select("u", F.col("low").alias("v"))).where("u <> v").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").bitwiseAND(2**40 - 1))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("part"))
-        before = now
+        both = links.select(ends.alias("ends")).select("ends.*").repartition("u").dropDuplicates()
+        both = both.withColumn("low", F.least("u", F.min("v").over(Window.partitionBy("u"))))
+        links = materialize(both.select(
+            F.col("low").alias("x"), F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("y"),
+            (F.col("v") == F.col("low")).alias("own"), ((F.col("u") != F.col("low")) & (F.col("v") != F.col("low"))).alias("moved")), "links")
+        if not links.agg(F.max("moved")).first()[0]:
+            # Each node but the smallest now has one neighbour, so its own link is its only one.
+            return links.where("own").select(F.col("y").alias("node"), F.col("x").alias("part"))
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,

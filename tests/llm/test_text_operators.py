@@ -117,6 +117,29 @@ def test_a_cell_passes_on_fewer_links_than_it_has_members(spark):
     assert parts == {0: 149, 150: 149}
 
 
+def test_links_of_a_cell_lead_to_its_smallest_member(spark):
+    """Each of five sets is only like the next one."""
+    cells = spark.createDataFrame([(7, i, 40, bytearray(np.arange(3 * i, 3 * i + 40, dtype=np.uint64).tobytes())) for i in range(5)],
+                                  "cell long, part long, n long, data binary")
+    links = near_duplicates.spanning_links(cells, near_duplicates.similar_sets(85))
+    assert sorted(map(tuple, links.collect())) == [(0, i) for i in range(1, 5)]
+
+
+def test_chains_of_links_are_joined_with_few_shuffles(spark, monkeypatch):
+    shuffles, store = [], near_duplicates.materialize
+
+    def counted(df, name):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    order = np.random.default_rng(1).permutation(200).tolist()
+    chain = [(a, b) for i, (a, b) in enumerate(zip(order[:-1], order[1:], strict=True)) if i != 99]
+    got = near_duplicates.components(spark.createDataFrame(chain + chain[:50] + [(3, 3)], "x long, y long")).collect()
+    assert sorted(map(tuple, got)) == sorted((i, min(half)) for half in (order[:100], order[100:]) for i in half if i != min(half))
+    assert max(shuffles) <= 2 and len(shuffles) <= 10
+
+
 def test_phrase_search_equals_brute_force(spark, corpus, empty, texts):
     def words(text):
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
