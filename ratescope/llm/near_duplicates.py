@@ -265,12 +265,12 @@ def components(links: DataFrame) -> DataFrame:
     """``node, part`` for every linked node: ``part`` is the smallest node it can reach.
 
     In each step every node hangs itself and its neighbours under the smallest of them, until every
-    component is a star. A step takes one shuffle; links that many cells found are first reduced to one.
+    component is a star. Repeated links are dropped first, since the smallest node has one for each of its own.
     """
     ends = F.explode(F.array(F.struct(F.col("x").alias("u"), F.col("y").alias("v")), F.struct(F.col("y").alias("u"), F.col("x").alias("v"))))
-    links = links.where("x <> y").distinct()
+    links = links.where("x <> y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
     while True:
-        both = links.select(ends.alias("ends")).select("ends.*").repartition("u").dropDuplicates()
+        both = links.select("x", "y").distinct().select(ends.alias("ends")).select("ends.*")
         both = both.withColumn("low", F.least("u", F.min("v").over(Window.partitionBy("u"))))
         links = materialize(both.select(
             F.col("low").alias("x"), F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("y"),

@@ -135,7 +135,7 @@ def test_chains_of_links_are_joined_with_few_shuffles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "materialize", counted)
     order = np.random.default_rng(1).permutation(200).tolist()
     chain = [(a, b) for i, (a, b) in enumerate(zip(order[:-1], order[1:], strict=True)) if i != 99]
-    got = near_duplicates.components(spark.createDataFrame(chain + chain[:50] + [(3, 3)], "x long, y long")).collect()
+    got = near_duplicates.components(spark.createDataFrame(chain + [(b, a) for a, b in chain] + [(3, 3)], "x long, y long")).collect()
     assert sorted(map(tuple, got)) == sorted((i, min(half)) for half in (order[:100], order[100:]) for i in half if i != min(half))
     assert max(shuffles) <= 2 and len(shuffles) <= 10
 
