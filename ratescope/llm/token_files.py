@@ -39,6 +39,8 @@ _PLAIN = re.compile("[\t\n !-;=-~\u00a1-\u024f]*")
 _SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
 SEGMENT_IDS, SEGMENT_DOCS = 1 << 22, 1 << 20
+#: A class of characters in square brackets, or a property such as ``\p{L}`` outside of them.
+_CLASS, _PROPERTY = r"\[(?:\\.|[^]\\])+\]|\\[pP]\{\w+\}", r"\\[pP]\{\w+\}"
 _HEAD_FIELDS = "part int, before long, docs long, ids long, width int, nulls long, first long"
 
 
@@ -76,6 +78,19 @@ class Segment:
         return pa.array((found + np.int64(self.head["first"]).view(np.uint64)).view(np.int64), mask=docs < nulls)
 
 
+def latin_pattern(pattern: str) -> re.Pattern:
+    """``pattern`` for lower-cased Latin text, with the characters of each property such as ``\\p{L}`` written out.
+
+    Python's own regular expressions have no properties, but cut text in less than half the time.
+    """
+    known = "".join(sorted({c for i in range(0x250) for c in chr(i) + chr(i).lower()}))
+
+    def members(found: re.Match) -> str:
+        return "".join(map(re.escape, regex.findall(found[0], known)))
+
+    return re.compile(re.sub(_CLASS, lambda m: re.sub(_PROPERTY, members, m[0] if m[0][0] == "[" else f"[{m[0]}]"), pattern))
+
+
 def text_coder(vocabulary: str, width: int) -> Callable[[list[str | None]], list[bytes]]:
     """A function that gives the ids of each text, as ``width`` bytes each.
 
@@ -86,7 +101,7 @@ def text_coder(vocabulary: str, width: int) -> Callable[[list[str | None]], list
     from tokenizers import Tokenizer
 
     coder = Tokenizer.from_str(vocabulary)
-    cut = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    cut = latin_pattern(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
     kind, model = {2: "H", 4: "I"}[width], coder.model
 
     def of_pieces(pieces: list[str]) -> list[bytes]:

@@ -5,12 +5,15 @@ All texts and vectors here are made up for the tests.
 
 import collections
 import hashlib
+import json
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from ratescope.llm import alignment, hard_negatives, queries, token_files
@@ -69,6 +72,29 @@ def test_latin_text_is_cut_like_the_library_cuts_it():
         assert np.frombuffer(encode([text])[0], "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_every_latin_character_is_cut_like_the_pattern_says():
+    text = "".join(f"x{chr(i)}'s{chr(i)}{chr(i)} 7{chr(i)}! " for i in range(0x250) if token_files._PLAIN.fullmatch(chr(i))).lower()
+    for pattern in (r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", r" ?\p{L}+|\p{N}{1,3}|[^\s\p{L}\p{N}]+|\s+"):
+        assert token_files.latin_pattern(pattern).findall(text) == regex.findall(pattern, text)
+
+
+def test_known_words_take_less_time_than_a_cut_by_properties():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encode, text = token_files.text_coder(vocabulary, 2), "These words, made up for the test, come again. " * 5000
+    cut = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+
+    def least(run):
+        times = []
+        for _ in range(7):
+            began = time.process_time()
+            run()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    assert least(lambda: encode([text])) < least(lambda: cut.findall(text.lower()))
+
+
 def test_alignment_equals_a_walk_over_each_text(documents):
     import sentencepiece
     from tokenizers import Tokenizer
